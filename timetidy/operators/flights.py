@@ -24,9 +24,9 @@ def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
 def natural_key_columns(df: DataFrame) -> list[Column]:
     """The natural key, normalised: YEAR, MONTH, DAY as integers, the texts trimmed."""
     return [
-        parse_int(df["YEAR"]).cast("int").alias("YEAR"),
-        parse_int(df["MONTH"]).cast("int").alias("MONTH"),
-        parse_int(df["DAY"]).cast("int").alias("DAY"),
+        parse_int(df["YEAR"]).try_cast("int").alias("YEAR"),
+        parse_int(df["MONTH"]).try_cast("int").alias("MONTH"),
+        parse_int(df["DAY"]).try_cast("int").alias("DAY"),
         F.trim(df["AIRLINE"]).alias("AIRLINE"),
         F.trim(df["FLIGHT_NUMBER"]).alias("FLIGHT_NUMBER"),
         F.trim(df["ORIGIN_AIRPORT"]).alias("ORIGIN_AIRPORT"),
@@ -118,3 +118,62 @@ def unpivot_clocks(df: DataFrame, keep: Sequence[str], columns: Sequence[str] =
 
 
 FILE_AND_LOAD = list(FILE_COLUMNS) + ["source_file", "source_line", "delivered_at"]
+
+
+def roll_forward_days(ts: Column, floor_ts: Column) -> Column:
+    """``ts`` plus the fewest whole days (zero or more) that make it not earlier than ``floor_ts``.
+
+    When either side is NULL, ``ts`` is returned unchanged.
+    """
+    # greatest() skips NULL, so a NULL floor gives zero days and ``ts`` comes back unchanged.
+    days = F.greatest(F.lit(0), F.ceil(F.timestamp_diff("MINUTE", ts, floor_ts) / F.lit(1440)).cast("int"))
+    return F.timestamp_add("DAY", days, ts)
+
+
+def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
+    """Text flight rows as a typed table: dates, timestamps, integers, booleans, airport codes.
+
+    Only rows whose six clocks all convert are kept. Clocks become timestamps on the flight
+    date (NULL when blank); then wheels_off, wheels_on and arrival each move on by whole days
+    until not earlier than the latest non-null one before them (from departure on), and
+    scheduled_arrival likewise against scheduled_departure. Airports given as a sequence id
+    become their code; TAIL_NUMBER is trimmed, '' becoming NULL.
+    """
+    from ..functions.clock import hhmm_to_timestamp
+    from .flight_clocks import flight_midnight, timestamps_convert
+
+    rows = df.where(timestamps_convert(df))
+    rows = rows.select("*", flight_midnight(rows).alias("_midnight"))
+    names = {
+        "SCHEDULED_DEPARTURE": "scheduled_departure",
+        "DEPARTURE_TIME": "departure",
+        "WHEELS_OFF": "wheels_off",
+        "WHEELS_ON": "wheels_on",
+        "SCHEDULED_ARRIVAL": "scheduled_arrival",
+        "ARRIVAL_TIME": "arrival",
+    }
+    rows = rows.select("*", *[hhmm_to_timestamp(F.col("_midnight"), rows[c]).alias(f"_{n}") for c, n in names.items()])
+    # Each later clock is compared with the nearest earlier non-null one, after its own move.
+    ref = F.col("_departure")
+    for n in ("wheels_off", "wheels_on", "arrival"):
+        rows = rows.withColumn(f"_{n}", roll_forward_days(F.col(f"_{n}"), ref))
+        ref = F.coalesce(F.col(f"_{n}"), ref)
+    rows = rows.withColumn("_scheduled_arrival", roll_forward_days(F.col("_scheduled_arrival"), F.col("_scheduled_departure")))
+    rows = with_airport_codes(rows, airports)
+    tail = F.trim(F.col("TAIL_NUMBER"))
+    return rows.select(
+        "source_file",
+        "source_line",
+        F.col("_midnight").cast("date").alias("flight_date"),
+        F.col("AIRLINE").alias("airline"),
+        parse_int(F.col("FLIGHT_NUMBER")).try_cast("int").alias("flight_number"),
+        F.when(tail != "", tail).alias("tail_number"),
+        "origin",
+        "destination",
+        *[F.col(f"_{n}").alias(n) for n in names.values()],
+        parse_int(F.col("DEPARTURE_DELAY")).try_cast("int").alias("departure_delay"),
+        parse_int(F.col("ARRIVAL_DELAY")).try_cast("int").alias("arrival_delay"),
+        parse_int(F.col("DISTANCE")).try_cast("int").alias("distance"),
+        F.coalesce(F.col("CANCELLED") == "1", F.lit(False)).alias("cancelled"),
+        F.coalesce(F.col("DIVERTED") == "1", F.lit(False)).alias("diverted"),
+    )

@@ -37,6 +37,7 @@ from ..operators.flight_clocks import (
 from ..operators.flights import (
     latest_records,
     natural_key_columns,
+    roll_forward_days,
     row_digest,
     unpivot_clocks,
 )
@@ -215,13 +216,6 @@ def overnight_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def roll_forward_days(ts, floor_ts):
-    """``ts`` plus the fewest whole days (zero or more) that make it not earlier than ``floor_ts``."""
-    gap = F.timestamp_diff("MINUTE", ts, floor_ts)
-    days = F.when(gap > 0, F.ceil(gap / F.lit(1440))).otherwise(F.lit(0))
-    return F.when(ts.isNotNull() & floor_ts.isNotNull(), F.timestamp_add("DAY", days, ts)).otherwise(ts)
-
-
 def overnight_corrected_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure and arrival timestamps, the arrival moved to a later day when it precedes departure."""
     rows = _both_converted(_flights(spark, tables_dir))
