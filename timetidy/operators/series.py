@@ -270,3 +270,29 @@ def bounded_running_sum(
         return res
 
     return joined.groupBy(*keys, "_blk").applyInPandas(scan_block, schema=out_schema)
+
+
+def running_sum(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    block: Column,
+    value: str,
+    out: str,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the series up to this row (or before it).
+
+    Blocked like :func:`previous_row`: a windowed sum inside each block plus the total of all
+    earlier blocks, taken from a per-block summary.
+    """
+    keys = list(keys)
+    rows = df.withColumn("_blk", block)
+    hi = 0 if inclusive else -1
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
+    inside = rows.withColumn("_in", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
+    totals = rows.groupBy(*keys, "_blk").agg(F.sum(value).alias("_t"))
+    w_blk = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, "_blk", F.coalesce(F.sum("_t").over(w_blk), F.lit(0)).alias("_before"))
+    joined = inside.join(before, on=[*keys, "_blk"], how="left")
+    return joined.select(*df.columns, (F.col("_in") + F.coalesce("_before", F.lit(0))).alias(out))
