@@ -22,17 +22,18 @@ ALLOWANCE = "10 minutes"
 ALLOWANCE_MICROS = 10 * 60 * 1_000_000
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> F.Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def event_time(ts) -> F.Column:
     """A watermarkable TIMESTAMP for a TIMESTAMP_NTZ: its wall clock read as UTC (zone-free)."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), ts))
 
 
 def wall_clock(event) -> F.Column:
     """Back from :func:`event_time` to the TIMESTAMP_NTZ wall clock."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(event), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(event), _epoch())
 
 
 def _lateness(df: DataFrame):
