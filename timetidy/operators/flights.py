@@ -13,12 +13,14 @@ from ..sources.tables import bounded_broadcast
 
 
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """SHA-256 of a row's cells (NULL distinct from ''), used to group exact copies.
+    """A 64-bit hash of a row's cells, grouped together with (source_file, source_line).
 
-    Grouping by the digest instead of every column keeps shuffles narrow when rows are wide.
+    Rows loaded twice share their file and line, so (file, line, digest) identifies an exact
+    copy while the shuffle carries three narrow columns instead of whole rows. ``xxhash64`` is
+    native and cheap; a collision would need two different rows with the same file and line.
     """
     cols = list(columns) if columns is not None else df.columns
-    return F.sha2(F.to_json(F.array(*[df[c].cast("string") for c in cols])), 256)
+    return F.xxhash64(*[df[c] for c in cols])
 
 
 def natural_key_columns(df: DataFrame) -> list[Column]:

@@ -156,7 +156,7 @@ def file_previews(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame
 
 def flight_clock_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clock cell the timestamp conversion rejects, with its position and reason."""
-    return timestamp_rejects(_flights(spark, tables_dir), keep=["source_file", "source_line"])
+    return timestamp_rejects(spread_rows(_flights(spark, tables_dir)), keep=["source_file", "source_line"])
 
 
 def clock_shape_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def flight_sample(spark: SparkSession, tables_dir: str, rate_per_2_32: int = 42_
 
 def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery file: rows, repeats, flights, restated flights and rows the conversion sets aside."""
-    fr = _flights(spark, tables_dir)
+    fr = spread_rows(_flights(spark, tables_dir))
     failing = F.size(timestamp_failures(fr)) > 0
     base = fr.select(
         "source_file",

@@ -21,7 +21,7 @@ from ..operators.flights import (
     typed_flights,
     with_airport_codes,
 )
-from ..sources.tables import bounded_broadcast, read_table
+from ..sources.tables import read_table, spread_rows
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def _airports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flight_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered rows as a typed table (see :func:`timetidy.operators.flights.typed_flights`)."""
-    return typed_flights(_flights(spark, tables_dir), _airports(spark, tables_dir))
+    return typed_flights(spread_rows(_flights(spark, tables_dir)), _airports(spark, tables_dir))
 
 
 def tail_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,8 @@ def hourly_departures_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = _airports(spark, tables_dir).select(
         "airport_code", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
     )
-    out = grid.join(bounded_broadcast(counts.withColumnRenamed("origin", "airport_code"), 1_000_000), ["airport_code", "hour"], "left")
+    # Both sides hold at most airports x 24 rows; AQE picks the join from their run-time sizes.
+    out = grid.join(counts.withColumnRenamed("origin", "airport_code"), ["airport_code", "hour"], "left")
     return out.select("airport_code", "hour", F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"))
 
 
