@@ -200,8 +200,9 @@ def bounded_running_sum(
     A run of clamped additions is itself a clamp-shift ``x -> min(H, max(L, x + a))``, and
     such maps compose associatively, which gives a parallel prefix scan:
 
-    1. cut each series into blocks of ``block_size`` consecutive ``order`` values and summarise
-       each block as (a, L, H) with a higher-order ``aggregate`` over its sorted steps;
+    1. cut each series into blocks of ``block_size`` consecutive ``order`` values, hash-partition
+       the rows by (series, block), and summarise each block as (a, L, H) with a higher-order
+       ``aggregate`` over its sorted steps;
     2. fold each series' block summaries from ``initial`` to get every block's start state
        (one small pandas frame per series: ``rows / block_size`` summaries);
     3. scan each block from its start state (one pandas frame of at most ``block_size`` rows).
@@ -223,6 +224,10 @@ def bounded_running_sum(
         as_col(lo).cast("bigint").alias("_lo"),
         as_col(hi).cast("bigint").alias("_hi"),
     ).withColumn("_blk", F.floor(F.col("_o") / F.lit(block_size)).cast("bigint"))
+    # Both passes below group by (keys, block); partitioning explicitly means each pass needs
+    # no further exchange of the rows, and the exchanges upstream of this point are shared
+    # by the two passes (Spark reuses identical exchanges within a query).
+    rows = rows.repartition(*keys, "_blk")
 
     steps = F.array_sort(F.collect_list(F.struct(
         F.col("_o").alias("o"), F.col("_d").alias("d"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi")
@@ -252,7 +257,9 @@ def bounded_running_sum(
 
     starts = summaries.groupBy(*keys).applyInPandas(block_starts, schema=start_schema)
 
-    joined = rows.join(starts, on=[*keys, "_blk"], how="inner")
+    # A left join adds no inferred filters to the rows side, keeping its exchange reusable;
+    # every block has a start, so no row goes without one.
+    joined = rows.join(starts, on=[*keys, "_blk"], how="left")
     carry_fields = [f for f in rows.schema.fields if f.name in carry]
     out_schema = T.StructType(
         key_fields + [T.StructField(order, T.LongType())] + carry_fields + [T.StructField(out, T.LongType())]
