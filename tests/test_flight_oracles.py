@@ -35,6 +35,7 @@ CASES = [
     (flights.flight_revision_diffs, S.FLIGHT_REVISION_DIFFS_SQL),
     (flights.flight_sample, S.FLIGHT_SAMPLE_SQL),
     (flights.flight_file_audit, S.FLIGHT_FILE_AUDIT_SQL),
+    (flights.delivery_lag, S.DELIVERY_LAG_SQL),
 ]
 
 

@@ -1,4 +1,4 @@
-"""The raw-line CSV parser against a serial reference built on Python's csv module."""
+"""The raw-line CSV parser against a serial parser built on Python's csv module."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ HEADER = ",".join(FILE_COLUMNS)
 
 
 def _serial(lines: pd.DataFrame):
-    """Reference: per file in line order, clean, join records while a quote is open, parse."""
+    """Serial parse: per file in line order, clean, join records while a quote is open, split."""
     good, bad = [], []
     for name, group in lines.groupby("file_name"):
         rows = group.sort_values("line_no")
@@ -27,13 +27,14 @@ def _serial(lines: pd.DataFrame):
                 line = line[:-1]
             cleaned.append((int(no), line))
         if not cleaned or cleaned[0][0] != 1 or cleaned[0][1] != HEADER:
-            bad.append((name, 1, "bad_header"))
+            first = cleaned[0][1] if cleaned and cleaned[0][0] == 1 else ""
+            bad.append((name, 1, "bad_header", len(next(csv.reader(io.StringIO(first)), []))))
             continue
         i = 1
         while i < len(cleaned):
             no, line = cleaned[i]
             if line == "":
-                bad.append((name, no, "blank_line"))
+                bad.append((name, no, "blank_line", None))
                 i += 1
                 continue
             parts, quotes = [line], line.count('"')
@@ -44,9 +45,9 @@ def _serial(lines: pd.DataFrame):
             record = "\n".join(parts)
             cells = next(csv.reader(io.StringIO(record)))
             if record == HEADER:
-                bad.append((name, no, "repeated_header"))
+                bad.append((name, no, "repeated_header", len(cells)))
             elif len(cells) != len(FILE_COLUMNS):
-                bad.append((name, no, "cell_count"))
+                bad.append((name, no, "cell_count", len(cells)))
             else:
                 good.append((name, no, tuple(cells)))
             i += 1
@@ -59,11 +60,14 @@ def _check(spark, lines_pdf):
     got = ingest_lines(lines).collect()
     got_good = sorted((r.file_name, r.line_no, tuple(r[c] for c in FILE_COLUMNS)) for r in got)
     assert got_good == sorted(good)
-    got_bad = sorted((r.file_name, r.line_no, r.reason) for r in rejected_lines(lines).collect())
-    assert got_bad == sorted(bad)
+    got_bad = sorted(
+        ((r.file_name, r.line_no, r.reason, r.n_cells) for r in rejected_lines(lines).collect()),
+        key=str,
+    )
+    assert got_bad == sorted(bad, key=str)
 
 
-def test_parser_matches_serial_reference_on_table(spark, small):
+def test_parser_matches_serial_parse_on_table(spark, small):
     pdf = pd.read_parquet(os.path.join(small, "flight_csv_lines.parquet"))
     _check(spark, pdf)
 

@@ -26,6 +26,7 @@ from ..functions.clock import (
     strict_clock_minutes,
 )
 from ..functions.numeric import hash_bucket32
+from ..operators.series import previous_row, time_block
 from ..operators.columns import drop_leading_columns, rewrite_columns, row_to_record
 from ..operators.flight_clocks import (
     convert_timestamps,
@@ -285,12 +286,11 @@ def flight_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restated flight, every file column a later delivery changed, old and new value.
 
-    One shuffle by natural key; deliveries of a flight are few, so each window is tiny. Exact
-    repeats sit next to each other in the order and differ in nothing, so they add no rows.
+    Each row is compared with the preceding delivery of its flight, found with the blocked
+    :func:`previous_row` (blocks are days of delivery), so even a key holding a huge share of
+    the rows is spread over many tasks. Exact repeats sit next to each other in the order and
+    differ in nothing, so they add no rows.
     """
-    order = ["delivered_at", "source_file", "source_line"]
-    w = Window.partitionBy(*NATURAL_KEY).orderBy(*order)
-    # The key columns are normalised for grouping; diffs compare the delivered text.
     base = _flights(spark, tables_dir)
     keyed = base.select(
         *natural_key_columns(base),
@@ -299,30 +299,33 @@ def flight_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_line",
         "delivered_at",
     )
-    raw = {c: F.col(f"_raw_{c}") for c in FILE_COLUMNS}
-    prev = {c: F.lag(raw[c]).over(w) for c in FILE_COLUMNS}
-    prev_file = F.lag("source_file").over(w)
-    rn = F.row_number().over(w)
+    values = [f"_raw_{c}" for c in FILE_COLUMNS] + ["source_file"]
+    stepped = previous_row(
+        keyed,
+        list(NATURAL_KEY),
+        ["delivered_at", "source_file", "source_line"],
+        time_block("delivered_at", 86_400),
+        values,
+        prefix="_prev",
+    ).where(F.col("_prevsource_file").isNotNull())
     diffs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column"),
-                prev[c].alias("old_value"),
-                raw[c].alias("new_value"),
-                (~prev[c].eqNullSafe(raw[c])).alias("changed"),
+                F.col(f"_prev_raw_{c}").alias("old_value"),
+                F.col(f"_raw_{c}").alias("new_value"),
+                (~F.col(f"_prev_raw_{c}").eqNullSafe(F.col(f"_raw_{c}"))).alias("changed"),
             )
             for c in FILE_COLUMNS
         ]
     )
-    stepped = keyed.select(
-        *NATURAL_KEY,
-        "source_file",
-        prev_file.alias("old_file"),
-        rn.alias("_rn"),
-        diffs.alias("_d"),
-    ).where(F.col("_rn") > 1)
     return (
-        stepped.select(*NATURAL_KEY, "old_file", F.col("source_file").alias("new_file"), F.inline("_d"))
+        stepped.select(
+            *NATURAL_KEY,
+            F.col("_prevsource_file").alias("old_file"),
+            F.col("source_file").alias("new_file"),
+            F.inline(diffs),
+        )
         .where(F.col("changed"))
         .select(*NATURAL_KEY, "column", "old_value", "new_value", "old_file", "new_file")
     )
@@ -406,3 +409,19 @@ def flight_partitioned_frame(df: DataFrame) -> DataFrame:
     return converted.withColumnRenamed("_part_year", "part_year").withColumnRenamed(
         "_part_month", "part_month"
     )
+
+
+def delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late each delivery file arrives: its flight-date span and the days from its last
+    flight date to the day it was delivered."""
+    fr = _flights(spark, tables_dir)
+    dated = fr.select("source_file", "delivered_at", date_from_parts("YEAR", "MONTH", "DAY").alias("_d"))
+    per = dated.groupBy("source_file").agg(
+        F.max("delivered_at").alias("delivered_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("_d").alias("first_flight_date"),
+        F.max("_d").alias("last_flight_date"),
+    )
+    return per.withColumn(
+        "lag_days", F.datediff(F.to_date("delivered_at"), F.col("last_flight_date")).cast("int")
+    )

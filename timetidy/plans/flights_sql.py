@@ -248,3 +248,9 @@ FLIGHT_FILE_AUDIT_SQL = (
     "SELECT per.source_file, delivered_at, rows, distinct_rows, rows - distinct_rows AS repeated_rows, flights, restated, "
     "failing_rows, first_line, last_line FROM per JOIN dis USING (source_file) JOIN ks USING (source_file)"
 )
+
+DELIVERY_LAG_SQL = (
+    f"SELECT source_file, max(delivered_at) AS delivered_at, count(*) AS rows, min(_date) AS first_flight_date, "
+    f"max(_date) AS last_flight_date, CAST(date_diff('day', max(_date), CAST(max(delivered_at) AS DATE)) AS INTEGER) "
+    f"AS lag_days FROM ({_DATED}) GROUP BY source_file"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import (
     date_midnight,
+    figure_int,
     hhmm_to_timestamp,
     is_blank,
     is_valid_hhmm,
@@ -179,3 +180,17 @@ def flight_utc_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return out.withColumn("block_minutes", F.timestamp_diff("MINUTE", F.col("departure_utc"), F.col("arrival_utc")))
 
+
+
+def taxi_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean taxi-out and taxi-in minutes of current flown flights, per origin airport and
+    scheduled hour of departure, to see where and when ground time grows."""
+    cur = latest_records(_flights(spark, tables_dir)).where(
+        (F.col("CANCELLED") == "0") & (F.col("DIVERTED") == "0") & is_valid_hhmm("SCHEDULED_DEPARTURE")
+    )
+    coded = with_airport_codes(cur, _airports(spark, tables_dir), columns=(("ORIGIN_AIRPORT", "origin"),))
+    return coded.groupBy("origin", F.substring("SCHEDULED_DEPARTURE", 1, 2).cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg(figure_int("TAXI_OUT")).alias("avg_taxi_out"),
+        F.avg(figure_int("TAXI_IN")).alias("avg_taxi_in"),
+    )

@@ -130,3 +130,10 @@ TAIL_TURNAROUNDS_SQL = (
     "AND departure IS NOT NULL AND arrival IS NOT NULL "
     "WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY departure, origin)) WHERE next_departure IS NOT NULL"
 )
+
+TAXI_TIME_PROFILE_SQL = (
+    "SELECT origin, CAST(substr(SCHEDULED_DEPARTURE, 1, 2) AS INTEGER) AS hour, count(*) AS flights, "
+    f"avg({figure('TAXI_OUT')}) AS avg_taxi_out, avg({figure('TAXI_IN')}) AS avg_taxi_in FROM ("
+    + _coded(f"SELECT * FROM ({latest_flights()}) WHERE CANCELLED = '0' AND DIVERTED = '0' AND {valid_hhmm('SCHEDULED_DEPARTURE')}")
+    + ") GROUP BY ALL"
+)

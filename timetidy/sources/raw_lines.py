@@ -116,7 +116,6 @@ def rejected_lines(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> D
         "file_name",
         "line_no",
         "reason",
-        F.when(F.col("reason").isin("blank_line", "bad_header"), F.lit(None).cast("int"))
-        .otherwise(F.size("cells")).alias("n_cells"),
+        F.when(F.col("reason") == "blank_line", F.lit(None).cast("int")).otherwise(F.size("cells")).alias("n_cells"),
         "record",
     )
