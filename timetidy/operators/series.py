@@ -82,7 +82,9 @@ def previous_row(
 
     ``block`` must not decrease along ``order`` (for example ``seq div B`` or an hour slice of
     a timestamp). Within a block a lag window finds the preceding row; the first row of a block
-    takes the last row of the nearest earlier non-empty block from a per-block summary.
+    takes the last row of the nearest earlier non-empty block. Each block's last row comes from
+    the same window (its ``lead`` is empty), and only those rows, one per block, are ordered
+    per series.
     """
     keys, order, values = list(keys), list(order), list(values)
     rows = df.withColumn("_blk", block)
@@ -90,11 +92,10 @@ def previous_row(
     lagged = rows.select(
         "*",
         F.row_number().over(w_in).alias("_rn"),
+        F.lead(F.lit(1)).over(w_in).isNull().alias("_is_last"),
         *[F.lag(v).over(w_in).alias(f"{prefix}{v}") for v in values],
     )
-    last = rows.groupBy(*keys, "_blk").agg(
-        F.max_by(F.struct(*values), F.struct(*order)).alias("_last")
-    )
+    last = lagged.where(F.col("_is_last")).select(*keys, "_blk", F.struct(*values).alias("_last"))
     w_blk = Window.partitionBy(*keys).orderBy("_blk")
     carried = last.select(*keys, "_blk", F.lag("_last").over(w_blk).alias("_carry"))
     joined = lagged.join(carried, on=[*keys, "_blk"], how="left")

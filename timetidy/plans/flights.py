@@ -26,7 +26,6 @@ from ..functions.clock import (
     strict_clock_minutes,
 )
 from ..functions.numeric import hash_bucket32
-from ..operators.series import previous_row, time_block
 from ..operators.columns import drop_leading_columns, rewrite_columns, row_to_record
 from ..operators.flight_clocks import (
     convert_timestamps,
@@ -286,10 +285,10 @@ def flight_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restated flight, every file column a later delivery changed, old and new value.
 
-    Each row is compared with the preceding delivery of its flight, found with the blocked
-    :func:`previous_row` (blocks are days of delivery), so even a key holding a huge share of
-    the rows is spread over many tasks. Exact repeats sit next to each other in the order and
-    differ in nothing, so they add no rows.
+    Exact copies (same file, line and row hash) are collapsed first, an aggregation that
+    combines map-side, so repeated loads cannot pile up under one key; what remains per
+    flight is one row per delivery, and a window over the flight's deliveries compares each
+    with the one before.
     """
     base = _flights(spark, tables_dir)
     keyed = base.select(
@@ -298,35 +297,29 @@ def flight_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file",
         "source_line",
         "delivered_at",
-    )
-    values = [f"_raw_{c}" for c in FILE_COLUMNS] + ["source_file"]
-    stepped = previous_row(
-        keyed,
-        list(NATURAL_KEY),
-        ["delivered_at", "source_file", "source_line"],
-        time_block("delivered_at", 86_400),
-        values,
-        prefix="_prev",
-    ).where(F.col("_prevsource_file").isNotNull())
+        row_digest(base).alias("_h"),
+    ).dropDuplicates(["source_file", "source_line", "_h"])
+    w = Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at", "source_file", "source_line")
     diffs = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column"),
-                F.col(f"_prev_raw_{c}").alias("old_value"),
+                F.lag(f"_raw_{c}").over(w).alias("old_value"),
                 F.col(f"_raw_{c}").alias("new_value"),
-                (~F.col(f"_prev_raw_{c}").eqNullSafe(F.col(f"_raw_{c}"))).alias("changed"),
             )
             for c in FILE_COLUMNS
         ]
     )
+    stepped = keyed.select(
+        *NATURAL_KEY,
+        F.lag("source_file").over(w).alias("old_file"),
+        F.col("source_file").alias("new_file"),
+        F.row_number().over(w).alias("_rn"),
+        diffs.alias("_d"),
+    ).where(F.col("_rn") > 1)
     return (
-        stepped.select(
-            *NATURAL_KEY,
-            F.col("_prevsource_file").alias("old_file"),
-            F.col("source_file").alias("new_file"),
-            F.inline(diffs),
-        )
-        .where(F.col("changed"))
+        stepped.select(*NATURAL_KEY, "old_file", "new_file", F.inline("_d"))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
         .select(*NATURAL_KEY, "column", "old_value", "new_value", "old_file", "new_file")
     )
 
