@@ -114,3 +114,23 @@ def test_delay_model_beats_airline_median_bound(spark, medium):
 
 def test_clock_columns_are_the_six(spark):
     assert len(CLOCK_COLUMNS) == 6 and set(CLOCK_COLUMNS) <= set(FILE_COLUMNS)
+
+
+def test_temperature_exports_write_the_temperature_file_format(spark, small, tmp_path):
+    import csv as pycsv
+
+    from timetidy.jobs import temperature_export_job, temperature_from_deltas_job
+
+    for job, name in ((temperature_export_job, "readings"), (temperature_from_deltas_job, "deltas")):
+        out = str(tmp_path / name)
+        job(spark, small, out)
+        rows = []
+        for f in sorted(glob.glob(f"{out}/*.csv")):
+            with open(f, newline="", encoding="utf-8") as fh:
+                r = list(pycsv.reader(fh))
+                assert r[0] == ["sensor_id", "timestamp", "temp"]
+                rows.extend(r[1:])
+        assert rows
+        for sensor, ts, temp in rows:
+            assert len(ts) >= 19 and ts[10] == " "
+            assert len(temp.split(".")[-1]) <= 1

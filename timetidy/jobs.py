@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.clock import iso_timestamp
-from .functions.numeric import round_half_even
 from .operators.flight_clocks import convert_timestamps, format_clocks, format_rejects, timestamp_rejects
 from .operators.flights import latest_records
 from .plans import temperature
 from .schema import CLOCK_COLUMNS
-from .sources.files import check_format, csv_scan, csv_sink, dual_sink, format_sink
+from .sources.files import INPUT_FILE, INPUT_ROW, check_format, csv_scan, csv_sink, dual_sink, format_sink
 
 
 def flight_timestamps_job(
@@ -34,29 +33,33 @@ def flight_timestamps_job(
 ) -> None:
     """Turn the six clocks into ISO timestamps, drop the date columns, write CSV or JSON.
 
-    Rows with a clock the conversion cannot accept go to ``rejects_path`` with the column,
-    value and reason. The input is read once: the scanned rows are persisted for both outputs.
+    JSON is one array per input file, in input order. Rows with a clock the conversion cannot
+    accept go to ``rejects_path`` with the input file and row, column, value and reason. The
+    input is read once: the scanned rows are persisted for both outputs.
     """
     check_format(fmt)
-    rows = csv_scan(spark, input_path)
-    if rejects_path is None:
-        format_sink(convert_timestamps(rows, CLOCK_COLUMNS), output_path, fmt)
-        return
-    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = csv_scan(spark, input_path, with_position=True)
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK) if rejects_path is not None else rows
     try:
-        format_sink(convert_timestamps(kept, CLOCK_COLUMNS), output_path, fmt)
-        csv_sink(timestamp_rejects(kept, CLOCK_COLUMNS), rejects_path)
+        converted = convert_timestamps(kept, CLOCK_COLUMNS)
+        columns = [c for c in converted.columns if c not in (INPUT_FILE, INPUT_ROW)]
+        format_sink(converted, output_path, fmt, shard_by=INPUT_FILE, order_by=[INPUT_ROW], columns=columns)
+        if rejects_path is not None:
+            csv_sink(timestamp_rejects(kept, CLOCK_COLUMNS), rejects_path)
     finally:
-        kept.unpersist()
+        if rejects_path is not None:
+            kept.unpersist()
 
 
 def flight_clocks_job(
     spark: SparkSession, input_path: str, csv_path: str, json_path: str, rejects_path: str | None = None
 ) -> None:
     """Rewrite the six clocks as HH:MM, keep every column, write CSV and JSON from one read."""
-    rows = csv_scan(spark, input_path).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = csv_scan(spark, input_path, with_position=True).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dual_sink(format_clocks(rows, CLOCK_COLUMNS), csv_path, json_path)
+        formatted = format_clocks(rows, CLOCK_COLUMNS)
+        columns = [c for c in formatted.columns if c not in (INPUT_FILE, INPUT_ROW)]
+        dual_sink(formatted, csv_path, json_path, shard_by=INPUT_FILE, order_by=[INPUT_ROW], columns=columns)
         if rejects_path is not None:
             csv_sink(format_rejects(rows, CLOCK_COLUMNS), rejects_path)
     finally:

@@ -64,13 +64,20 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+INPUT_FILE, INPUT_ROW = "input_file", "input_row"
+
+
+def csv_scan(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, with_position: bool = False
+) -> DataFrame:
     """Read headed CSV files as all-text columns; empty cells become '' and never NULL.
 
     With ``columns`` the schema is declared and every file's header must carry those names in
     that order; otherwise the names come from the header. Types are never inferred, so
     '0005' keeps its zeros. Quoted cells may hold line breaks (files are read whole, so each
-    file is one task; a delivery is many files).
+    file is one task; a delivery is many files). ``with_position`` appends ``input_file`` and
+    ``input_row``, a number increasing in file order within each file, so outputs can keep
+    the input order per file.
     """
     check_csv_path(spark, path)
     reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
@@ -79,7 +86,10 @@ def csv_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
     df = reader.csv(path)
     if len(set(df.columns)) != len(df.columns):
         raise ValueError(f"repeated column names in the header of {path}")
-    return df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns])
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in df.columns]
+    if with_position:
+        cells += [F.col("_metadata.file_name").alias(INPUT_FILE), F.monotonically_increasing_id().alias(INPUT_ROW)]
+    return df.select(*cells)
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -178,15 +188,17 @@ def dual_sink(
     json_path: str,
     shard_by: str | None = None,
     order_by: Sequence[str] = (),
+    columns: Sequence[str] | None = None,
 ) -> None:
-    """Write the same rows as CSV and as JSON arrays from a single pass over the input.
+    """Write the same rows (``columns`` of ``df``) as CSV and as JSON arrays from one pass.
 
     The rows are persisted (memory, spilling to disk) by the first write, so the input is
     read once; a lost executor's blocks are recomputed from lineage.
     """
+    columns = list(columns) if columns is not None else list(df.columns)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        csv_sink(kept, csv_path)
-        json_array_sink(kept, json_path, shard_by=shard_by, order_by=order_by)
+        csv_sink(kept.select(*columns), csv_path)
+        json_array_sink(kept, json_path, shard_by=shard_by, order_by=order_by, columns=columns)
     finally:
         kept.unpersist()
