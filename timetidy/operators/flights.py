@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.clock import figure_int, parse_int
-from ..schema import CLOCK_COLUMNS, FILE_COLUMNS, NATURAL_KEY
+from ..functions.clock import figure_int, hhmm_to_timestamp, parse_int
+from ..schema import CLOCK_COLUMNS, NATURAL_KEY
 from ..sources.tables import bounded_broadcast
+from .flight_clocks import flight_midnight, timestamps_convert
 
 
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -119,8 +120,6 @@ def unpivot_clocks(df: DataFrame, keep: Sequence[str], columns: Sequence[str] =
     return df.select(*[df[k] for k in keep], F.inline(pairs))
 
 
-FILE_AND_LOAD = list(FILE_COLUMNS) + ["source_file", "source_line", "delivered_at"]
-
 
 def roll_forward_days(ts: Column, floor_ts: Column) -> Column:
     """``ts`` plus the fewest whole days (zero or more) that make it not earlier than ``floor_ts``.
@@ -141,9 +140,6 @@ def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
     scheduled_arrival likewise against scheduled_departure. Airports given as a sequence id
     become their code; TAIL_NUMBER is trimmed, '' becoming NULL.
     """
-    from ..functions.clock import hhmm_to_timestamp
-    from .flight_clocks import flight_midnight, timestamps_convert
-
     rows = df.where(timestamps_convert(df))
     rows = rows.select("*", flight_midnight(rows).alias("_midnight"))
     names = {
