@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import is_valid_hhmm, parse_int
 from ..operators.flights import flown_with_delay, latest_records, with_airport_codes
-from ..sources.tables import read_table
+from ..sources.tables import ensure_checkpoint_dir, read_table
 
 # Candidate groupings, finest first within each chain; each chain ends at the airline.
 CANDIDATES = (
@@ -68,8 +68,13 @@ def _mae(df: DataFrame) -> float:
 
 
 def arrival_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted arrival delay for each current flight of months 10 to 12, trained on months 1 to 9."""
-    flights = model_flights(spark, tables_dir)
+    """Predicted arrival delay for each current flight of months 10 to 12, trained on months 1 to 9.
+
+    The feature table (one narrow row per current flight) is checkpointed to the shared folder
+    once, so choosing among the candidate groupings does not rescan the flight records.
+    """
+    ensure_checkpoint_dir(spark)
+    flights = model_flights(spark, tables_dir).checkpoint(eager=True)
     train = flights.where(F.col("flight_month").between(1, 9))
     test = flights.where(F.col("flight_month").between(10, 12))
     fit, hold = train.where(F.col("flight_month") <= 7), train.where(F.col("flight_month") >= 8)

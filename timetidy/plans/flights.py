@@ -344,29 +344,31 @@ def flight_sample(spark: SparkSession, tables_dir: str, rate_per_2_32: int = 42_
 
 
 def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery file: rows, repeats, flights, restated flights and rows the conversion sets aside."""
+    """Per delivery file: rows, repeats, flights, restated flights and rows the conversion sets aside.
+
+    Two passes over the table: one aggregation by (file, line, row hash) that collapses exact
+    copies and then rolls up per file, and one by (flight, file) for restatements.
+    """
     fr = spread_rows(_flights(spark, tables_dir))
     failing = F.size(timestamp_failures(fr)) > 0
-    base = fr.select(
-        "source_file",
-        "source_line",
-        "delivered_at",
-        row_digest(fr).alias("_d"),
-        F.struct(*natural_key_columns(fr)).alias("_key"),
-        failing.alias("_failing"),
+    copies = fr.select(
+        "source_file", "source_line", "delivered_at", row_digest(fr).alias("_d"), failing.alias("_failing")
+    ).groupBy("source_file", "source_line", "_d").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("delivered_at").alias("_at"),
+        F.max(F.col("_failing").cast("int")).alias("_failing"),
     )
-    per_file = base.groupBy("source_file").agg(
-        F.max("delivered_at").alias("delivered_at"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("_failing"), 1)).alias("failing_rows"),
+    per_file = copies.groupBy("source_file").agg(
+        F.max("_at").alias("delivered_at"),
+        F.sum("_n").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum(F.col("_n") * F.col("_failing")).alias("failing_rows"),
         F.min("source_line").alias("first_line"),
         F.max("source_line").alias("last_line"),
     )
-    distinct_rows = (
-        base.select("source_file", "source_line", "_d").distinct()
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    key_files = fr.groupBy(F.struct(*natural_key_columns(fr)).alias("_key"), "source_file").agg(
+        F.max("delivered_at").alias("_at")
     )
-    key_files = base.groupBy("_key", "source_file").agg(F.max("delivered_at").alias("_at"))
     first_at = F.min("_at").over(Window.partitionBy("_key"))
     keys = (
         key_files.select("source_file", (first_at < F.col("_at")).alias("_restated"))
@@ -376,7 +378,7 @@ def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count(F.when(F.col("_restated"), 1)).alias("restated"),
         )
     )
-    out = per_file.join(distinct_rows, "source_file").join(keys, "source_file")
+    out = per_file.join(keys, "source_file")
     return out.select(
         "source_file",
         "delivered_at",
@@ -385,7 +387,7 @@ def flight_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "flights",
         "restated",
-        "failing_rows",
+        F.col("failing_rows").cast("bigint").alias("failing_rows"),
         "first_line",
         "last_line",
     )
