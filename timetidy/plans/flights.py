@@ -46,7 +46,8 @@ from ..sources.tables import read_table, spread_rows
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flight_records")
+    # Spread only when the table arrives in fewer splits than the cluster has cores.
+    return spread_rows(read_table(spark, tables_dir, "flight_records"))
 
 
 def flight_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
