@@ -52,3 +52,16 @@ def test_spread_is_a_no_op_for_well_split_inputs(spark):
     df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread_rows(df) is df
     assert spread_rows(df.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_time_truncation_ignores_session_zone(spark):
+    from timetidy.functions.clock import truncate_timestamp
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT timestamp_ntz'2025-03-09 02:30:15.5' AS t")
+        r = df.select(truncate_timestamp("t", 60).alias("m"), truncate_timestamp("t", 1).alias("s")).first()
+        assert str(r.m) == "2025-03-09 02:30:00" and str(r.s) == "2025-03-09 02:30:15"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -210,3 +210,15 @@ def figure_int(col: Column | str) -> Column:
     """A stated figure (minutes or miles): an optional '-' then ASCII digits; else NULL."""
     c = _c(col)
     return F.when(F.coalesce(c.rlike(r"^-?[0-9]+$"), F.lit(False)), c.try_cast("bigint"))
+
+
+def truncate_timestamp(ts: Column | str, unit_seconds: int) -> Column:
+    """A TIMESTAMP_NTZ rounded down to a whole number of ``unit_seconds`` (60 for minutes).
+
+    Done with microsecond arithmetic on the wall clock: ``date_trunc`` would pass the value
+    through the session time zone and move wall times that a clock change skips.
+    """
+    t = _c(ts)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, t)
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros, F.lit(unit_seconds * 1_000_000)), t)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import iso_timestamp
+from ..functions.clock import iso_timestamp, truncate_timestamp
 from ..functions.numeric import clamp, hash_unit, round_half_even, uniform_column
 from ..operators.series import (
     DEFAULT_BLOCK,
@@ -195,7 +195,7 @@ def out_of_range_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def temperature_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and minute: count, minimum, maximum and mean of good distinct readings."""
     g = good_readings(spark, tables_dir)
-    return g.groupBy("sensor_id", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("minute_start")).agg(
+    return g.groupBy("sensor_id", truncate_timestamp("ts", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
@@ -223,8 +223,9 @@ def _absolute_sensor_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _grid_position(ts: Column) -> Column:
     """Grid index k of a reading whose ts, truncated to the second, lies on its sensor's grid; else NULL."""
-    offset = F.timestamp_diff("SECOND", F.col("active_from"), F.date_trunc("second", ts).cast("timestamp_ntz"))
-    exact = F.timestamp_add("SECOND", offset, F.col("active_from")) == F.date_trunc("second", ts).cast("timestamp_ntz")
+    second = truncate_timestamp(ts, 1)
+    offset = F.timestamp_diff("SECOND", F.col("active_from"), second)
+    exact = F.timestamp_add("SECOND", offset, F.col("active_from")) == second
     on_grid = exact & (F.pmod(offset, F.col("step_seconds")) == 0)
     return F.when(on_grid, (offset / F.col("step_seconds")).cast("bigint"))
 
