@@ -7,6 +7,7 @@ import io
 import os
 
 import pandas as pd
+import pytest
 
 from timetidy.schema import FILE_COLUMNS
 from timetidy.sources.raw_lines import ingest_lines, rejected_lines
@@ -67,8 +68,9 @@ def _check(spark, lines_pdf):
     assert got_bad == sorted(bad, key=str)
 
 
-def test_parser_matches_serial_parse_on_table(spark, small):
-    pdf = pd.read_parquet(os.path.join(small, "flight_csv_lines.parquet"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parser_matches_serial_parse_on_table(spark, data_root, scale):
+    pdf = pd.read_parquet(os.path.join(data_root, scale, "flight_csv_lines.parquet"))
     _check(spark, pdf)
 
 

@@ -151,3 +151,21 @@ def test_utc_departures_follow_zone_rules(spark, tmp_path):
     # Arrival at 00:30 local on the same date is before departure; it moves to the next day.
     assert str(got[4].departure_utc) == "2015-11-03 04:30:00"
     assert str(got[4].arrival_utc) == "2015-11-03 05:30:00" and got[4].block_minutes == 60
+
+
+def test_hot_series_is_spread_over_many_tasks(spark):
+    # One series holds every row: the blocked operators must still use many tasks. AQE would
+    # merge this small shuffle into one partition, so merging is switched off to see the layout.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 20_000).select(
+            F.lit(1).cast("long").alias("k"), F.col("id").alias("o"), (F.col("id") % 7 - 3).alias("d")
+        )
+        levels = bounded_running_sum(df, ["k"], "o", "d", 0, -50, 50, block_size=500)
+        assert levels.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+        prev = previous_row(df, ["k"], ["o"], F.floor(F.col("o") / 500), ["d"])
+        assert prev.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+        expected = _serial([r.d for r in df.orderBy("o").collect()], 0, -50, 50)
+        assert [r.level for r in levels.orderBy("o").collect()] == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
