@@ -22,7 +22,7 @@ from ..operators.series import (
     time_block,
     time_grid,
 )
-from ..sources.tables import bounded_broadcast, read_table
+from ..sources.tables import bounded_broadcast, read_table, spread_rows
 
 START_SEED = 42
 
@@ -231,7 +231,8 @@ def _grid_position(ts: Column) -> Column:
 
 
 def _present_points(spark: SparkSession, tables_dir: str, windows: DataFrame) -> DataFrame:
-    r = _readings(spark, tables_dir).select("sensor_id", "ts", "temp", "received_at", "reading_id")
+    # Placing readings on the grid is row-heavy work; spread a single-split input first.
+    r = spread_rows(_readings(spark, tables_dir)).select("sensor_id", "ts", "temp", "received_at", "reading_id")
     r = r.join(bounded_broadcast(windows), "sensor_id")
     return r.select("*", _grid_position(F.col("ts")).alias("k")).where(
         F.col("k").isNotNull() & (F.col("k") >= 0) & (F.col("k") < F.col("n"))
