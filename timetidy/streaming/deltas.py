@@ -7,8 +7,9 @@ State lives in three tables under ``state_dir``, all keyed by sensor and *segmen
   its rows; a replayed batch appends exact copies, which change nothing because the latest
   copy per (sensor_id, seq) is chosen by received_at and then delta.
 - ``levels``: the rebuilt series, partitioned by (sensor_id, segment).
-- ``ends``: append-only rows (sensor_id, segment, batch, end_state): the state after a
-  segment's last row as computed by a batch; the newest batch's row per segment counts.
+- ``ends``: one row per (sensor_id, segment): the state after the segment's last row,
+  partitioned by both and replaced together with the segment's levels, so it holds one row
+  per segment however long the stream runs.
 
 A micro-batch rebuilds, for each sensor it touches, only the segments from the earliest one it
 touches onwards: their start is the recorded end state of the sensor's previous segment (or
@@ -45,7 +46,7 @@ LEVELS_SCHEMA = T.StructType(
         T.StructField("segment", T.LongType()),
     ]
 )
-ENDS_SCHEMA = "segment bigint, batch bigint, end_state bigint, sensor_id bigint"
+ENDS_SCHEMA = "batch bigint, end_state bigint, sensor_id bigint, segment bigint"
 
 
 def sensor_parameters(sensors: DataFrame) -> DataFrame:
@@ -115,9 +116,13 @@ def rebuild_from(spark: SparkSession, state_dir: str, touched: DataFrame, batch_
             .parquet(levels_dir)
         )
         ends = levels.groupBy("sensor_id", "segment").agg(F.max_by("_after", "seq").alias("end_state"))
-        ends.select("segment", F.lit(batch_id).cast("bigint").alias("batch"), "end_state", "sensor_id").write.mode(
-            "append"
-        ).partitionBy("sensor_id").parquet(ends_dir)
+        (
+            ends.select(F.lit(batch_id).cast("bigint").alias("batch"), "end_state", "sensor_id", "segment")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sensor_id", "segment")
+            .parquet(ends_dir)
+        )
     finally:
         levels.unpersist()
 
