@@ -22,6 +22,7 @@ from ..operators.flights import (
     typed_flights,
     with_airport_codes,
 )
+from ..operators.series import previous_row, time_block
 from ..sources.tables import read_table, spread_rows
 
 
@@ -42,24 +43,28 @@ def flight_typed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tail_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ground time of each aircraft between consecutive flights of one flight date.
 
-    Uses the current row of each flight. The window is partitioned by (tail, date), a group
-    of a few legs, so no task ever holds more than one aircraft-day.
+    Uses the current row of each flight. Each flight is paired with the one before it in
+    (departure, origin) order through the blocked :func:`previous_row` (hour blocks), so even
+    a tail value shared by many flights is spread over many tasks.
     """
     typed = typed_flights(latest_records(_flights(spark, tables_dir)), _airports(spark, tables_dir))
     flown = typed.where(
         F.col("tail_number").isNotNull() & ~F.col("cancelled") & ~F.col("diverted")
         & F.col("departure").isNotNull() & F.col("arrival").isNotNull()
+    ).select("tail_number", "flight_date", "origin", "departure", "arrival", "destination")
+    paired = previous_row(
+        flown, ["tail_number", "flight_date"], ["departure", "origin"], time_block("departure"),
+        ["origin", "departure", "arrival", "destination"],
     )
-    w = Window.partitionBy("tail_number", "flight_date").orderBy("departure", "origin")
-    nxt = flown.select(
-        "tail_number", "flight_date", "origin", "departure", "arrival", "destination",
-        F.lead("origin").over(w).alias("next_origin"),
-        F.lead("departure").over(w).alias("next_departure"),
-    )
-    return nxt.where(F.col("next_departure").isNotNull()).select(
-        "tail_number", "flight_date", "origin", "departure", "next_origin", "next_departure",
-        F.timestamp_diff("MINUTE", F.col("arrival"), F.col("next_departure")).alias("ground_minutes"),
-        (F.col("destination") == F.col("next_origin")).alias("matched"),
+    return paired.where(F.col("prev_departure").isNotNull()).select(
+        "tail_number",
+        "flight_date",
+        F.col("prev_origin").alias("origin"),
+        F.col("prev_departure").alias("departure"),
+        F.col("origin").alias("next_origin"),
+        F.col("departure").alias("next_departure"),
+        F.timestamp_diff("MINUTE", F.col("prev_arrival"), F.col("departure")).alias("ground_minutes"),
+        (F.col("prev_destination") == F.col("origin")).alias("matched"),
     )
 
 
