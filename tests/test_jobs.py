@@ -134,3 +134,18 @@ def test_temperature_exports_write_the_temperature_file_format(spark, small, tmp
         for sensor, ts, temp in rows:
             assert len(ts) >= 19 and ts[10] == " "
             assert len(temp.split(".")[-1]) <= 1
+
+
+def test_previews_of_several_rows_match_a_plain_window(spark, small):
+    from pyspark.sql import Window
+
+    got = flights.file_previews(spark, small, n=3)
+    fr = spark.read.parquet(os.path.join(small, "flight_records.parquet"))
+    w = Window.partitionBy("source_file").orderBy("source_line")
+    want = fr.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3).drop("_rn")
+
+    def lines(df):
+        return sorted((r.source_file, r.source_line) for r in df.select("source_file", "source_line").collect())
+
+    assert lines(got) == lines(want)
+    assert got.columns == fr.columns

@@ -151,8 +151,20 @@ def file_previews(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame
     if n == 1:
         first = F.min_by(F.struct(*[fr[c] for c in cols]), fr["source_line"])
         return fr.groupBy("source_file").agg(first.alias("_r")).select("_r.*")
+    # Only the leading blocks of lines that can hold a file's first n rows are ranked, so even
+    # a huge file contributes a bounded group to the window.
+    blk = F.floor(F.col("source_line") / F.lit(4096)).alias("_blk")
+    counts = fr.groupBy("source_file", blk).agg(F.count(F.lit(1)).alias("_c"))
+    before = F.sum("_c").over(
+        Window.partitionBy("source_file").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    leading = counts.select("source_file", "_blk", F.coalesce(before, F.lit(0)).alias("_before")).where(
+        F.col("_before") < n
+    )
+    candidates = fr.withColumn("_blk", blk).join(leading.select("source_file", "_blk"), ["source_file", "_blk"])
     w = Window.partitionBy("source_file").orderBy("source_line")
-    return fr.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+    ranked = candidates.withColumn("_rn", F.row_number().over(w))
+    return ranked.where(F.col("_rn") <= n).select(*cols)
 
 
 def flight_clock_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
