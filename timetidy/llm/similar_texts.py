@@ -27,8 +27,8 @@ from timetidy.llm.storage import stored
 from timetidy.llm.tokens import mix, shingle_sets
 from timetidy.sources.tables import read_table
 
-SHARD_SHINGLES = 2_000_000
-ROUTE_SHINGLES = 1_000_000
+SHARD_SHINGLES = 1_000_000
+ROUTE_SHINGLES = 500_000
 BLOCK_SETS = 1_000
 ORDERS = 2
 TOKEN_BITS = np.uint64(48)
@@ -119,26 +119,43 @@ def _routed(docs: DataFrame, width: int, shards: int) -> DataFrame:
     return docs.mapInArrow(route, "shard bigint, tokens binary, sets binary, shared binary")
 
 
-def _shared_of_shard(table: pa.Table) -> pa.Table:
-    """Per set, those of the shard's shingles that more than one set holds."""
-    joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-    six = joined("tokens", np.uint8).reshape(-1, 6)
-    wide = np.zeros((len(six), 8), np.uint8)
-    wide[:, :6] = six
-    tokens, keys, settled = wide.view(np.int64).ravel(), joined("sets", np.int64), joined("shared", np.int8) > 0
-    order = np.lexsort((keys, tokens))
-    tokens, keys, settled = tokens[order], keys[order], settled[order]
-    new = np.ones(len(tokens), bool)
+def _shared_of_shard(shards: int):
+    """Those of a shard's shingles that more than one set holds, packed by the shard of the set."""
+
+    def shared(table: pa.Table) -> pa.Table:
+        joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
+        six = joined("tokens", np.uint8).reshape(-1, 6)
+        wide = np.zeros((len(six), 8), np.uint8)
+        wide[:, :6] = six
+        tokens, keys, settled = wide.view(np.int64).ravel(), joined("sets", np.int64), joined("shared", np.int8) > 0
+        order = np.lexsort((keys, tokens))
+        tokens, keys, settled = tokens[order], keys[order], settled[order]
+        new = np.ones(len(tokens), bool)
+        new[1:] = (tokens[1:] != tokens[:-1]) | (keys[1:] != keys[:-1])
+        group = np.cumsum(np.diff(tokens, prepend=tokens[:1]) != 0)
+        held = np.bincount(group, weights=new & (keys != 0))
+        told = np.bincount(group, weights=settled)
+        keep = new & (keys != 0) & ((held > 1) | (told > 0))[group]
+        tokens, keys = tokens[keep], keys[keep]
+        home = keys % shards
+        order = np.argsort(home, kind="stable")
+        homes, starts = np.unique(home[order], return_index=True)
+        pieces = list(zip(starts, [*starts[1:], len(order)], strict=True))
+        packed = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in pieces], pa.binary())
+        return pa.table({"home": pa.array(homes, pa.int64()), "sets": packed(keys), "tokens": packed(tokens)})
+
+    return shared
+
+
+def _tokens_of_sets(table: pa.Table) -> pa.Table:
+    """One row per set with its shared shingles."""
+    keys, tokens = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("sets", "tokens"))
+    order = np.lexsort((tokens, keys))
+    keys, tokens = keys[order], tokens[order]
+    new = np.ones(len(keys), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (keys[1:] != keys[:-1])
-    group = np.cumsum(np.diff(tokens, prepend=tokens[:1]) != 0)
-    held = np.bincount(group, weights=new & (keys != 0))
-    told = np.bincount(group, weights=settled)
-    keep = new & (keys != 0) & ((held > 1) | (told > 0))[group]
-    tokens, keys = tokens[keep], keys[keep]
-    order = np.argsort(keys, kind="stable")
-    tokens, keys = tokens[order], keys[order]
-    owners, starts = np.unique(keys, return_index=True)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(tokens)), pa.int32()), pa.array(tokens))
+    owners, starts = np.unique(keys[new], return_index=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, new.sum()), pa.int32()), pa.array(tokens[new]))
     return pa.table({"set_key": pa.array(owners, pa.int64()), "tokens": lists})
 
 
@@ -202,10 +219,11 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
     )
     least = F.ceil(F.col("n_shingles") * percent / 100)
+    shards = 1 + total // SHARD_SHINGLES
     shared = (
-        _routed(docs, width, 1 + total // SHARD_SHINGLES)
-        .groupBy("shard").applyInArrow(_shared_of_shard, "set_key bigint, tokens array<bigint>")
-        .groupBy("set_key").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+        _routed(docs, width, shards)
+        .groupBy("shard").applyInArrow(_shared_of_shard(shards), "home bigint, sets binary, tokens binary")
+        .groupBy("home").applyInArrow(_tokens_of_sets, "set_key bigint, tokens array<bigint>")
     )
     able = stored(shared.join(sets, "set_key").where(F.size("tokens") >= least), "candidates")
 
