@@ -9,6 +9,7 @@ word by word. All of it is DataFrame functions.
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from timetidy.llm.storage import stored
 from timetidy.sources.tables import read_table
 
+BLOCK_WINDOWS = 50_000  # so many rows of the items' side are broadcast at a time
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -37,6 +39,17 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _joined_in_blocks(words: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the column ``word`` of all texts' words with a table made from the items.
+
+    The texts' words are never shuffled: the table is broadcast in blocks of bounded size, with one
+    pass over the texts for each.
+    """
+    blocks = 1 + table.count() // BLOCK_WINDOWS
+    own = F.pmod(F.xxhash64("word"), F.lit(blocks))
+    return reduce(DataFrame.union, (words.join(F.broadcast(table.where(own == k)), "word", how) for k in range(blocks)))
+
+
 def leaked_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """Mark the words of ``docs`` (doc_id, text) that lie in a window of ``items`` (item_id, text).
 
@@ -51,7 +64,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataF
     windows = stored(_windows(items, width), "windows")
     spoken = docs.select(F.explode(plain_words(F.col("text"))).alias("word"))
     wanted = stored(windows.select(F.explode("window").alias("word")).distinct(), "window-words")
-    uses = stored(spoken.join(wanted, "word", "left_semi").groupBy("word").count(), "word-uses")
+    uses = stored(_joined_in_blocks(spoken, wanted, "left_semi").groupBy("word").count(), "word-uses")
 
     by_rarity = Window.partitionBy("window").orderBy("count", "word", "offset")
     anchors = stored(
@@ -72,7 +85,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataF
     fits = (F.col("offset") <= F.col("pos")) & (start + F.size("window") <= F.col("n"))
     same = F.slice("near", F.greatest(F.col("before") - F.col("offset"), F.lit(0)) + 1, F.size("window")) == F.col("window")
     hits = stored(
-        around.join(anchors, "word").where(fits).where(same)
+        _joined_in_blocks(around, anchors).where(fits).where(same)
         .groupBy("text_key", start.alias("start"), (start + F.size("window")).alias("end"))
         .agg(F.first("items").alias("items")),
         "window-hits",
