@@ -207,7 +207,7 @@ def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
     paths = write_archives(pages, folder)
     number = lambda name: F.nullif(F.regexp_extract(F.col("fields")[name], PAGE_ID + "(-?[0-9]*)>", 1), F.lit("")).cast("bigint")
     http_length = F.coalesce(F.length("payload"), F.lit(0)).cast("long")
-    records = read_archives(paths.repartition(F.col("path"))).where("record_type <> 'gap'").select(
+    records = read_archives(paths.repartition(max(1, paths.count()))).where("record_type <> 'gap'").select(
         number("warc-record-id").alias("page_id"), http_length.alias("size"), "record_type", number("warc-refers-to").alias("refers_to"),
         F.when(F.col("record_type") == "revisit", F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1)).otherwise(F.sha1("payload")).alias("payload_digest"),
     )
