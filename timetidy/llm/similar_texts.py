@@ -113,6 +113,7 @@ def _routed(docs: DataFrame, width: int, shards: int) -> DataFrame:
                 if size >= ROUTE_SHINGLES:
                     yield from flush(held)
                     held, size = [], 0
+                    pa.default_memory_pool().release_unused()
         if held:
             yield from flush(held)
 

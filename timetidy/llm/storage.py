@@ -13,13 +13,22 @@ from pyspark.sql import DataFrame
 from timetidy.sources.tables import new_output_dir
 
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_PER_BATCH = 1_000  # texts are long, so fewer rows than usual go to Python at a time
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and return it read from there.
 
     The plan behind it is not run again, and a lost executor loses none of it.
     """
-    path = new_output_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    path, conf = new_output_dir(df.sparkSession, label), df.sparkSession.conf
+    usual = conf.get(ARROW_ROWS)
+    conf.set(ARROW_ROWS, TEXTS_PER_BATCH)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(ARROW_ROWS, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
