@@ -46,12 +46,16 @@ def test_draws_do_not_depend_on_partitioning(spark):
     assert abs(sum(one.values()) / len(one)) < 0.1
 
 
-def test_spread_is_a_no_op_for_well_split_inputs(spark):
-    from timetidy.sources.tables import spread_rows
+def test_rows_are_spread_only_where_the_session_asks(spark):
+    from timetidy.sources.tables import SPREAD_SETTING, spread_rows
 
-    df = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    df = spark.range(0, 1000, numPartitions=1)
     assert spread_rows(df) is df
-    assert spread_rows(df.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    spark.conf.set(SPREAD_SETTING, "6")
+    try:
+        assert spread_rows(df).rdd.getNumPartitions() == 6
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
 
 
 def test_time_truncation_ignores_session_zone(spark):

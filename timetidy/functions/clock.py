@@ -13,12 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly four ASCII digits.
-_FOUR_DIGITS = r"^[0-9]{4}$"
+_FOUR_DIGITS = r"^[0-9]{4}\z"
 # Four digits forming a 24-hour time, 00:00 to 23:59.
-_VALID_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+_VALID_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 # The midnight sentinels the clock formatter leaves alone.
 MIDNIGHT_SENTINELS = ("2400", "0000")
 
+# Offsets beyond this many minutes (about 7,600 years) are no times; dates stay below year 10000.
+_MOST_MINUTES = 4_000_000_000
+
 _REST = 1 << 30  # substring length meaning "to the end of the text"
 
 
@@ -62,15 +65,21 @@ def clock_rest_minutes(col: Column | str) -> Column:
 
 
 def clock_parsable(col: Column | str) -> Column:
-    """True when :func:`hhmm_to_minutes` can read the cell."""
-    return hhmm_to_minutes(col).isNotNull()
+    """True when the cell can be placed on a date."""
+    return placed_minutes(col).isNotNull()
+
+
+def placed_minutes(col: Column | str) -> Column:
+    """The minute offset of :func:`hhmm_to_minutes`, or NULL where it leads outside the calendar."""
+    minutes = hhmm_to_minutes(col)
+    return F.when(minutes.between(-_MOST_MINUTES, _MOST_MINUTES), minutes)
 
 
 def hhmm_to_minutes(col: Column | str) -> Column:
     """Minute offset of a clock cell, H * 60 + M, with no range check; NULL when unreadable."""
     # Under three characters the rest is '', which parses to NULL, so no length test is needed.
     c = _c(col)
-    return clock_hours(c) * 60 + clock_rest_minutes(c)
+    return F.try_add(clock_hours(c) * 60, clock_rest_minutes(c))
 
 
 def is_blank(col: Column | str) -> Column:
@@ -82,7 +91,7 @@ def is_blank(col: Column | str) -> Column:
 def hhmm_to_timestamp(midnight: Column, col: Column | str) -> Column:
     """Midnight of the flight date plus the clock's minute offset; NULL when blank or unreadable."""
     # A blank cell has NULL minutes; NULL propagates through the addition.
-    return F.timestamp_add("MINUTE", hhmm_to_minutes(col), midnight)
+    return F.timestamp_add("MINUTE", placed_minutes(col), midnight)
 
 
 def iso_from_minutes(date: Column, minutes: Column, sep: str = "T") -> Column:
@@ -103,14 +112,14 @@ def clock_failure(midnight: Column, col: Column | str) -> Column:
 
     Blank cells never fail. Otherwise the reasons, in order of precedence, are ``bad_date``
     (the row's date parts are no real date), ``too_short`` (under three characters) and
-    ``not_integer`` (a part is no integer).
+    ``not_integer`` (a part is no integer, or one too large for any date).
     """
     c = _c(col)
     return (
         F.when(is_blank(c), F.lit(None).cast("string"))
         .when(midnight.isNull(), F.lit("bad_date"))
         .when(F.length(c) < 3, F.lit("too_short"))
-        .when(hhmm_to_minutes(c).isNull(), F.lit("not_integer"))
+        .when(placed_minutes(c).isNull(), F.lit("not_integer"))
     )
 
 
@@ -200,7 +209,7 @@ def strict_clock_minutes(col: Column | str) -> Column:
     Used where a clock is compared with a stated figure; other shapes give NULL.
     """
     c = _c(col)
-    ok = F.coalesce(c.rlike(r"^([01][0-9]|2[0-4])[0-5][0-9]$"), F.lit(False))
+    ok = F.coalesce(c.rlike(r"^([01][0-9]|2[0-4])[0-5][0-9]\z"), F.lit(False))
     return F.when(
         ok, F.substring(c, 1, 2).cast("int") * 60 + F.substring(c, 3, 2).cast("int")
     )
@@ -209,7 +218,7 @@ def strict_clock_minutes(col: Column | str) -> Column:
 def figure_int(col: Column | str) -> Column:
     """A stated figure (minutes or miles): an optional '-' then ASCII digits; else NULL."""
     c = _c(col)
-    return F.when(F.coalesce(c.rlike(r"^-?[0-9]+$"), F.lit(False)), c.try_cast("bigint"))
+    return F.when(F.coalesce(c.rlike(r"^-?[0-9]+\z"), F.lit(False)), c.try_cast("bigint"))
 
 
 def truncate_timestamp(ts: Column | str, unit_seconds: int) -> Column:

@@ -86,25 +86,27 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> st
 
     The table is a series of immutable versions ``<table_path>/version=N``; each merge reads
     the newest version, combines it with ``updates``, keeps the latest row per key and writes
-    version N+1, so a failed merge leaves the previous version intact. Merging files already
+    a new version; one that a stopped merge left unfinished is passed over. Merging files already
     merged changes nothing, and the result does not depend on the order of merges.
     Returns the path of the new version.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
+    versions, started = [], [0]
     if fs.exists(root):
         for st in fs.listStatus(root):
             name = st.getPath().getName()
             if st.isDirectory() and name.startswith("version="):
-                versions.append(int(name.split("=", 1)[1]))
+                started.append(int(name.split("=", 1)[1]))
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                    versions.append(started[-1])
     current = max(versions) if versions else None
     rows = latest_records(updates)
     if current is not None:
         existing = spark.read.parquet(f"{table_path}/version={current}")
         rows = latest_records(existing.unionByName(rows.select(*existing.columns)))
-    target = f"{table_path}/version={(current or 0) + 1}"
+    target = f"{table_path}/version={max(started) + 1}"
     rows.write.mode("error").parquet(target)
     return target
 

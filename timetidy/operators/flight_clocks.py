@@ -19,7 +19,7 @@ from ..functions.clock import (
     format_clock_fails,
     is_blank,
     iso_from_minutes,
-    hhmm_to_minutes,
+    placed_minutes,
 )
 from ..schema import CLOCK_COLUMNS
 from .columns import check_columns
@@ -79,7 +79,7 @@ def convert_timestamps(df: DataFrame, columns: Sequence[str] = CLOCK_COLUMNS) ->
     out = out.select("*", flight_midnight(out).cast("date").alias("_date"))
     return out.select(
         *[
-            F.coalesce(iso_from_minutes(F.col("_date"), hhmm_to_minutes(out[c])), F.lit("")).alias(c)
+            F.coalesce(iso_from_minutes(F.col("_date"), placed_minutes(out[c])), F.lit("")).alias(c)
             if c in columns
             else out[c]
             for c in df.columns[3:]

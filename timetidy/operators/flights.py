@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import figure_int, hhmm_to_timestamp, parse_int
 from ..schema import CLOCK_COLUMNS, NATURAL_KEY
-from ..sources.tables import bounded_broadcast
 from .flight_clocks import flight_midnight, timestamps_convert
 
 
@@ -42,14 +41,18 @@ def with_natural_key(df: DataFrame) -> DataFrame:
     return df.select(*[norm[c] if c in norm else df[c] for c in df.columns])
 
 
-def latest_records(df: DataFrame) -> DataFrame:
+def latest_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per natural key: the row of the latest delivery.
 
     Ties on ``delivered_at`` go to the larger ``source_file``, then the larger ``source_line``.
     Key columns come back normalised (integers, trimmed text); the rest unchanged. Built as a
     ``max_by`` aggregation, so partial aggregation runs map-side and a hot key costs no more
-    than a cold one.
+    than a cold one. Only the key and ``columns`` are returned where these are named; a report
+    should name them, as the aggregation carries every column that it returns.
     """
+    if columns is not None:
+        needed = {*NATURAL_KEY, *columns, "delivered_at", "source_file", "source_line"}
+        df = df.select(*[c for c in df.columns if c in needed])
     keyed = with_natural_key(df)
     rest = [c for c in keyed.columns if c not in NATURAL_KEY]
     winner = F.max_by(
@@ -63,7 +66,7 @@ def latest_records(df: DataFrame) -> DataFrame:
 def airport_lookup(airports: DataFrame) -> DataFrame:
     """(key, airport_code, tz_name) for every airport, keyed by code and by sequence id.
 
-    A fixed-size dimension; it is broadcast after a size check.
+    A fixed-size dimension, so Spark will usually broadcast it.
     """
     by_code = airports.select(
         F.col("airport_code").alias("key"), "airport_code", "tz_name"
@@ -71,7 +74,7 @@ def airport_lookup(airports: DataFrame) -> DataFrame:
     by_seq = airports.select(
         F.col("airport_seq_id").alias("key"), "airport_code", "tz_name"
     )
-    return bounded_broadcast(by_code.unionByName(by_seq).dropDuplicates(["key"]))
+    return by_code.unionByName(by_seq).dropDuplicates(["key"])
 
 
 def with_airport_codes(

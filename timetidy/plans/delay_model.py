@@ -30,9 +30,14 @@ MIN_GROUP = 30
 FEATURES = ("AIRLINE", "origin", "destination", "DAY_OF_WEEK", "flight_month", "distance", "scheduled_time", "hour")
 
 
+USED = (
+    "CANCELLED", "DIVERTED", "ARRIVAL_DELAY", "DESTINATION_AIRPORT", "DAY_OF_WEEK", "DISTANCE", "SCHEDULED_TIME", "SCHEDULED_DEPARTURE",
+)
+
+
 def model_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current flown flights with a usable delay and the pre-departure features."""
-    cur = flown_with_delay(latest_records(read_table(spark, tables_dir, "flight_records")))
+    cur = flown_with_delay(latest_records(read_table(spark, tables_dir, "flight_records"), USED))
     cur = with_airport_codes(cur, read_table(spark, tables_dir, "airports"))
     return cur.select(
         "YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT",

@@ -110,7 +110,7 @@ def _distinct_clock_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clock_value_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct clock value with its minute offset (H * 60 + M), NULL when unreadable."""
     values = _distinct_clock_values(spark, tables_dir)
-    return values.select("value", hhmm_to_minutes("value").cast("int").alias("minutes"))
+    return values.select("value", hhmm_to_minutes("value").try_cast("int").alias("minutes"))
 
 
 def departure_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def route_reachability(spark: SparkSession, tables_dir: str, max_legs: int = 4)
     return reached
 
 
-def airport_components(spark: SparkSession, tables_dir: str, max_rounds: int = 1000) -> DataFrame:
+def airport_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each airport in some route with the smallest airport code of its connected part.
 
     Minimum-label propagation: every round each airport takes the smallest label among itself
@@ -58,7 +58,7 @@ def airport_components(spark: SparkSession, tables_dir: str, max_rounds: int = 1
     pairs = rows.select(F.col("origin").alias("a"), F.col("destination").alias("b")).distinct()
     edges = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = edges.select(F.col("a").alias("airport_code")).distinct().withColumn("component", F.col("airport_code")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels, edges["a"] == labels["airport_code"]).select(
             F.col("b").alias("airport_code"), F.col("component").alias("offer")
         )
@@ -70,5 +70,4 @@ def airport_components(spark: SparkSession, tables_dir: str, max_rounds: int = 1
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
-            break
-    return labels
+            return labels

@@ -88,8 +88,11 @@ def hourly_departures_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("airport_code", "hour", F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"))
 
 
+STATUS = ("CANCELLED", "DIVERTED")
+
+
 def _current_flown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flown_with_delay(latest_records(_flights(spark, tables_dir)))
+    return flown_with_delay(latest_records(_flights(spark, tables_dir), (*STATUS, "DESTINATION_AIRPORT", "ARRIVAL_DELAY")))
 
 
 def on_time_rate(spark: SparkSession, tables_dir: str, late_minutes: int = 15) -> DataFrame:
@@ -115,7 +118,7 @@ def top_delayed_routes(spark: SparkSession, tables_dir: str, top: int = 20, min_
 
 def daily_airline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flights, cancellations and diversions per airline and flight date, one row per flight."""
-    cur = latest_records(_flights(spark, tables_dir))
+    cur = latest_records(_flights(spark, tables_dir), STATUS)
     dated = cur.select("*", date_midnight("YEAR", "MONTH", "DAY").cast("date").alias("flight_date")).where(
         F.col("flight_date").isNotNull()
     )
@@ -191,7 +194,7 @@ def flight_utc_departures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def taxi_time_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean taxi-out and taxi-in minutes of current flown flights, per origin airport and
     scheduled hour of departure, to see where and when ground time grows."""
-    cur = latest_records(_flights(spark, tables_dir)).where(
+    cur = latest_records(_flights(spark, tables_dir), (*STATUS, "SCHEDULED_DEPARTURE", "TAXI_OUT", "TAXI_IN")).where(
         (F.col("CANCELLED") == "0") & (F.col("DIVERTED") == "0") & is_valid_hhmm("SCHEDULED_DEPARTURE")
     )
     coded = with_airport_codes(cur, _airports(spark, tables_dir), columns=(("ORIGIN_AIRPORT", "origin"),))

@@ -22,7 +22,7 @@ from ..operators.series import (
     time_block,
     time_grid,
 )
-from ..sources.tables import bounded_broadcast, read_table, spread_rows
+from ..sources.tables import read_table, spread_rows
 
 START_SEED = 42
 
@@ -41,7 +41,7 @@ def _deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sensor_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(sensor_id, lo_temp, hi_temp), broadcast when its size is checked to be small."""
-    return bounded_broadcast(_sensors(spark, tables_dir).select("sensor_id", "lo_temp", "hi_temp"))
+    return _sensors(spark, tables_dir).select("sensor_id", "lo_temp", "hi_temp")
 
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,12 +126,12 @@ def temperature_from_deltas(spark: SparkSession, tables_dir: str, block_size: in
     """
     starts = sensor_uniform_starts(spark, tables_dir)
     sensors = _sensors(spark, tables_dir).where(F.col("encoding") == "delta").join(starts, "sensor_id")
-    sensors = bounded_broadcast(sensors.select(
+    sensors = sensors.select(
         "sensor_id",
         _hundredths(F.col("start_temp")).alias("_x0"),
         _hundredths(F.col("lo_temp")).alias("_lo"),
         _hundredths(F.col("hi_temp")).alias("_hi"),
-    ))
+    )
     d = latest_deltas(spark, tables_dir).join(sensors, "sensor_id")
     step = F.coalesce(_hundredths(F.col("delta")), F.lit(0))
     levels = bounded_running_sum(
@@ -151,7 +151,7 @@ def temperature_walk_laws(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("temp").alias("max_temp"),
         F.coalesce(F.max(F.abs(F.col("temp") - F.col("prev_temp"))), F.lit(0)).cast("decimal(10,2)").alias("max_step"),
     )
-    out = per.join(bounded_broadcast(bounds), "sensor_id")
+    out = per.join(bounds, "sensor_id")
     return out.select(
         "sensor_id",
         "n_rows",
@@ -233,7 +233,7 @@ def _grid_position(ts: Column) -> Column:
 def _present_points(spark: SparkSession, tables_dir: str, windows: DataFrame) -> DataFrame:
     # Placing readings on the grid is row-heavy work; spread a single-split input first.
     r = spread_rows(_readings(spark, tables_dir)).select("sensor_id", "ts", "temp", "received_at", "reading_id")
-    r = r.join(bounded_broadcast(windows), "sensor_id")
+    r = r.join(windows, "sensor_id")
     return r.select("*", _grid_position(F.col("ts")).alias("k")).where(
         F.col("k").isNotNull() & (F.col("k") >= 0) & (F.col("k") < F.col("n"))
     )
@@ -244,7 +244,7 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = _absolute_sensor_windows(spark, tables_dir)
     present = _present_points(spark, tables_dir, windows).select("sensor_id", "k")
     runs = missing_runs(present, windows.select("sensor_id", "n"), ["sensor_id"])
-    runs = runs.join(bounded_broadcast(windows.select("sensor_id", "active_from", "step_seconds")), "sensor_id")
+    runs = runs.join(windows.select("sensor_id", "active_from", "step_seconds"), "sensor_id")
     return runs.select(
         "sensor_id",
         F.timestamp_add("SECOND", F.col("first") * F.col("step_seconds"), F.col("active_from")).alias("gap_start"),
@@ -280,7 +280,7 @@ def delta_seq_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     present = _deltas(spark, tables_dir).select("sensor_id", F.col("seq").alias("k"))
     runs = missing_runs(present, expected.select("sensor_id", "n"), ["sensor_id"])
-    runs = runs.join(bounded_broadcast(expected), "sensor_id")
+    runs = runs.join(expected, "sensor_id")
     return runs.select(
         "sensor_id",
         F.col("first").alias("first_seq"),

@@ -26,6 +26,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "columnPruning": "false",
+    "enforceSchema": "false",  # a file whose header differs from the others fails by name
 }
 
 # Writer options that any standard CSV reader returns cell for cell.
@@ -73,7 +74,7 @@ def csv_scan(
     """Read headed CSV files as all-text columns; empty cells become '' and never NULL.
 
     With ``columns`` the schema is declared and every file's header must carry those names in
-    that order; otherwise the names come from the header. Types are never inferred, so
+    that order; otherwise the names come from one header and all files must carry it. Types are never inferred, so
     '0005' keeps its zeros. Quoted cells may hold line breaks (files are read whole, so each
     file is one task; a delivery is many files). ``with_position`` appends ``input_file`` and
     ``input_row``, a number increasing in file order within each file, so outputs can keep
@@ -82,7 +83,7 @@ def csv_scan(
     check_csv_path(spark, path)
     reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
     if columns is not None:
-        reader = reader.schema(text_schema(columns)).option("enforceSchema", "false")
+        reader = reader.schema(text_schema(columns))
     df = reader.csv(path)
     if len(set(df.columns)) != len(df.columns):
         raise ValueError(f"repeated column names in the header of {path}")
@@ -111,6 +112,16 @@ def json_record(columns: Sequence[str]) -> Column:
 SHARD_COLUMN = "shard"
 
 
+def _shard_name(value: Column) -> Column:
+    """A folder name per value; NULL and '' would otherwise share one."""
+    marked = (value == "") | value.startswith("~")
+    return F.when(value.isNull(), F.lit("~null")).when(marked, F.concat(F.lit("~"), value)).otherwise(value)
+
+
+def _shard_value(name: Column) -> Column:
+    return F.when(name == "~null", F.lit(None)).when(name.startswith("~"), F.substring(name, 2, 1 << 30)).otherwise(name)
+
+
 def json_array_sink(
     df: DataFrame,
     path: str,
@@ -127,7 +138,7 @@ def json_array_sink(
     Without ``shard_by`` all rows form one array (and an empty table gives ``[]``).
     """
     columns = list(columns) if columns is not None else list(df.columns)
-    shard = F.col(shard_by).cast("string") if shard_by else F.lit("all")
+    shard = _shard_name(F.col(shard_by).cast("string")) if shard_by else F.lit("all")
     order = [F.col(c) for c in order_by] or [F.lit(0)]
     w = Window.partitionBy(SHARD_COLUMN).orderBy(*order)
     rows = df.select(shard.alias(SHARD_COLUMN), *[F.col(c) for c in set(columns) | set(order_by)])
@@ -148,13 +159,20 @@ def json_array_sink(
 
 
 def read_json_arrays(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read back arrays written by :func:`json_array_sink`: (shard, position, columns...)."""
+    """Read back arrays written by :func:`json_array_sink`: (shard, position, columns...).
+
+    A file that holds anything but one whole array fails the read, named in the error.
+    """
     raw = (
         spark.read.schema(f"value string, {SHARD_COLUMN} string").text(path, wholetext=True)
     )
     element = T.ArrayType(text_schema(columns))
+    whole = F.regexp_like("value", F.lit(r"\A\s*\[")) & F.regexp_like("value", F.lit(r"\]\s*\z")) & ~F.regexp_like("value", F.lit(r"\n\s*\["))
+    broken = F.raise_error(F.concat(F.lit("not one whole JSON array: "), F.col("_metadata.file_path")))
+    text = F.when(whole, F.col("value")).otherwise(broken.cast("string"))
     return raw.select(
-        SHARD_COLUMN, F.posexplode(F.from_json("value", element)).alias("position", "_o")
+        _shard_value(F.col(SHARD_COLUMN)).alias(SHARD_COLUMN),
+        F.posexplode(F.from_json(text, element, {"mode": "FAILFAST"})).alias("position", "_o"),
     ).select(SHARD_COLUMN, F.col("position").cast("bigint").alias("position"), *[F.col(f"_o.{c}").alias(c) for c in columns])
 
 

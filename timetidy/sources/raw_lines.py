@@ -5,7 +5,7 @@ mark at the start of line 1 and one carriage return at the end of any line are d
 joined into records: a record continues onto the next line while a quoted cell is open.
 Whether a quote is open before a line is the parity of all quote characters above it in the
 file, a running sum computed in blocks so that a huge file is still handled by many tasks.
-Only lines inside multi-line records are grouped; single-line records need no shuffle.
+Only lines inside multi-line records are grouped.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one byte-order mark at the start of line 1 and one carriage return ending any line."""
     text = F.col("line")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\\x{FEFF}", "")).otherwise(text)
-    text = F.regexp_replace(text, "\r$", "")
+    text = F.regexp_replace(text, "\r\\z", "")
     return lines.select("file_name", "line_no", text.alias("line"))
 
 
@@ -78,18 +78,20 @@ def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
 def classify_records(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
     """Every record and blank line with its cells and a reason when it is set aside.
 
-    Reasons: 'bad_header' (line 1 of the file is not the header; the whole file is set aside),
+    Reasons: 'bad_header' (the file has no line 1, or that is not the header; the whole file is
+    set aside and its first line reported),
     'blank_line', 'repeated_header' and 'cell_count'. Accepted records have a NULL reason.
     """
     header = ",".join(columns)
     cleaned = clean_lines(lines)
-    first = cleaned.where(F.col("line_no") == 1).select("file_name", (F.col("line") == header).alias("_good_header"))
+    is_header = (F.col("line_no") == 1) & (F.col("line") == header)
+    first = cleaned.groupBy("file_name").agg(F.max(is_header).alias("_good_header"), F.min("line_no").alias("_first"))
     recs = records(cleaned)
     recs = recs.join(first, "file_name", "left").withColumn("_good_header", F.coalesce("_good_header", F.lit(False)))
     cells = split_cells(F.col("record"))
     recs = recs.select("*", cells.alias("cells"))
     reason = (
-        F.when(~F.col("_good_header"), F.when(F.col("line_no") == 1, F.lit("bad_header")))
+        F.when(~F.col("_good_header"), F.when(F.col("line_no") == F.col("_first"), F.lit("bad_header")))
         .when(F.col("blank"), F.lit("blank_line"))
         .when(F.col("line_no") == 1, F.lit(None).cast("string"))
         .when(F.col("record") == header, F.lit("repeated_header"))

@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,10 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        try:
-            path = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            path = None
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
@@ -44,25 +40,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_dir(spark))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the plain DataFrame is returned, so the join falls back to a shuffle join
-    (and AQE may still pick a broadcast at run time from the real sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+SPREAD_SETTING = "timetidy.spread.partitions"
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread a CPU-heavy row-wise job over the cluster when its input has too few splits.
+    """Redistribute the input of a CPU-heavy row-wise job where the session asks for it.
 
-    A large input already arrives in many scan splits, and then this returns ``df`` as it is;
-    only an input with fewer partitions than the cluster's parallelism (for example a file
-    with a single row group) is redistributed round-robin first.
+    Set ``timetidy.spread.partitions`` when tables arrive in fewer splits than the cluster has
+    cores, for example as one file with a single row group. Unset, rows stay where they are read.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df
