@@ -30,6 +30,8 @@ from timetidy.sources.tables import read_table
 SHARD_SHINGLES = 1_000_000
 ROUTE_SHINGLES = 500_000
 BLOCK_SETS = 1_000
+BLOCK_TOKENS = 1_000_000
+COUNTED_HOLDERS = 500_000
 ORDERS = 2
 TOKEN_BITS = np.uint64(48)
 
@@ -168,7 +170,7 @@ def _compare(percent: int):
         side = (table["block"].to_numpy() != table["low"].to_numpy()).astype(np.int8)
         cross = bool(side.any())
         lists = table["tokens"].combine_chunks()
-        first = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+        first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         _, token = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         owner = np.repeat(np.arange(len(node)), np.diff(first))
         by_token = np.argsort(token, kind="stable")
@@ -187,9 +189,11 @@ def _compare(percent: int):
             mine = token[first[i] : first[i + 1]]
             if cross and side[i] or not len(mine):
                 continue
-            width = size[mine]
-            at = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(start[mine], width)
-            common = np.bincount(holders[at], minlength=len(node))
+            common = np.zeros(len(node), np.int64)
+            for part in np.array_split(mine, 1 + size[mine].sum() // COUNTED_HOLDERS):
+                width = size[part]
+                at = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(start[part], width)
+                common += np.bincount(holders[at], minlength=len(node))
             near = 100 * common >= percent * (n + n[i] - common)
             near &= (side == 1) if cross else (np.arange(len(node)) > i)
             for j in (found := np.flatnonzero(near)):
@@ -252,7 +256,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
         families = families.join(members.toDF("node", f"family_{k}"), "node")
     names = [f"family_{k}" for k in range(ORDERS)]
     families = stored(families, "families")
-    sizes = families.groupBy(*names).agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("members"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("tokens")) / BLOCK_TOKENS)).cast("int")
+    sizes = families.groupBy(*names).agg(blocks.alias("blocks"), F.count("*").alias("members"))
     dealt = (
         families.join(sizes.where("members > 1"), names)
         .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
