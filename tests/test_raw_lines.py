@@ -31,27 +31,20 @@ def _serial(lines: pd.DataFrame):
             first = cleaned[0][1] if cleaned and cleaned[0][0] == 1 else ""
             bad.append((name, 1, "bad_header", len(next(csv.reader(io.StringIO(first)), []))))
             continue
-        i = 1
-        while i < len(cleaned):
-            no, line = cleaned[i]
-            if line == "":
+        body = cleaned[1:]
+        reader = csv.reader(line + "\n" for _, line in body)
+        read = 0
+        for cells in reader:
+            no, record = body[read][0], "\n".join(line for _, line in body[read : reader.line_num])
+            read = reader.line_num
+            if record == "":
                 bad.append((name, no, "blank_line", None))
-                i += 1
-                continue
-            parts, quotes = [line], line.count('"')
-            while quotes % 2 == 1 and i + 1 < len(cleaned):
-                i += 1
-                parts.append(cleaned[i][1])
-                quotes += cleaned[i][1].count('"')
-            record = "\n".join(parts)
-            cells = next(csv.reader(io.StringIO(record)))
-            if record == HEADER:
+            elif record == HEADER:
                 bad.append((name, no, "repeated_header", len(cells)))
             elif len(cells) != len(FILE_COLUMNS):
                 bad.append((name, no, "cell_count", len(cells)))
             else:
                 good.append((name, no, tuple(cells)))
-            i += 1
     return good, bad
 
 
@@ -90,6 +83,15 @@ def test_parser_on_odd_lines(spark):
         ("f1.csv", 6, HEADER),
         ("f1.csv", 7, row + ",extra"),
         ("f1.csv", 8, " " + row),
+        ("f1.csv", 9, row[:-1] + '1,5" pipe'),
+        ("f1.csv", 10, row[:-1] + '5" pipe'),
+        ("f1.csv", 11, row[:-1] + '"open, 5"" pipe'),
+        ("f1.csv", 12, 'a,"b",c'),
+        ("f1.csv", 13, row[:-1] + '"quoted"then plain'),
+        ("f1.csv", 14, row[:-1] + '"one'),
+        ("f1.csv", 15, ""),
+        ("f1.csv", 16, '"'),
+        ("f1.csv", 17, row),
         ("f2.csv", 1, "YEAR,MONTH"),
         ("f2.csv", 2, row),
     ]

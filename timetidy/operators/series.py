@@ -116,15 +116,17 @@ def forward_fill(
     block: Column,
     value: str,
     out: str,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at or before each row of its series.
+    """Add ``out``: the last non-null ``value`` at or before each row of its series (or before it).
 
     Blocked like :func:`previous_row`: a running ``last(ignorenulls)`` inside each block, and
     for leading nulls of a block the last value of the nearest earlier block that has one.
     """
     keys = list(keys)
     rows = df.withColumn("_blk", block)
-    w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    hi = 0 if inclusive else -1
+    w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
     filled = rows.withColumn("_in", F.last(value, ignorenulls=True).over(w_in))
     per_block = rows.groupBy(*keys, "_blk").agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last")

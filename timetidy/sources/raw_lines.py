@@ -3,8 +3,11 @@
 Input: one row per physical line (file_name, line_no, line). Lines are cleaned (a byte-order
 mark at the start of line 1 and one carriage return at the end of any line are dropped), then
 joined into records: a record continues onto the next line while a quoted cell is open.
-Whether a quote is open before a line is the parity of all quote characters above it in the
-file, a running sum computed in blocks so that a huge file is still handled by many tasks.
+Only a quote at the start of a cell opens one; quotes further on in an unquoted cell are text.
+
+Each line either leaves a cell open or closed whatever came before it, or keeps or flips the state
+it meets. The state before a line is thus the last fixed one above it, flipped by the flips since,
+both found in blocks so that a huge file is still handled by many tasks.
 Only lines inside multi-line records are grouped.
 """
 
@@ -19,8 +22,11 @@ from ..operators.series import DEFAULT_BLOCK, forward_fill, running_sum
 from ..schema import FILE_COLUMNS
 
 # One CSV cell at the start of the record or after a comma: a quoted cell (quotes doubled
-# inside) or an unquoted run without commas. Possessive quantifiers keep long cells cheap.
-_CELL = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# inside, perhaps followed by plain text) or an unquoted run without commas. A quote that is never
+# closed takes the rest of the record. Possessive quantifiers keep long cells cheap.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:\A|,)({_QUOTED}(?:"[^,]*+)?|[^,]*+)'
+_ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+{_QUOTED}\z'
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -33,15 +39,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def split_cells(record: F.Column) -> F.Column:
     """The cells of one CSV record: commas outside quotes split; quoted cells lose their quotes
-    and doubled quotes become one; nothing is trimmed."""
+    and doubled quotes become one; nothing is trimmed. Text after a closing quote stays."""
+
+    def unquoted(cell: F.Column) -> F.Column:
+        quoted = F.regexp_extract(cell, _QUOTED, 0)
+        inside = F.regexp_replace(F.substring(quoted, F.lit(2), F.length(quoted)), '""', '"')
+        return F.concat(inside, F.substring(cell, F.length(quoted) + 2, F.length(cell)))
+
     raw = F.regexp_extract_all(record, F.lit(_CELL), 1)
-    return F.transform(
-        raw,
-        lambda c: F.when(
-            c.startswith('"') & c.endswith('"') & (F.length(c) >= 2),
-            F.regexp_replace(F.substring(c, 2, F.length(c) - 2), '""', '"'),
-        ).otherwise(c),
-    )
+    return F.transform(raw, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
 
 
 def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -49,19 +55,28 @@ def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
 
     ``blank`` marks an empty line between records (it forms no record).
     """
-    quotes = F.length(F.col("line")) - F.length(F.regexp_replace("line", '"', ""))
-    with_q = lines.withColumn("_q", F.pmod(quotes, F.lit(2)))
+    quote = F.col("line").contains('"')
+    after_closed = F.when(quote, F.col("line").rlike(_ENDS_OPEN)).otherwise(False)
+    after_open = F.when(quote, F.concat(F.lit('"'), "line").rlike(_ENDS_OPEN)).otherwise(True)
+    ends = lines.select("*", after_closed.alias("_closed_to"), after_open.alias("_open_to"))
+    flips = ends.withColumn("_flip", (F.col("_closed_to") & ~F.col("_open_to")).cast("int"))
     blk = F.floor(F.col("line_no") / block_size)
-    opened = running_sum(with_q, ["file_name"], "line_no", blk, "_q", "_open_before", inclusive=False)
-    opened = opened.withColumn("_open", F.pmod(F.col("_open_before"), F.lit(2)) == 1)
+    summed = running_sum(flips, ["file_name"], "line_no", blk, "_flip", "_flips", inclusive=False)
+    odd = F.pmod(F.col("_flips"), F.lit(2)) == 1
+    # A fixed state is kept relative to the flips above it, so later flips apply to it directly.
+    fixed = F.when(F.col("_closed_to") == F.col("_open_to"), F.col("_closed_to") != odd)
+    opened = forward_fill(
+        summed.withColumn("_fixed", fixed), ["file_name"], "line_no", blk, "_fixed", "_last_fixed", inclusive=False
+    )
+    opened = opened.withColumn("_open", F.coalesce("_last_fixed", F.lit(False)) != odd)
     starts = ~F.col("_open") & (F.col("line") != "")
     blank = ~F.col("_open") & (F.col("line") == "")
-    single = opened.where(starts & (F.col("_q") == 0)).select(
+    single = opened.where(starts & ~F.col("_closed_to")).select(
         "file_name", "line_no", F.col("line").alias("record"), F.lit(False).alias("blank")
     )
     blanks = opened.where(blank).select("file_name", "line_no", F.lit("").alias("record"), F.lit(True).alias("blank"))
     # Lines of multi-line records: a start whose quote stays open, and every line inside one.
-    multi = opened.where((starts & (F.col("_q") == 1)) | F.col("_open"))
+    multi = opened.where((starts & F.col("_closed_to")) | F.col("_open"))
     multi = multi.withColumn("_start", F.when(~F.col("_open"), F.col("line_no")))
     multi = forward_fill(multi, ["file_name"], "line_no", blk, "_start", "_record")
     joined = multi.groupBy("file_name", "_record").agg(
