@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "flight_records", "flight_csv_lines", "airports", "airlines",
     "temperature_sensors", "temperature_readings", "temperature_deltas",
+    "site_sensors", "site_readings", "site_deltas",
 )
 
 

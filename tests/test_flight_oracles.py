@@ -36,6 +36,7 @@ CASES = [
     (flights.flight_sample, S.FLIGHT_SAMPLE_SQL),
     (flights.flight_file_audit, S.FLIGHT_FILE_AUDIT_SQL),
     (flights.delivery_lag, S.DELIVERY_LAG_SQL),
+    (flights.flight_history, S.FLIGHT_HISTORY_SQL),
 ]
 
 

@@ -9,8 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from timetidy.jobs import flight_clocks_job, flight_timestamps_job, main, merge_latest
+from timetidy.jobs import flight_clocks_job, flight_timestamps_job, main, merge_history, merge_latest
 from timetidy.operators.columns import drop_leading_columns, rewrite_columns
+from timetidy.operators.flights import latest_records
 from timetidy.plans import delay_model, flights
 from timetidy.schema import CLOCK_COLUMNS, FILE_COLUMNS, NATURAL_KEY
 from timetidy.sources.files import csv_scan
@@ -149,3 +150,28 @@ def test_previews_of_several_rows_match_a_plain_window(spark, small):
 
     assert lines(got) == lines(want)
     assert got.columns == fr.columns
+
+
+def test_history_is_the_same_for_any_order_of_merges(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    rows = spark.read.parquet(os.path.join(tables, "flight_records.parquet"))
+    late = F.coalesce(F.col("source_file").endswith("_rev1.csv"), F.lit(False))
+    whole = flights.flight_history(spark, tables)
+    for name, parts in {"in order": [~late, late], "late file first": [late, ~late, late]}.items():
+        for part in parts:
+            path = merge_history(spark, str(tmp_path / name), rows.where(part))
+        merged = spark.read.parquet(path)
+        assert merged.columns == whole.columns
+        assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
+
+
+def test_history_reproduces_an_earlier_report(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(tables, "flight_records.parquet"))
+    then = rows.agg(F.percentile_approx(F.unix_micros(F.col("delivered_at").cast("timestamp")), 0.5)).first()[0]
+    then = F.timestamp_micros(F.lit(then)).cast("timestamp_ntz")
+    held = flights.flight_history(spark, tables).where(
+        (F.col("valid_from") <= then) & (F.col("valid_to").isNull() | (F.col("valid_to") > then))
+    ).drop("valid_from", "valid_to")
+    report = latest_records(rows.where(F.col("delivered_at") <= then))
+    assert held.exceptAll(report).isEmpty() and report.exceptAll(held).isEmpty()

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .functions.clock import iso_timestamp
 from .operators.flight_clocks import convert_timestamps, format_clocks, format_rejects, timestamp_rejects
-from .operators.flights import latest_records
+from .operators.flights import flight_versions, latest_records, merged_versions
 from .plans import temperature
 from .schema import CLOCK_COLUMNS
 from .sources.files import INPUT_FILE, INPUT_ROW, check_format, csv_scan, csv_sink, dual_sink, format_sink
@@ -90,6 +91,26 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> st
     merged changes nothing, and the result does not depend on the order of merges.
     Returns the path of the new version.
     """
+    rows = latest_records(updates)
+    return _write_version(
+        spark, table_path, rows, lambda existing: latest_records(existing.unionByName(rows.select(*existing.columns)))
+    )
+
+
+def merge_history(spark: SparkSession, table_path: str, updates: DataFrame) -> str:
+    """Merge delivered rows into a table of every flight's versions (see :func:`merged_versions`).
+
+    The table is kept like that of :func:`merge_latest`. Returns the path of the new version.
+    """
+    return _write_version(
+        spark, table_path, flight_versions(updates), lambda existing: merged_versions(existing, updates)
+    )
+
+
+def _write_version(
+    spark: SparkSession, table_path: str, first: DataFrame, merged: Callable[[DataFrame], DataFrame]
+) -> str:
+    """Write ``merged`` of the newest finished version, or ``first`` where there is none."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -102,10 +123,7 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> st
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                     versions.append(started[-1])
     current = max(versions) if versions else None
-    rows = latest_records(updates)
-    if current is not None:
-        existing = spark.read.parquet(f"{table_path}/version={current}")
-        rows = latest_records(existing.unionByName(rows.select(*existing.columns)))
+    rows = first if current is None else merged(spark.read.parquet(f"{table_path}/version={current}"))
     target = f"{table_path}/version={max(started) + 1}"
     rows.write.mode("error").parquet(target)
     return target

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.clock import figure_int, hhmm_to_timestamp, parse_int
@@ -63,6 +63,36 @@ def latest_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return out.select(*[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in keyed.columns])
 
 
+def flight_versions(df: DataFrame) -> DataFrame:
+    """Every delivered version of each flight, with the period in which it was current.
+
+    One row per natural key and ``delivered_at``; among rows delivered together the larger
+    ``source_file`` and then the larger ``source_line`` wins. ``valid_from`` is the delivery and
+    ``valid_to`` the flight's next one, NULL for the version that still holds.
+    """
+    keyed = with_natural_key(df)
+    version = [*NATURAL_KEY, "delivered_at"]
+    rest = [c for c in keyed.columns if c not in version]
+    winner = F.max_by(F.struct(*rest), F.struct("source_file", "source_line")).alias("_w")
+    rows = keyed.groupBy(*version).agg(winner)
+    later = F.lead("delivered_at").over(Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at"))
+    return rows.select(
+        *[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in keyed.columns],
+        F.col("delivered_at").alias("valid_from"),
+        later.alias("valid_to"),
+    )
+
+
+def merged_versions(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """A table of :func:`flight_versions` with newly delivered rows merged in.
+
+    Files may come in any order and more than once: a late one takes its place among the versions
+    already there, and a repeated one changes nothing.
+    """
+    known = history.select(*[F.col(c).cast(delivered.schema[c].dataType).alias(c) for c in delivered.columns])
+    return flight_versions(known.unionByName(delivered))
+
+
 def airport_lookup(airports: DataFrame) -> DataFrame:
     """(key, airport_code, tz_name) for every airport, keyed by code and by sequence id.
 

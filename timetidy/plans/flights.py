@@ -35,6 +35,7 @@ from ..operators.flight_clocks import (
     timestamp_rejects,
 )
 from ..operators.flights import (
+    flight_versions,
     latest_records,
     natural_key_columns,
     roll_forward_days,
@@ -295,6 +296,11 @@ def flight_latest_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_records(_flights(spark, tables_dir))
 
 
+def flight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered version of each flight and when it was current, to reproduce past reports."""
+    return flight_versions(_flights(spark, tables_dir))
+
+
 def flight_revision_diffs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per restated flight, every file column a later delivery changed, old and new value.
 

@@ -254,3 +254,10 @@ DELIVERY_LAG_SQL = (
     f"max(_date) AS last_flight_date, CAST(date_diff('day', max(_date), CAST(max(delivered_at) AS DATE)) AS INTEGER) "
     f"AS lag_days FROM ({_DATED}) GROUP BY source_file"
 )
+
+_VERSION_WINNERS = latest_flights().replace("PARTITION BY", "PARTITION BY delivered_at,")
+
+FLIGHT_HISTORY_SQL = (
+    "SELECT *, delivered_at AS valid_from, lead(delivered_at) OVER (PARTITION BY YEAR, MONTH, DAY, AIRLINE, "
+    f"FLIGHT_NUMBER, ORIGIN_AIRPORT ORDER BY delivered_at) AS valid_to FROM ({_VERSION_WINNERS})"
+)

@@ -22,10 +22,18 @@ from ..operators.flights import (
     typed_flights,
     with_airport_codes,
 )
-from ..operators.series import previous_row, time_block
+from ..operators.series import epoch_seconds, previous_row, running_sum, time_block
+from ..schema import CLOCK_COLUMNS
 from ..sources.tables import read_table, spread_rows
 
 
+# What a typed flight is made from, besides its key and delivery.
+_TYPED_FROM = (
+    *CLOCK_COLUMNS, "TAIL_NUMBER", "DESTINATION_AIRPORT", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "DISTANCE",
+    "CANCELLED", "DIVERTED",
+)
+
+
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Spread only when the table arrives in fewer splits than the cluster has cores.
     return spread_rows(read_table(spark, tables_dir, "flight_records"))
@@ -68,6 +76,75 @@ def tail_turnarounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def delay_chains(spark: SparkSession, tables_dir: str, late_minutes: int = 15) -> DataFrame:
+    """Runs of late departures passed down an aircraft's day, by the flight that began each.
+
+    A chain goes on while the aircraft's next scheduled flight of the day is late as well and
+    leaves from where the last one landed. Flights are compared in hour blocks, so a tail value
+    shared by many flights is spread over many tasks.
+    """
+    day = ["tail_number", "flight_date"]
+    typed = typed_flights(latest_records(_flights(spark, tables_dir), _TYPED_FROM), _airports(spark, tables_dir))
+    flown = typed.where(
+        ~F.col("cancelled") & F.col("tail_number").isNotNull()
+        & F.col("flight_date").isNotNull() & F.col("scheduled_departure").isNotNull()
+    ).select(
+        *day, "airline", "flight_number", "origin", "destination", "scheduled_departure", "departure_delay",
+        F.coalesce(F.col("departure_delay") >= late_minutes, F.lit(False)).alias("late"),
+        F.struct("scheduled_departure", "origin", "airline", "flight_number", "source_file", "source_line").alias("place"),
+    )
+    hour = time_block("scheduled_departure")
+    paired = previous_row(flown, day, ["place"], hour, ["late", "destination"])
+    goes_on = F.coalesce(F.col("prev_late") & (F.col("prev_destination") == F.col("origin")), F.lit(False))
+    begun = paired.withColumn("begins", (F.col("late") & ~goes_on).cast("int"))
+    first = F.struct("airline", "flight_number", "origin", "scheduled_departure", F.col("departure_delay").alias("first_delay"))
+    chains = running_sum(begun, day, "place", hour, "begins", "chain").where("late").groupBy(*day, "chain").agg(
+        F.min_by(first, "place").alias("first"),
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("departure_delay").alias("total_delay"),
+        F.max_by("destination", "place").alias("last_destination"),
+    )
+    return chains.select(
+        *day, "first.airline", "first.flight_number", "first.origin", "first.scheduled_departure",
+        "flights", "first.first_delay", "total_delay", "last_destination",
+    )
+
+
+def missed_connections(
+    spark: SparkSession, tables_dir: str, least_minutes: int = 45, most_minutes: int = 240
+) -> DataFrame:
+    """Per airport and arrival date, the connections the schedule offered and those delays broke.
+
+    Flights equal in airport, scheduled minute and delay are counted before they are paired, and
+    pairs are looked up by hour, so a pair of flights far apart in time is never formed.
+    """
+    typed = typed_flights(latest_records(_flights(spark, tables_dir), _TYPED_FROM), _airports(spark, tables_dir))
+    flown = typed.where(~F.col("cancelled") & ~F.col("diverted"))
+
+    def counted(airport: str, scheduled: str, delay: str, side: str) -> DataFrame:
+        minute = F.floor(epoch_seconds(scheduled) / 60)
+        known = flown.where(F.col(scheduled).isNotNull() & F.col(delay).isNotNull())
+        return known.groupBy(
+            F.col(airport).alias("airport"), minute.alias(f"{side}_minute"), F.col(delay).alias(f"{side}_delay")
+        ).agg(F.count(F.lit(1)).alias(f"{side}_flights"))
+
+    inbound = counted("destination", "scheduled_arrival", "arrival_delay", "in")
+    outbound = counted("origin", "scheduled_departure", "departure_delay", "out")
+    hours = F.sequence(
+        F.floor((F.col("in_minute") + least_minutes) / 60), F.floor((F.col("in_minute") + most_minutes) / 60)
+    )
+    pairs = inbound.withColumn("hour", F.explode(hours)).join(
+        outbound.withColumn("hour", F.floor(F.col("out_minute") / 60)), ["airport", "hour"]
+    ).where((F.col("out_minute") - F.col("in_minute")).between(least_minutes, most_minutes))
+    flights = F.col("in_flights") * F.col("out_flights")
+    ground = F.col("out_minute") + F.col("out_delay") - F.col("in_minute") - F.col("in_delay")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("in_minute") / 1440).cast("int"))
+    return pairs.groupBy("airport", day.alias("arrival_date")).agg(
+        F.sum(flights).alias("connections"),
+        F.sum(F.when(ground < least_minutes, flights).otherwise(0)).alias("missed"),
+    )
+
+
 def hourly_departures_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled departures per airport and hour of day, with zero rows for idle hours.
 

@@ -137,3 +137,25 @@ TAXI_TIME_PROFILE_SQL = (
     + _coded(f"SELECT * FROM ({latest_flights()}) WHERE CANCELLED = '0' AND DIVERTED = '0' AND {valid_hhmm('SCHEDULED_DEPARTURE')}")
     + ") GROUP BY ALL"
 )
+
+DELAY_CHAINS_SQL = (
+    "WITH f AS (SELECT *, coalesce(departure_delay >= 15, false) AS late, row_number() OVER (PARTITION BY tail_number, "
+    "flight_date ORDER BY scheduled_departure, origin, airline, flight_number, source_file, source_line) AS n FROM ("
+    f"{_typed(_LATEST_AS_TEXT)}) WHERE NOT cancelled AND tail_number IS NOT NULL AND flight_date IS NOT NULL "
+    "AND scheduled_departure IS NOT NULL), b AS (SELECT *, late AND NOT coalesce(lag(late) OVER w AND "
+    "lag(destination) OVER w = origin, false) AS begins FROM f WINDOW w AS (PARTITION BY tail_number, flight_date ORDER BY n)), "
+    "c AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY tail_number, flight_date ORDER BY n) AS chain FROM b) "
+    "SELECT tail_number, flight_date, arg_min(airline, n) AS airline, arg_min(flight_number, n) AS flight_number, "
+    "arg_min(origin, n) AS origin, min(scheduled_departure) AS scheduled_departure, count(*) AS flights, "
+    "arg_min(departure_delay, n) AS first_delay, CAST(sum(departure_delay) AS BIGINT) AS total_delay, "
+    "arg_max(destination, n) AS last_destination FROM c WHERE late GROUP BY tail_number, flight_date, chain"
+)
+
+MISSED_CONNECTIONS_SQL = (
+    f"WITH f AS (SELECT * FROM ({_typed(_LATEST_AS_TEXT)}) WHERE NOT cancelled AND NOT diverted) "
+    "SELECT i.destination AS airport, CAST(i.scheduled_arrival AS DATE) AS arrival_date, count(*) AS connections, "
+    "count(*) FILTER (o.scheduled_departure + to_minutes(o.departure_delay) < "
+    "i.scheduled_arrival + to_minutes(i.arrival_delay + 45)) AS missed FROM f i JOIN f o ON o.origin = i.destination "
+    "AND o.scheduled_departure BETWEEN i.scheduled_arrival + INTERVAL 45 MINUTE AND i.scheduled_arrival + INTERVAL 240 MINUTE "
+    "WHERE i.arrival_delay IS NOT NULL AND o.departure_delay IS NOT NULL GROUP BY ALL"
+)

@@ -91,7 +91,10 @@ def sensor_grids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sensor_uniform_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's start temperature: its configured one, or a reproducible draw within range."""
-    s = _sensors(spark, tables_dir)
+    return _start_temperatures(_sensors(spark, tables_dir))
+
+
+def _start_temperatures(s: DataFrame) -> DataFrame:
     drawn = F.bround(F.col("lo_temp") + (F.col("hi_temp") - F.col("lo_temp")) * hash_unit("sensor_id", START_SEED), 2)
     return s.select(
         "sensor_id",
@@ -100,9 +103,8 @@ def sensor_uniform_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_deltas(d: DataFrame) -> DataFrame:
     """One row per (sensor_id, seq): the delta of the latest received copy (larger delta on a tie)."""
-    d = _deltas(spark, tables_dir)
     win = F.max_by(F.struct("ts", "delta"), F.struct("received_at", "delta"))
     return d.groupBy("sensor_id", "seq").agg(win.alias("_w")).select("sensor_id", "seq", "_w.ts", "_w.delta")
 
@@ -113,26 +115,30 @@ def _hundredths(c: Column) -> Column:
 
 def bounded_delta_levels(spark: SparkSession, tables_dir: str, start: int = 2000, lo: int = 1500, hi: int = 2500) -> DataFrame:
     """Running total of each sensor's deltas (in hundredths), clamped to [lo, hi] after every step."""
-    d = latest_deltas(spark, tables_dir)
+    d = latest_deltas(_deltas(spark, tables_dir))
     step = F.coalesce(_hundredths(F.col("delta")), F.lit(0))
     return bounded_running_sum(d, ["sensor_id"], "seq", step, start, lo, hi, out="level")
 
 
 def temperature_from_deltas(spark: SparkSession, tables_dir: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Each delta sensor's temperature rebuilt from its changes, held inside its range after every step.
+    """Each delta sensor's temperature rebuilt from its changes, held inside its range after every step."""
+    return rebuilt_temperatures(_deltas(spark, tables_dir), _sensors(spark, tables_dir), block_size)
+
+
+def rebuilt_temperatures(deltas: DataFrame, sensors: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """The temperatures (sensor_id, seq, ts, temp) that the delta sensors among ``sensors`` went through.
 
     Arithmetic runs on integer hundredths, so it is exact; the start is the configured
     ``initial_temp`` or a reproducible draw (see :func:`sensor_uniform_starts`).
     """
-    starts = sensor_uniform_starts(spark, tables_dir)
-    sensors = _sensors(spark, tables_dir).where(F.col("encoding") == "delta").join(starts, "sensor_id")
+    sensors = sensors.where(F.col("encoding") == "delta").join(_start_temperatures(sensors), "sensor_id")
     sensors = sensors.select(
         "sensor_id",
         _hundredths(F.col("start_temp")).alias("_x0"),
         _hundredths(F.col("lo_temp")).alias("_lo"),
         _hundredths(F.col("hi_temp")).alias("_hi"),
     )
-    d = latest_deltas(spark, tables_dir).join(sensors, "sensor_id")
+    d = latest_deltas(deltas).join(sensors, "sensor_id")
     step = F.coalesce(_hundredths(F.col("delta")), F.lit(0))
     levels = bounded_running_sum(
         d, ["sensor_id"], "seq", step, "_x0", "_lo", "_hi", out="_level", carry=["ts"], block_size=block_size
@@ -140,6 +146,33 @@ def temperature_from_deltas(spark: SparkSession, tables_dir: str, block_size: in
     return levels.select("sensor_id", "seq", "ts", (F.col("_level").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("temp"))
 
 
+def site_sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and minute, rebuilt delta temperatures against absolute readings, to find drift.
+
+    Resent readings count once, null and out-of-range ones not at all. Means are taken over exact
+    decimals and rounded half-even to three places before they are compared.
+    """
+    sensors = read_table(spark, tables_dir, "site_sensors")
+    levels = rebuilt_temperatures(read_table(spark, tables_dir, "site_deltas"), sensors)
+    readings = (
+        read_table(spark, tables_dir, "site_readings")
+        .select("reading_id", "sensor_id", "ts", "temp").distinct()
+        .join(sensors.where(F.col("encoding") == "absolute").select("sensor_id", "lo_temp", "hi_temp"), "sensor_id")
+        .where(F.col("temp").between(F.col("lo_temp"), F.col("hi_temp")))
+    )
+
+    def minute_means(rows: DataFrame, name: str) -> DataFrame:
+        mean = F.sum(F.col("temp").cast("decimal(10,2)")) / F.count(F.lit(1)).cast("decimal(18,0)")
+        sited = rows.select("sensor_id", "ts", "temp").join(sensors.select("sensor_id", "site_id"), "sensor_id")
+        return sited.groupBy("site_id", truncate_timestamp("ts", 60).alias("minute_start")).agg(
+            F.bround(mean, 3).cast("decimal(10,3)").alias(name)
+        )
+
+    both = minute_means(levels, "delta_temp").join(minute_means(readings, "absolute_temp"), ["site_id", "minute_start"])
+    difference = (F.col("delta_temp") - F.col("absolute_temp")).cast("decimal(10,3)")
+    return both.select("site_id", "minute_start", "delta_temp", "absolute_temp", difference.alias("difference"))
+
+
 def temperature_walk_laws(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rebuilt delta sensor: rows, range of temperatures, largest step, and whether laws hold."""
     rebuilt = temperature_from_deltas(spark, tables_dir)

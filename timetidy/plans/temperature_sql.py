@@ -187,3 +187,29 @@ TEMPERATURE_EXPORT_ROWS_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY sensor_id, ts ORDER BY received_at DESC, reading_id DESC, temp DESC) AS _r "
     "FROM temperature_readings WHERE temp IS NOT NULL) WHERE _r = 1"
 )
+
+_SITE_LEVELS = TEMPERATURE_FROM_DELTAS_SQL.replace("temperature_deltas", "site_deltas").replace(
+    "temperature_sensors", "site_sensors"
+)
+
+
+def _minute_means(rows: str) -> str:
+    """Mean temp per site and minute in thousandths, rounded half-even by integer arithmetic."""
+    return (
+        "SELECT site_id, minute_start, s // n + CASE WHEN 2 * (s % n) > n OR (2 * (s % n) = n AND (s // n) % 2 = 1) "
+        "THEN 1 ELSE 0 END AS m FROM (SELECT site_id, date_trunc('minute', ts) AS minute_start, "
+        "CAST(sum(CAST(round(temp * 100) AS BIGINT)) * 10 AS BIGINT) AS s, count(*) AS n "
+        f"FROM ({rows}) JOIN (SELECT sensor_id, site_id FROM site_sensors) USING (sensor_id) GROUP BY ALL)"
+    )
+
+
+SITE_SENSOR_AGREEMENT_SQL = (
+    "SELECT site_id, minute_start, CAST(d.m / 1000.0 AS DECIMAL(10,3)) AS delta_temp, "
+    "CAST(a.m / 1000.0 AS DECIMAL(10,3)) AS absolute_temp, CAST((d.m - a.m) / 1000.0 AS DECIMAL(10,3)) AS difference "
+    f"FROM ({_minute_means(_SITE_LEVELS)}) d JOIN ("
+    + _minute_means(
+        "SELECT DISTINCT reading_id, r.sensor_id, ts, temp FROM site_readings r JOIN site_sensors USING (sensor_id) "
+        "WHERE encoding = 'absolute' AND temp BETWEEN lo_temp AND hi_temp"
+    )
+    + ") a USING (site_id, minute_start)"
+)
