@@ -15,8 +15,6 @@ threshold. The join is exact and never lists the pairs of a group:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +22,13 @@ from pyspark.sql import functions as F
 
 from timetidy.llm.graph import components
 from timetidy.llm.storage import stored
-from timetidy.llm.tokens import mix, shingle_sets
+from timetidy.llm.tokens import mix, shingle_sets, text_parts
 from timetidy.sources.tables import read_table
 
-SHARD_SHINGLES = 1_000_000
+SHARD_SHINGLES = 600_000
 ROUTE_SHINGLES = 500_000
 BLOCK_SETS = 1_000
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 600_000
 COUNTED_HOLDERS = 500_000
 ORDERS = 2
 TOKEN_BITS = np.uint64(48)
@@ -43,17 +41,12 @@ def _set_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(n > 0, mix(sums + n.astype(np.uint64)) >> np.uint64(1), 0).astype(np.int64)
 
 
-def _parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def shingle_profile(docs: DataFrame, width: int) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its number of distinct shingles and the key of the set."""
 
     def describe(batches):
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch, "text"):
                 hashes, first = shingle_sets(part["text"], width)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(first)), pa.array(_set_keys(hashes, first))],
@@ -106,7 +99,7 @@ def _routed(docs: DataFrame, width: int, shards: int) -> DataFrame:
     def route(batches):
         held, size = [], 0
         for batch in batches:
-            for part in _parts(batch):
+            for part in text_parts(batch, "text"):
                 hashes, first = shingle_sets(part["text"], width)
                 if len(hashes):
                     tokens = hashes & ((np.uint64(1) << TOKEN_BITS) - np.uint64(1))
@@ -127,12 +120,13 @@ def _shared_of_shard(shards: int):
 
     def shared(table: pa.Table) -> pa.Table:
         joined = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        six = joined("tokens", np.uint8).reshape(-1, 6)
-        wide = np.zeros((len(six), 8), np.uint8)
-        wide[:, :6] = six
-        tokens, keys, settled = wide.view(np.int64).ravel(), joined("sets", np.int64), joined("shared", np.int8) > 0
+        keys, settled = joined("sets", np.int64), joined("shared", np.int8) > 0
+        wide = np.zeros((len(keys), 8), np.uint8)
+        wide[:, :6] = joined("tokens", np.uint8).reshape(-1, 6)
+        tokens = wide.view(np.int64).ravel()
         order = np.lexsort((keys, tokens))
         tokens, keys, settled = tokens[order], keys[order], settled[order]
+        del wide, order
         new = np.ones(len(tokens), bool)
         new[1:] = (tokens[1:] != tokens[:-1]) | (keys[1:] != keys[:-1])
         group = np.cumsum(np.diff(tokens, prepend=tokens[:1]) != 0)
@@ -140,6 +134,7 @@ def _shared_of_shard(shards: int):
         told = np.bincount(group, weights=settled)
         keep = new & (keys != 0) & ((held > 1) | (told > 0))[group]
         tokens, keys = tokens[keep], keys[keep]
+        del group, held, told
         home = keys % shards
         order = np.argsort(home, kind="stable")
         homes, starts = np.unique(home[order], return_index=True)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timetidy.llm.tokens import text_bytes, word_hashes
+from timetidy.llm.tokens import text_bytes, text_parts, word_hashes
 from timetidy.sources.tables import read_table
 
 SIGNS = "\n\t .,;:!?'\"()[]{}<>|/\\-_=+*#$%&@~^`"
@@ -28,12 +28,11 @@ def text_features(column: pa.Array) -> np.ndarray:
     """One row per text: shares of byte classes and of neighbouring classes, and repetition."""
     data, texts = text_bytes(column)
     n, size = len(column), np.maximum(np.diff(texts), 1)
-    owner = np.repeat(np.arange(n), np.diff(texts))
-    kind = _CLASS[data]
-    singles = np.bincount(owner * CLASSES + kind, minlength=n * CLASSES).reshape(n, -1)
-    alike = np.zeros(len(data), bool)
-    alike[1:] = (kind[1:] == kind[:-1]) & (owner[1:] == owner[:-1])
-    runs = np.bincount((owner * CLASSES + kind)[alike], minlength=n * CLASSES).reshape(n, -1)
+    cell = np.repeat(np.arange(n) * CLASSES, np.diff(texts))
+    cell += _CLASS[data]
+    singles = np.bincount(cell, minlength=n * CLASSES).reshape(n, -1)
+    runs = np.bincount(cell[1:][cell[1:] == cell[:-1]], minlength=n * CLASSES).reshape(n, -1)
+    del cell
     words, first = word_hashes(column)
     count = np.diff(first)
     word_owner = np.repeat(np.arange(n), count)
@@ -94,8 +93,8 @@ class QualityModel:
 
 def _sampled_features(docs: DataFrame) -> np.ndarray:
     def features(batches):
-        for batch in batches:
-            rows = text_features(batch["text"])
+        for part in (part for batch in batches for part in text_parts(batch, "text")):
+            rows = text_features(part["text"])
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows], pa.binary())], ["features"])
 
     found = docs.select("text").mapInArrow(features, "features binary").toArrow()["features"].to_pylist()
@@ -132,8 +131,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for part in text_parts(batch, text):
                 found = broadcast.value.score(text_features(part[text])) if broadcast.value else np.full(part.num_rows, 0.5)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.float64())], [*names, "score"])
 

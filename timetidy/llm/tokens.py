@@ -7,6 +7,8 @@ A word's 64-bit hash is a polynomial in its bytes with random coefficients per b
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -34,6 +36,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[starts[0] : starts[-1]], starts - starts[0]
 
 
+def text_parts(batch: pa.RecordBatch, column: str, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of at most ``rows`` rows and one block of text, or a single longer text."""
+    ends = text_bytes(batch[column])[1]
+    at = 0
+    while at < batch.num_rows:
+        end = int(np.searchsorted(ends, ends[at] + BLOCK_BYTES, "right")) - 1
+        end = min(max(end, at + 1), at + rows, batch.num_rows)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit hash over all others."""
     h = h ^ (h >> np.uint64(32))
