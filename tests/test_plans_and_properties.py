@@ -26,6 +26,15 @@ def test_conversions_are_one_map_stage(spark, small):
         assert "WholeStageCodegen" in plan or "*(" in plan
 
 
+def test_conversions_are_short_enough_to_compile(spark, small):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    fr = spark.read.parquet(os.path.join(small, "flight_records.parquet"))
+    for df in (convert_timestamps(fr), format_clocks(fr)):
+        stages = df._jdf.queryExecution().debug().codegenToSeq()
+        assert stages.size()
+        assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
+
+
 def test_flagship_is_the_same_in_new_york(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     old = spark.conf.get("spark.sql.session.timeZone")

@@ -72,7 +72,12 @@ def clock_parsable(col: Column | str) -> Column:
 def placed_minutes(col: Column | str) -> Column:
     """The minute offset of :func:`hhmm_to_minutes`, or NULL where it leads outside the calendar."""
     minutes = hhmm_to_minutes(col)
-    return F.when(minutes.between(-_MOST_MINUTES, _MOST_MINUTES), minutes)
+    return F.when(in_reach(minutes), minutes)
+
+
+def in_reach(minutes: Column) -> Column:
+    """True for minute offsets that can be added to a date."""
+    return minutes.between(-_MOST_MINUTES, _MOST_MINUTES)
 
 
 def hhmm_to_minutes(col: Column | str) -> Column:

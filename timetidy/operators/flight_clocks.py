@@ -7,6 +7,7 @@ map-only stage with no shuffle: the plan is scan -> filter -> project inside who
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from ..functions.clock import (
     date_midnight,
     format_clock,
     format_clock_fails,
+    hhmm_to_minutes,
+    in_reach,
     is_blank,
     iso_from_minutes,
-    placed_minutes,
 )
 from ..schema import CLOCK_COLUMNS
 from .columns import check_columns
@@ -73,15 +75,18 @@ def convert_timestamps(df: DataFrame, columns: Sequence[str] = CLOCK_COLUMNS) ->
     every clock uses the row's own date.
     """
     columns = check_columns(df, columns)
-    out = df.where(timestamps_convert(df, columns))
-    # Separate projections keep each midnight and each timestamp computed once per row; the
-    # optimizer does not merge projections whose costly results are used more than once.
-    out = out.select("*", flight_midnight(out).cast("date").alias("_date"))
-    return out.select(
+    place = {c: k for k, c in enumerate(columns)}
+    # One expression is mapped over all clocks, as six copies of it make a method too long for the
+    # JVM to compile. A generator of one row holds its results, so that the filter and the output
+    # share them.
+    minutes = F.transform(F.array(*[df[c] for c in columns]), hhmm_to_minutes)
+    iso = F.transform(minutes, lambda m: F.when(in_reach(m), iso_from_minutes(F.col("_date"), m)))
+    out = df.select("*", flight_midnight(df).cast("date").alias("_date"))
+    out = out.select("*", F.inline(F.array(F.struct(iso.alias("_iso")))))
+    converts = [is_blank(df[c]) | F.get("_iso", F.lit(k)).isNotNull() for c, k in place.items()]
+    return out.where(reduce(Column.__and__, converts, F.lit(True))).select(
         *[
-            F.coalesce(iso_from_minutes(F.col("_date"), placed_minutes(out[c])), F.lit("")).alias(c)
-            if c in columns
-            else out[c]
+            F.coalesce(F.get("_iso", F.lit(place[c])), F.lit("")).alias(c) if c in place else df[c]
             for c in df.columns[3:]
         ]
     )
