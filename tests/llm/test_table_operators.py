@@ -51,6 +51,19 @@ def test_similar_vectors_against_all_pairs(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [64, 200])
+def test_pairs_at_the_threshold_meet_outside_the_fitted_sample(spark, size):
+    draw = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(draw.normal(size=(1500, size)))
+    aside = draw.normal(size=one.shape)
+    two = 0.981 * one + np.sqrt(1 - 0.981**2) * unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([one, two]))]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), sample=300)
+    assert found.agg(F.max("n_links")).first()[0] == 1
+    assert found.where(F.col("component_id") == F.col("vec_id") - 1500).count() >= 0.998 * 1500
+
+
 def test_archives_return_every_page(spark):
     long = "<p>" + "é" * 600
     pages = [(1, "http://a/", long), (2, None, long), (3, "http://b/ x\n", long), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (None, "u", ""), (4, "u", "again")]

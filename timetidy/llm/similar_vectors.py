@@ -2,8 +2,9 @@
 
 Vectors become balanced binary codes by iterative quantisation: a rotation, learned on a bounded
 sample, that moves every component away from zero. Codes are cut into parts, one table per part,
-and only vectors with equal label and an equal part meet. There the original vectors decide. Large
-buckets are compared block by block, and a task returns one row per vector, never pairs.
+and vectors with equal label meet if a part is equal or differs in one bit: each vector lives in the
+bucket of its own part and visits those that lack one of its set bits. There the original vectors
+decide. Large buckets are compared block by block, and a task returns one row per vector, never pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from timetidy.llm.graph import components
 from timetidy.llm.storage import stored
 from timetidy.sources.tables import read_table
 
-TABLES = 4
+PART_BITS = 13
+LEAST_TABLES, MOST_TABLES = 4, 8  # at cosine 0.98 a table misses about one pair in five, so eight miss almost none
 BLOCK_ROWS = 1_500
 
 
@@ -31,6 +33,12 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 50) -> np.ndarray:
     return rotation
 
 
+def code_tables(size: int) -> list[np.ndarray]:
+    """The components of vectors of a length whose signs make up each table's part."""
+    tables = min(max(-(-size // PART_BITS), LEAST_TABLES), MOST_TABLES)
+    return np.array_split(np.arange(min(size, tables * PART_BITS)), tables)
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -51,24 +59,33 @@ def _compare(least: float):
         order = np.argsort(bucket.ravel(), kind="stable")
         cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket.ravel()))])
         root, links = node.copy(), np.zeros(len(node), np.int64)
+        lives = codes[:, at] == part
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             rows = order[a:b]
             if len(rows) < 2:
                 continue
-            near = unit[rows] @ unit[rows].T >= least
-            np.fill_diagonal(near, False)
+            here = lives[rows]
+            rows, homes = np.concatenate([rows[here], rows[~here]]), here.sum()
+            met = unit[rows[:homes]] @ unit[rows].T >= least
+            np.fill_diagonal(met, False)
             if low != high:
-                near &= own[rows][:, None] != own[rows]
+                met &= own[rows[:homes]][:, None] != own[rows]
+            if not met.any():
+                continue
+            near = np.zeros((len(rows), len(rows)), bool)
+            near[:homes], near[homes:, :homes] = met, met[:, homes:].T
             new = near.copy()
             for k in range(at):
-                new &= codes[rows, k][:, None] != codes[rows, k]
+                differ = codes[rows, k][:, None] ^ codes[rows, k]
+                new &= differ & (differ - 1) != 0
             links[rows] = new @ copies[rows]
             while True:
                 least_near = np.minimum(root[rows], np.where(near, root[rows], np.iinfo(np.int64).max).min(1))
                 if (least_near == root[rows]).all():
                     break
                 root[rows] = least_near
-        return pa.table({"node": node, "root": root, "links": links})
+        told = (root != node) | (links > 0)
+        return pa.table({"node": node[told], "root": root[told], "links": links[told]})
 
     return compare
 
@@ -81,7 +98,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, sample: int = 5_000
     vec_id reachable, its own included) and kept (it is that one). Null, empty and zero vectors and
     those with a null or non-finite component link with nothing, and neither do vectors of
     different lengths. Equal vectors link. Rows that repeat a vec_id count as one node. No pair
-    below ``least`` is linked; a pair above it is missed only if its codes differ in every part.
+    below ``least`` is linked; a pair above it is missed only if its codes differ in two or more bits of every part.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
@@ -110,28 +127,37 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, sample: int = 5_000
             mine = np.flatnonzero(size == n)
             unit = np.stack(column.iloc[mine].to_list())
             bits = unit / np.abs(unit).max(1, keepdims=True) @ broadcast.value[n] >= 0
-            for k, places in enumerate(np.array_split(np.arange(n), TABLES)):
+            for k, places in enumerate(code_tables(n)):
                 part = np.zeros(len(mine), np.int64)
                 for place in places:
-                    part = part * 2 % (1 << 62) + bits[:, place]
+                    part = part * 2 + bits[:, place]
                 for i, value in zip(mine, part, strict=True):
                     out[i] = [*(out[i] or []), value] if k else [value]
         return column.__class__(out)
 
     coded = stored(distinct.withColumn("parts", code_parts("embedding")), "vector-codes")
-    narrow = coded.select("label_key", F.posexplode("parts").alias("table", "part"))
+    bits = F.array(*(F.lit(1 << k).cast("long") for k in range(PART_BITS)))
+    visited = F.transform(F.filter(bits, lambda b: F.col("home").bitwiseAND(b) != 0), lambda b: F.col("home") - b)
+    places = (
+        coded.select("key", "label_key", F.posexplode("parts").alias("table", "home"))
+        .select("key", "label_key", "table", "home", F.explode(F.concat(F.array("home"), visited)).alias("part"))
+    )
     buckets = stored(
-        narrow.groupBy("label_key", "table", "part").count().where("count > 1")
-        .select("label_key", "table", "part", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")),
+        places.groupBy("label_key", "table", "part").agg(F.count("*").alias("count"), F.count_if(F.col("home") == F.col("part")).alias("homes"))
+        .where("count > 1 and homes > 0")
+        .select("label_key", "table", "part", "count", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")),
         "buckets",
     )
-    packs = 1 + total * TABLES // (2 * BLOCK_ROWS)
+    packs = 1 + (buckets.agg(F.sum("count")).first()[0] or 0) // (LEAST_TABLES * 2 * BLOCK_ROWS)
+    given = vectors.schema["embedding"].dataType
+    exact = given if given.simpleString() == "array<float>" else "array<double>"
     dealt = (
-        coded.select("*", F.posexplode("parts").alias("table", "part")).join(buckets, ["label_key", "table", "part"])
+        places.join(buckets, ["label_key", "table", "part"])
         .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        .withColumn("pack", F.pmod(F.xxhash64("label_key", "part"), F.lit(packs)))
+        .select("key", "table", "part", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                F.pmod(F.xxhash64("label_key", "part"), F.lit(packs)).alias("pack"))
+        .join(coded.withColumn("embedding", F.col("embedding").cast(exact)), "key")
         .withColumn("length", F.size("embedding"))
     )
     compared = stored(
