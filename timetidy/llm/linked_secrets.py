@@ -45,7 +45,8 @@ def linked_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     Returns per row: doc_id, n_assign, n_access, n_hex, base_sha256 (hex SHA-256 of these three
     kinds' spans) and spans (all spans, weak ones included). A span is ``kind:start:end`` in code
     points, end exclusive; spans are ordered by start, then kind, and joined by commas. A login
-    name needs a secret within ``reach`` code points, a free key an identifier, an endpoint both.
+    name needs a secret with at most ``reach`` code points between them, a free key an identifier, an
+    endpoint both.
     Null and empty texts have no spans; every row, repeated or not, gets a row of its own.
     """
     text = F.coalesce("text", F.lit(""))
@@ -61,8 +62,13 @@ def linked_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         .withColumn("good", F.col("value") >= F.get(least, "rank"))
         .withColumn("role", F.when(F.col("good"), F.get(roles, "rank")))
     )
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-reach, reach)
-    has = lambda role: F.coalesce(F.max(F.col("role") == role).over(near), F.lit(False))
+    # The gap between two parts runs from the end of the earlier one to the start of the later one.
+    earlier = Window.partitionBy("row").orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy("row").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0)
+    has = lambda role: (
+        F.coalesce(F.max(F.when(F.col("role") == role, F.col("end"))).over(earlier) >= F.col("start") - reach, F.lit(False))
+        | F.coalesce(F.min(F.when(F.col("role") == role, F.col("start"))).over(later) <= F.col("end") + reach, F.lit(False))
+    )
     spans = spans.withColumn("secret", has("secret")).withColumn("identifier", has("identifier"))
     completed = (
         F.when(F.col("role") == "identifier", F.col("secret"))
