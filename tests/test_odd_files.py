@@ -53,6 +53,20 @@ def test_blank_and_null_shards_stay_apart(spark):
     assert {(r["shard"], r["v"]) for r in read_json_arrays(spark, path, ["v"]).collect()} == set(rows)
 
 
+def test_a_large_array_is_read_in_splits_and_keeps_its_order(spark):
+    path = folder()
+    json_array_sink(spark.range(5000).selectExpr("id", "'X' k"), path, shard_by="k", order_by=["id"], columns=["id"])
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        back = read_json_arrays(spark, path, ["id"])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    kept = spark.read.parquet(*{f.rpartition("/")[0] for f in back.inputFiles()})
+    assert kept.select("split").distinct().count() > 5
+    assert sorted((r["position"], r["id"]) for r in back.collect()) == [(i, str(i)) for i in range(5000)]
+
+
 @pytest.mark.parametrize("text", ['[{"v":"a"}\n,{"v":', '[{"v":"a"}]\n[{"v":"b"}]'])
 def test_broken_arrays_fail_the_read(spark, text):
     path = folder()

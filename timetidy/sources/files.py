@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from timetidy.sources.tables import new_output_dir
+
 FORMATS = ("csv", "json")
 
 # Reader options that keep cells exactly as written.
@@ -161,19 +163,40 @@ def json_array_sink(
 def read_json_arrays(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back arrays written by :func:`json_array_sink`: (shard, position, columns...).
 
-    A file that holds anything but one whole array fails the read, named in the error.
+    Every line holds one object, so a large file is read in splits by many tasks. The objects are
+    kept in the shared folder with their place in their split, because another scan may split the
+    files elsewhere; counts per split then number them. A file that holds anything but one whole
+    array fails the read, named in the error.
     """
-    raw = (
-        spark.read.schema(f"value string, {SHARD_COLUMN} string").text(path, wholetext=True)
+    split = ["file", "split"]
+    fail = lambda: F.raise_error(F.concat(F.lit("not one whole JSON array: "), F.col("file")))
+    lines = spark.read.schema(f"value string, {SHARD_COLUMN} string").text(path).select(
+        SHARD_COLUMN, "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    opens, closes = F.col("value").startswith("["), F.col("value").endswith("]")
+    shaped = (opens | F.col("value").startswith(",")) & (closes | F.col("value").endswith("}"))
+    array = F.concat(F.lit("["), F.expr("substring(value, 2)"), F.when(closes, F.lit("")).otherwise(F.lit("]")))
+    objects = F.from_json(F.when(shaped, array).otherwise(fail().cast("string")), T.ArrayType(text_schema(columns)), {"mode": "FAILFAST"})
+    kept = new_output_dir(spark, "json-objects")
+    lines = lines.select(SHARD_COLUMN, *split, "line", opens.alias("opens"), closes.alias("closes"), objects.alias("objects"))
+    lines.write.parquet(kept)
+    lines = spark.read.schema(lines.schema).parquet(kept)
+
+    before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("line").alias("first"), F.count("*").alias("n")).select(
+        *split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
+        F.sum("n").over(Window.partitionBy("file")).alias("total"),
+    )
+    position = F.col("line") + F.col("shift")
+    whole = (F.col("opens") == (position == 0)) & (F.col("closes") == (position == F.col("total") - 1)) & (
+        (F.size("objects") == 1) | ((F.size("objects") == 0) & (F.col("total") == 1))
+    )
+    return (
+        lines.join(splits, split).where(F.when(whole, F.lit(True)).otherwise(fail().cast("boolean")))
+        .select(_shard_value(F.col(SHARD_COLUMN)).alias(SHARD_COLUMN), position.alias("position"), F.explode("objects").alias("_o"))
+        .select(SHARD_COLUMN, "position", *[F.col("_o").getField(c).alias(c) for c in columns])
     )
-    element = T.ArrayType(text_schema(columns))
-    whole = F.regexp_like("value", F.lit(r"\A\s*\[")) & F.regexp_like("value", F.lit(r"\]\s*\z")) & ~F.regexp_like("value", F.lit(r"\n\s*\["))
-    broken = F.raise_error(F.concat(F.lit("not one whole JSON array: "), F.col("_metadata.file_path")))
-    text = F.when(whole, F.col("value")).otherwise(broken.cast("string"))
-    return raw.select(
-        _shard_value(F.col(SHARD_COLUMN)).alias(SHARD_COLUMN),
-        F.posexplode(F.from_json(text, element, {"mode": "FAILFAST"})).alias("position", "_o"),
-    ).select(SHARD_COLUMN, F.col("position").cast("bigint").alias("position"), *[F.col(f"_o.{c}").alias(c) for c in columns])
 
 
 def check_format(fmt: str) -> str:
