@@ -30,17 +30,38 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*_columns(docs))
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs``, and the same with a column ``row_key`` that tells its rows apart in every scan.
+
+    The key is made of a row's file and its place there. Documents that are not read straight from
+    Parquet files are written to some first.
+    """
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation" or not all(f.endswith(".parquet") for f in docs.inputFiles()):
+        docs = stored(docs, "documents")
+    return docs, docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-copies: the one with the smallest doc_id."""
-    groups = similar_texts(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*_columns(docs))
+    """One row of each group of near-copies: the one with the smallest doc_id, null coming last.
+
+    A row loaded twice is a copy of itself. Rows that share a doc_id but not their text stay.
+    """
+    docs, keyed = _keyed(docs)
+    groups = stored(similar_texts(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id"), "groups")
+    several = groups.where("row_key <> component_id")
+    members = several.union(several.select("component_id", "component_id").distinct())
+    members = stored(members.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first_key"))
+    copies = members.join(first, "component_id").where("row_key <> first_key").select("row_key")
+    return keyed.join(stored(copies, "copies"), "row_key", "left_anti").select(*_columns(docs))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    leaks = leaked_passages(docs, read_table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(*_columns(docs))
+    """Rows without a passage of the benchmark, whatever their doc_id."""
+    docs, keyed = _keyed(docs)
+    found = leaked_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").select(*_columns(docs))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
