@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from timetidy.llm import packed_levels
+from timetidy.llm import packed_levels, web_archives
 from timetidy.llm.shards import jump_shards, sharded
 from timetidy.llm.similar_vectors import similar_vectors
 from timetidy.llm.source_mix import mixed, mixing_exponent, with_passes
@@ -95,6 +95,21 @@ def test_damaged_archives_lose_only_the_damaged_records(spark, packed):
     assert rows.where("record_type = 'gap'").count() == 3 and rows.where("payload is not null").count() == 4
 
 
+@pytest.mark.parametrize("held", [100, 1 << 20])
+def test_records_compressed_together_are_all_found(monkeypatch, held):
+    # The damage to the third record is made up for the test.
+    monkeypatch.setattr(web_archives, "HELD_BYTES", held)
+    records = [record_bytes(i, "u", (b"%d " % i) * 400, "0" * 40, None, "2025-01-01T00:00:00Z") for i in range(6)]
+    whole = gzip.compress(b"".join(records))
+    found = list(salvaged(pa.PythonFile(io.BytesIO(whole), "r"), len(whole)))
+    assert [f["warc-record-id"] for _, _, f, _ in found] == [f"<urn:page:{i}>" for i in range(6)]
+    assert {(at, n) for at, n, _, _ in found} == {(0, len(whole))}
+    records[2] = records[2].replace(b"2 2 2", b"2 3 2")
+    data = whole + gzip.compress(b"".join(records))
+    found = list(salvaged(pa.PythonFile(io.BytesIO(data), "r"), len(data)))
+    assert [f and f["warc-record-id"][10:-1] for _, _, f, _ in found] == [*"012345", "0", "1", None, "3", "4", "5"]
+
+
 def test_shards_are_gapless_and_move_only_into_a_new_one(spark):
     rows = [(i, "x" * (i % 7)) for i in range(3000)] + [(5, "again"), (5, "again"), (None, None), (None, "é")]
     found = sharded(spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, shard int"), 8).collect()

@@ -7,8 +7,10 @@ record begins, goes on from there, and reports the bytes in between as a gap.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ from timetidy.sources.tables import new_output_dir, read_table
 
 ARCHIVE_BYTES = 32 << 20  # an archive is closed once it holds this much
 CHUNK = 1 << 18
+HELD_BYTES = 32 << 20  # a gzip member's content beyond this goes to an unnamed local file
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 LEAST_REVISIT = 1_000  # bytes of payload from which a repeated page is written as a revisit
 PAGE_ID = "urn:page:"
@@ -89,18 +92,19 @@ def _find(file, size: int, at: int, marks: tuple[bytes, ...]) -> int:
     return size
 
 
-def _member(file, size: int, at: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``at``, and where it ends."""
-    unpacker, parts = zlib.decompressobj(31), []
+def _member(file, size: int, at: int) -> tuple[pa.NativeFile, int]:
+    """The content of the gzip member at ``at`` as a file, and where the member ends."""
+    unpacker, content = zlib.decompressobj(31), tempfile.SpooledTemporaryFile(HELD_BYTES)
     while not unpacker.eof:
         data = file.read_at(CHUNK, at)
         if not data:
             raise ValueError("the member is cut off")
-        parts.append(unpacker.decompress(data))
+        part = unpacker.decompress(data)
         at += len(data) - len(unpacker.unused_data)
-        if len(parts) == 1 and not VERSION.startswith(parts[0][: len(VERSION)]):
-            raise ValueError("the member is no record")
-    return b"".join(parts), at
+        if not content.tell() and not VERSION.startswith(part[: len(VERSION)]):
+            raise ValueError("the member does not begin with a record")
+        content.write(part)
+    return pa.PythonFile(content, "r"), at
 
 
 def _plain(file, size: int, at: int) -> tuple[bytes, int]:
@@ -140,25 +144,32 @@ def _checked(data: bytes) -> tuple[dict[str, str], bytes]:
 def salvaged(file, size: int) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
     """Every valid record of an archive as offset, length, fields and block; a gap has no fields.
 
-    Compressed and plain records may alternate. Only one record is held in memory at a time.
+    Compressed and plain records may alternate, and a gzip member may hold many records: those, and
+    gaps between them, all have the member's offset and length. A damaged member is a gap as a
+    whole. Only two records are held in memory at a time.
     """
     at = gap = 0
     while at < size:
-        start = file.read_at(len(VERSION), at)
+        start, others = file.read_at(len(VERSION), at), iter(())
         try:
             if start.startswith(MEMBER):
-                data, end = _member(file, size, at)
+                content, end = _member(file, size, at)
+                others = salvaged(content, content.size())
+                found = [(fields, block) for _, _, fields, block in islice(others, 2)]  # a gap may come first
+                if all(fields is None for fields, _ in found):
+                    raise ValueError("the member holds no valid record")
             elif start == VERSION:
                 data, end = _plain(file, size, at)
+                found = [_checked(data)]
             else:
                 raise ValueError("no record begins here")
-            fields, block = _checked(data)
         except (ValueError, KeyError, zlib.error):
             at = _find(file, size, at + 1, (MEMBER, VERSION))
             continue
         if gap < at:
             yield gap, at - gap, None, b""
-        yield at, end - at, fields, block
+        for fields, block in chain(found, ((fields, block) for _, _, fields, block in others)):
+            yield at, end - at, fields, block
         at = gap = end
     if gap < size:
         yield gap, size - gap, None, b""
