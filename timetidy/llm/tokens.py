@@ -7,7 +7,7 @@ A word's 64-bit hash is a polynomial in its bytes with random coefficients per b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,22 @@ WHITE_SPACE = (9, 10, 11, 12, 13, 32)
 BLOCK_BYTES = 1 << 20  # working arrays hold this many bytes at a time, however long a text is
 
 _random = np.random.Generator(np.random.PCG64(20_240_229))
-_VALUE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
-_VALUE[65:91] = _VALUE[97:123]
-_VALUE[list(WHITE_SPACE)] = 0
+_BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
 _POWER = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C13, dtype=np.uint64))
 
 
+def byte_values(between: Iterable[int], keep_case: bool = False) -> np.ndarray:
+    """What each byte adds to a word's hash: nothing for the bytes ``between`` words."""
+    values = _BYTE.copy()
+    if not keep_case:
+        values[65:91] = values[97:123]
+    values[list(between)] = 0
+    return values
+
+
+_VALUE = byte_values(WHITE_SPACE)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array, and where each text starts (one more entry at the end).
 
@@ -59,26 +69,33 @@ def mix(h: np.ndarray) -> np.ndarray:
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words of a string array in order, and each text's first word's index
     (one more entry at the end)."""
+    hashes, _, first = placed_words(column, _VALUE)
+    return hashes, first
+
+
+def placed_words(column: pa.Array, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`word_hashes` for words told apart by ``values`` (see :func:`byte_values`), with the
+    byte at which each word starts between the two."""
     data, texts = text_bytes(column)
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    filled = _VALUE[data] != 0
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(texts), np.int64)
+    filled = values[data] != 0
     first = filled.copy()
     first[1:] &= ~filled[:-1]
     heads = texts[:-1][texts[:-1] < len(data)]
     first[heads] = filled[heads]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.empty(0, np.uint64), starts, np.zeros(len(texts), np.int64)
     sums, at = [], 0
     while at < len(starts):
         end = max(at + 1, int(np.searchsorted(starts, starts[at] + BLOCK_BYTES)))
         low, high = starts[at], starts[end] if end < len(starts) else len(data)
         own = starts[at:end] - low
         place = np.arange(high - low) - np.repeat(own, np.diff(own, append=high - low))
-        sums.append(np.add.reduceat(_VALUE[data[low:high]] * _POWER[place & 0xFFFF], own))
+        sums.append(np.add.reduceat(values[data[low:high]] * _POWER[place & 0xFFFF], own))
         at = end
-    return mix(np.concatenate(sums)), np.searchsorted(starts, texts)
+    return mix(np.concatenate(sums)), starts, np.searchsorted(starts, texts)
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
