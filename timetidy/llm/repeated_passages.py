@@ -3,7 +3,7 @@
 Every run of ``width`` words is a window. Texts are dealt to groups of bounded size, and each group
 counts its windows in a count-min sketch. The sketches are merged slice by slice, and a group gets
 back which of its own cells were counted twice or more. As a sketch can only count too much, every
-repeated window is among those it reports; only these are then grouped exactly, by 128 bits of hash.
+repeated window is among those it reports; only these are then grouped exactly, by 95 bits of hash.
 
 A sketch is passed on as its filled cells, in about two bytes each, so that its size follows the
 text and no task ever holds more than one slice. The texts are shuffled once, for all three steps.
@@ -86,12 +86,11 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     groups, cells = 1 + size // GROUP_BYTES, size
     place = F.coalesce("doc_id", F.xxhash64("text"))
-    docs = docs.select(
-        F.pmod(F.xxhash64(place), F.lit(groups)).alias("part"), F.col("doc_id").isNull().alias("unnamed"), place.cast("long").alias("id"), "text"
-    )
-    sketch = pa.schema([("part", pa.int64()), ("line", pa.int32()), ("slice", pa.int64()), ("cells", pa.binary()), ("window", pa.int64())])
-    found = pa.schema([("h1", pa.int64()), ("h2", pa.int64()), ("unnamed", pa.bool_()), ("id", pa.int64()), ("part", pa.int64()), ("window", pa.int64())])
-    sketch_ddl = "part long, line int, slice long, cells binary, window long"
+    part = lambda number: F.pmod(F.xxhash64(number), F.lit(groups))
+    docs = docs.select(F.col("doc_id").isNull().alias("unnamed"), place.cast("long").alias("id"), "text").select(part("id").alias("part"), "*")
+    sketch = pa.schema([("part", pa.int64()), ("line", pa.int32()), ("slice", pa.int64()), ("cells", pa.binary())])
+    found = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("unnamed", pa.bool_()), ("id", pa.int64()), ("window", pa.int32())])
+    sketch_ddl = "part long, line int, slice long, cells binary"
 
     def ordered(table: pa.Table) -> tuple[pa.Table, pa.Array]:
         table = table.sort_by([("unnamed", "ascending"), ("id", "ascending"), ("text", "ascending")])
@@ -107,7 +106,7 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
             cuts = np.searchsorted(own, np.arange(0, cells + SLICE_CELLS, SLICE_CELLS))
             rows += [(line, k, packed(own[a:b] - k * SLICE_CELLS)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         lines, slices, data = zip(*rows) if rows else ((), (), ())
-        return _table({"part": [key[0].as_py()] * len(rows), "line": lines, "slice": slices, "cells": data, "window": [None] * len(rows)}, sketch)
+        return _table({"part": [key[0].as_py()] * len(rows), "line": lines, "slice": slices, "cells": data}, sketch)
 
     def merged(key: tuple, table: pa.Table) -> pa.Table:
         """Add up one slice of all sketches, and tell each group which of its cells hold two or more."""
@@ -142,17 +141,16 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
         windows = windows[np.unique(hashes[0][windows], return_index=True)[1]]
         owner = np.searchsorted(first, at[windows], "right") - 1
         return _table({
-            "h1": hashes[0][windows].view(np.int64), "h2": hashes[1][windows].view(np.int64), "unnamed": table["unnamed"].to_numpy()[owner],
-            "id": table["id"].to_numpy()[owner], "part": np.full(len(windows), key[0].as_py()), "window": windows,
+            "h1": hashes[0][windows].view(np.int64), "h2": (hashes[1][windows] >> np.uint64(33)).astype(np.int32), "unnamed": table["unnamed"].to_numpy()[owner],
+            "id": table["id"].to_numpy()[owner], "window": windows.astype(np.int32),
         }, found)
 
     def kept(key: tuple, table: pa.Table, notes: pa.Table) -> pa.Table:
         """The texts without the windows that are repeated and not the first of their kind."""
         table, texts = ordered(table)
         first, at, hashes = window_hashes(texts, width)
-        opening = notes["window"].is_valid()
-        later = suspects(hashes, notes.filter(pc.invert(opening)))
-        later[notes["window"].filter(opening).to_numpy()] = False
+        later = suspects(hashes, notes.filter(notes["cells"].is_valid()))
+        later[pc.list_flatten(notes["firsts"]).to_numpy()] = False
         edges = np.zeros(first[-1] + 1, np.int32)
         np.add.at(edges, at[later], 1)
         np.add.at(edges, at[later] + width, -1)
@@ -168,9 +166,11 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     sketches = docs.groupBy("part").applyInArrow(counted, sketch_ddl)
     hits = sketches.groupBy("line", "slice").applyInArrow(merged, sketch_ddl)
     places = docs.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(
-        suspected, "h1 long, h2 long, unnamed boolean, id long, part long, window long"
+        suspected, "h1 long, h2 int, unnamed boolean, id long, window int"
     )
-    firsts = places.groupBy("h1", "h2").agg(F.min(F.struct("unnamed", "id", "part", "window")).alias("first")).select("first.part", "first.window")
+    firsts = places.groupBy("h1", "h2").agg(F.min(F.struct("unnamed", "id", "window")).alias("first"))
+    # A group has no more windows than its bounded text has words, so that their list is bounded too.
+    firsts = firsts.groupBy(part("first.id").alias("part")).agg(F.collect_list("first.window").alias("firsts"))
     notes = hits.unionByName(firsts, allowMissingColumns=True)
     return docs.groupBy("part").cogroup(notes.groupBy("part")).applyInArrow(kept, "doc_id long, n_words long, n_removed long, text string")
 
