@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.clock import truncate_timestamp
+
 DEFAULT_BLOCK = 4096
 _EPOCH = "1970-01-01 00:00:00"
 # Stand-ins for minus and plus infinity in integer clamp summaries.
@@ -44,6 +46,15 @@ def grid_size(start: Column, end: Column, step_seconds: Column) -> Column:
     return F.when(span > 0, F.ceil(span / step)).otherwise(F.lit(0)).cast("bigint")
 
 
+def grid_position(ts: Column) -> Column:
+    """Grid index k of a reading whose ts, truncated to the second, lies on its sensor's grid; else NULL."""
+    second = truncate_timestamp(ts, 1)
+    offset = F.timestamp_diff("SECOND", F.col("active_from"), second)
+    exact = F.timestamp_add("SECOND", offset, F.col("active_from")) == second
+    on_grid = exact & (F.pmod(offset, F.col("step_seconds")) == 0)
+    return F.when(on_grid, (offset / F.col("step_seconds")).cast("bigint"))
+
+
 def time_grid(
     windows: DataFrame,
     keys: Sequence[str],

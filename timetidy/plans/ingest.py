@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.flight_clocks import convert_timestamps, timestamp_rejects
+from ..schema import CLOCK_COLUMNS, FILE_COLUMNS
+from ..sources.csv_folder import read_csv_folder
+from ..sources.files import csv_sink
 from ..sources.raw_lines import ingest_lines, rejected_lines
 from ..sources.tables import read_table
 
@@ -16,3 +20,15 @@ def flight_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flight_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every malformed line or record of the raw delivery files, with position and reason."""
     return rejected_lines(read_table(spark, tables_dir, "flight_csv_lines"))
+
+
+def flight_folder_timestamps(spark: SparkSession, folder: str, rejects_dir: str) -> DataFrame:
+    """A folder of CSV deliveries with clocks as ISO timestamps, one large file among them.
+
+    Columns come from each file's own header. Records with a clock that cannot be converted are
+    written to ``rejects_dir`` as CSV, once per such clock and with the reason.
+    """
+    columns = [*FILE_COLUMNS[3:], "source_file", "source_line"]
+    rows = read_csv_folder(spark, folder, columns, required=CLOCK_COLUMNS)
+    csv_sink(timestamp_rejects(rows), rejects_dir)
+    return convert_timestamps(rows)

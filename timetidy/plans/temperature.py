@@ -16,6 +16,7 @@ from ..operators.series import (
     DEFAULT_BLOCK,
     bounded_running_sum,
     forward_fill,
+    grid_position,
     grid_size,
     missing_runs,
     previous_row,
@@ -254,20 +255,11 @@ def _absolute_sensor_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _grid_position(ts: Column) -> Column:
-    """Grid index k of a reading whose ts, truncated to the second, lies on its sensor's grid; else NULL."""
-    second = truncate_timestamp(ts, 1)
-    offset = F.timestamp_diff("SECOND", F.col("active_from"), second)
-    exact = F.timestamp_add("SECOND", offset, F.col("active_from")) == second
-    on_grid = exact & (F.pmod(offset, F.col("step_seconds")) == 0)
-    return F.when(on_grid, (offset / F.col("step_seconds")).cast("bigint"))
-
-
 def _present_points(spark: SparkSession, tables_dir: str, windows: DataFrame) -> DataFrame:
     # Placing readings on the grid is row-heavy work; spread a single-split input first.
     r = spread_rows(_readings(spark, tables_dir)).select("sensor_id", "ts", "temp", "received_at", "reading_id")
     r = r.join(windows, "sensor_id")
-    return r.select("*", _grid_position(F.col("ts")).alias("k")).where(
+    return r.select("*", grid_position(F.col("ts")).alias("k")).where(
         F.col("k").isNotNull() & (F.col("k") >= 0) & (F.col("k") < F.col("n"))
     )
 

@@ -7,8 +7,8 @@ Only a quote at the start of a cell opens one; quotes further on in an unquoted
 
 Each line either leaves a cell open or closed whatever came before it, or keeps or flips the state
 it meets. The state before a line is thus the last fixed one above it, flipped by the flips since,
-both found in blocks so that a huge file is still handled by many tasks.
-Only lines inside multi-line records are grouped.
+both found in blocks so that a huge file is still handled by many tasks. Lines without quotes change
+nothing and take no part in this. Only lines inside multi-line records are grouped.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.series import DEFAULT_BLOCK, forward_fill, running_sum
+from ..operators.series import DEFAULT_BLOCK, forward_fill, previous_row, running_sum
 from ..schema import FILE_COLUMNS
 
 # One CSV cell at the start of the record or after a comma: a quoted cell (quotes doubled
@@ -50,15 +50,17 @@ def split_cells(record: F.Column) -> F.Column:
     return F.transform(raw, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
 
 
-def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Join cleaned lines into records: (file_name, line_no of the first line, record text, blank).
+def _open_spans(lines: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The lines that records of several lines take up: (file_name, start, end), and (file_name,
+    tail) for files whose last record is never closed.
 
-    ``blank`` marks an empty line between records (it forms no record).
+    Only lines that can change the quote state are looked at, without their text.
     """
-    quote = F.col("line").contains('"')
-    after_closed = F.when(quote, F.col("line").rlike(_ENDS_OPEN)).otherwise(False)
-    after_open = F.when(quote, F.concat(F.lit('"'), "line").rlike(_ENDS_OPEN)).otherwise(True)
-    ends = lines.select("*", after_closed.alias("_closed_to"), after_open.alias("_open_to"))
+    after_closed = F.col("line").rlike(_ENDS_OPEN)
+    after_open = F.concat(F.lit('"'), "line").rlike(_ENDS_OPEN)
+    ends = lines.where(F.col("line").contains('"')).select(
+        "file_name", "line_no", after_closed.alias("_closed_to"), after_open.alias("_open_to")
+    ).where(F.col("_closed_to") | ~F.col("_open_to"))
     flips = ends.withColumn("_flip", (F.col("_closed_to") & ~F.col("_open_to")).cast("int"))
     blk = F.floor(F.col("line_no") / block_size)
     summed = running_sum(flips, ["file_name"], "line_no", blk, "_flip", "_flips", inclusive=False)
@@ -68,18 +70,35 @@ def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     opened = forward_fill(
         summed.withColumn("_fixed", fixed), ["file_name"], "line_no", blk, "_fixed", "_last_fixed", inclusive=False
     )
-    opened = opened.withColumn("_open", F.coalesce("_last_fixed", F.lit(False)) != odd)
-    starts = ~F.col("_open") & (F.col("line") != "")
-    blank = ~F.col("_open") & (F.col("line") == "")
-    single = opened.where(starts & ~F.col("_closed_to")).select(
-        "file_name", "line_no", F.col("line").alias("record"), F.lit(False).alias("blank")
+    before = F.coalesce("_last_fixed", F.lit(False)) != odd
+    after = F.when(before, F.col("_open_to")).otherwise(F.col("_closed_to"))
+    turns = opened.select("file_name", "line_no", before.alias("_before"), after.alias("_after")).where("_before <> _after")
+    closed = previous_row(turns, ["file_name"], ["line_no"], blk, ["line_no"]).where(~F.col("_after"))
+    spans = closed.select("file_name", F.col("prev_line_no").alias("start"), F.col("line_no").alias("end"))
+    last = turns.groupBy("file_name").agg(F.max(F.struct("line_no", "_after")).alias("_last"))
+    return spans, last.where("_last._after").select("file_name", F.col("_last.line_no").alias("tail"))
+
+
+def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Join cleaned lines into records: (file_name, line_no of the first line, record text, blank).
+
+    ``blank`` marks an empty line between records (it forms no record). Lines that are records of
+    their own stay where they are read, unless so many records span lines that Spark shuffles the join.
+    """
+    blk = F.floor(F.col("line_no") / block_size)
+    spans, tails = _open_spans(lines, block_size)
+    per_block = (
+        spans.select("file_name", "start", "end", F.explode(F.sequence(F.floor(F.col("start") / block_size), F.floor(F.col("end") / block_size))).alias("_blk"))
+        .groupBy("file_name", "_blk").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    )
+    placed = lines.withColumn("_blk", blk).join(per_block, ["file_name", "_blk"], "left").join(tails, "file_name", "left")
+    own = F.filter("_spans", lambda s: F.col("line_no").between(s["start"], s["end"]))
+    start = F.coalesce(F.get(own, F.lit(0))["start"], F.when(F.col("line_no") >= F.col("tail"), F.col("tail")))
+    placed = placed.select("file_name", "line_no", "line", start.alias("_record"))
+    single = placed.where("_record IS NULL").select(
+        "file_name", "line_no", F.col("line").alias("record"), (F.col("line") == "").alias("blank")
     )
-    blanks = opened.where(blank).select("file_name", "line_no", F.lit("").alias("record"), F.lit(True).alias("blank"))
-    # Lines of multi-line records: a start whose quote stays open, and every line inside one.
-    multi = opened.where((starts & F.col("_closed_to")) | F.col("_open"))
-    multi = multi.withColumn("_start", F.when(~F.col("_open"), F.col("line_no")))
-    multi = forward_fill(multi, ["file_name"], "line_no", blk, "_start", "_record")
-    joined = multi.groupBy("file_name", "_record").agg(
+    joined = placed.where("_record IS NOT NULL").groupBy("file_name", "_record").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
     ).select(
         "file_name",
@@ -87,7 +106,7 @@ def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
         F.lit(False).alias("blank"),
     )
-    return single.unionByName(joined).unionByName(blanks)
+    return single.unionByName(joined)
 
 
 def classify_records(lines: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:
