@@ -19,6 +19,7 @@ CASES = [
     (T.sensor_grids, S.SENSOR_GRIDS_SQL),
     (T.sensor_uniform_starts, S.SENSOR_UNIFORM_STARTS_SQL),
     (T.site_sensor_agreement, S.SITE_SENSOR_AGREEMENT_SQL),
+    (T.reading_delta_levels, S.READING_DELTA_LEVELS_SQL),
     (T.bounded_delta_levels, S.BOUNDED_DELTA_LEVELS_SQL),
     (T.temperature_from_deltas, S.TEMPERATURE_FROM_DELTAS_SQL),
     (T.reading_dedup, S.READING_DEDUP_SQL),

@@ -1,4 +1,4 @@
-"""The route network: reachability from the hub and connected groups of airports.
+"""The route network: reachability from the hub, by routes and by timetable, and connected groups of airports.
 
 Edges are the distinct routes flown, at most one per pair of airports, so the iterative steps
 work on a table bounded by the airport list, not by the flight rows. The edge table is
@@ -8,11 +8,14 @@ and lineage stays short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flights import with_airport_codes
+from ..operators.flights import latest_records, typed_flights, with_airport_codes
 from ..sources.tables import ensure_checkpoint_dir, read_table
+from .routes import TYPED_FROM
 
 
 def _coded_routes(spark: SparkSession, tables_dir: str, flown_only: bool) -> DataFrame:
@@ -71,3 +74,40 @@ def airport_components(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, change_minutes: int = 45) -> DataFrame:
+    """How early each airport can be reached from the hub on each day by the timetable.
+
+    Round by round journeys grow by one flight, and only airports that were reached earlier than
+    before go on. A day has few of them, so each round joins the timetable with a small table; the
+    first round to reach an airport at its earliest time gives the fewest flights.
+    """
+    ensure_checkpoint_dir(spark)
+    flights = read_table(spark, tables_dir, "flight_records")
+    typed = typed_flights(latest_records(flights, TYPED_FROM), read_table(spark, tables_dir, "airports"))
+    legs = typed.where("scheduled_departure IS NOT NULL AND scheduled_arrival IS NOT NULL").select(
+        F.to_date("scheduled_departure").alias("travel_date"), "origin", "destination", "scheduled_departure", "scheduled_arrival"
+    ).checkpoint()
+    hub = legs.groupBy("origin").count().orderBy(F.desc("count"), "origin").first()
+    if hub is None:
+        return legs.select("travel_date", F.col("origin").alias("airport"), F.col("scheduled_arrival").alias("arrival"), F.lit(0).alias("flights"))
+    onward = legs.where(F.col("destination") != hub["origin"])
+    reached, taken = None, onward.where(F.col("origin") == hub["origin"])
+    for n in count(1):
+        offers = taken.groupBy("travel_date", F.col("destination").alias("airport")).agg(F.min("scheduled_arrival").alias("offer"))
+        if reached is None:
+            reached = offers.select("travel_date", "airport", F.col("offer").alias("arrival"), F.lit(1).alias("flights"), F.lit(True).alias("improved"))
+        else:
+            sooner = F.col("arrival").isNull() | (F.col("offer") < F.col("arrival"))
+            better = F.coalesce(sooner & F.col("offer").isNotNull(), F.lit(False))
+            reached = reached.join(offers, ["travel_date", "airport"], "full").select(
+                "travel_date", "airport", F.when(better, F.col("offer")).otherwise(F.col("arrival")).alias("arrival"),
+                F.when(better, F.lit(n)).otherwise(F.col("flights")).alias("flights"), better.alias("improved"),
+            )
+        reached = reached.checkpoint()
+        fresh = reached.where("improved").select("travel_date", F.col("airport").alias("origin"), "arrival")
+        if fresh.isEmpty():
+            return reached.drop("improved")
+        boards = F.col("scheduled_departure") >= F.timestamp_add("MINUTE", F.lit(change_minutes), F.col("arrival"))
+        taken = onward.join(fresh, ["travel_date", "origin"]).where(boards)

@@ -24,11 +24,11 @@ from ..operators.flights import (
 )
 from ..operators.series import epoch_seconds, previous_row, running_sum, time_block
 from ..schema import CLOCK_COLUMNS
-from ..sources.tables import read_table, spread_rows
+from ..sources.tables import new_output_dir, read_table, spread_rows
 
 
 # What a typed flight is made from, besides its key and delivery.
-_TYPED_FROM = (
+TYPED_FROM = (
     *CLOCK_COLUMNS, "TAIL_NUMBER", "DESTINATION_AIRPORT", "DEPARTURE_DELAY", "ARRIVAL_DELAY", "DISTANCE",
     "CANCELLED", "DIVERTED",
 )
@@ -84,7 +84,7 @@ def delay_chains(spark: SparkSession, tables_dir: str, late_minutes: int = 15) -
     shared by many flights is spread over many tasks.
     """
     day = ["tail_number", "flight_date"]
-    typed = typed_flights(latest_records(_flights(spark, tables_dir), _TYPED_FROM), _airports(spark, tables_dir))
+    typed = typed_flights(latest_records(_flights(spark, tables_dir), TYPED_FROM), _airports(spark, tables_dir))
     flown = typed.where(
         ~F.col("cancelled") & F.col("tail_number").isNotNull()
         & F.col("flight_date").isNotNull() & F.col("scheduled_departure").isNotNull()
@@ -118,7 +118,7 @@ def missed_connections(
     Flights equal in airport, scheduled minute and delay are counted before they are paired, and
     pairs are looked up by hour, so a pair of flights far apart in time is never formed.
     """
-    typed = typed_flights(latest_records(_flights(spark, tables_dir), _TYPED_FROM), _airports(spark, tables_dir))
+    typed = typed_flights(latest_records(_flights(spark, tables_dir), TYPED_FROM), _airports(spark, tables_dir))
     flown = typed.where(~F.col("cancelled") & ~F.col("diverted"))
 
     def counted(airport: str, scheduled: str, delay: str, side: str) -> DataFrame:
@@ -145,6 +145,74 @@ def missed_connections(
     )
 
 
+def peak_parked_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most aircraft on the ground at once per airport and day, and the first minute of it.
+
+    A stay lasts from an aircraft's arrival to its next departure from there, over several days where
+    need be. Stays are cut at midnight and summed per minute first, so that a day at an airport has
+    1440 rows at most, however busy it is.
+    """
+    typed = typed_flights(latest_records(_flights(spark, tables_dir), TYPED_FROM), _airports(spark, tables_dir))
+    flown = typed.where(
+        F.col("tail_number").isNotNull() & ~F.col("cancelled") & ~F.col("diverted")
+        & F.col("departure").isNotNull() & F.col("arrival").isNotNull()
+    ).select("tail_number", "departure", "arrival", "origin", "destination", F.struct("departure", "origin", "airline", "flight_number", "flight_date").alias("place"))
+    paired = previous_row(flown, ["tail_number"], ["place"], time_block("departure", 86_400), ["arrival", "destination"])
+    stays = paired.where((F.col("prev_destination") == F.col("origin")) & (F.col("prev_arrival") < F.col("departure")))
+    last_minute = F.timestamp_add("MINUTE", F.lit(-1), F.col("departure"))
+    days = stays.select(
+        F.col("origin").alias("airport"), "prev_arrival", "departure",
+        F.explode(F.sequence(F.to_date("prev_arrival"), F.to_date(last_minute))).alias("day"),
+    )
+    midnight = F.col("day").cast("timestamp_ntz")
+    changes = F.array(
+        F.struct(F.greatest("prev_arrival", midnight).alias("minute"), F.lit(1).alias("change")),
+        F.struct(F.col("departure").alias("minute"), F.lit(-1).alias("change")),
+    )
+    changed = days.select("airport", "day", F.inline(changes)).where(F.to_date("minute") == F.col("day"))
+    per_minute = changed.groupBy("airport", "day", "minute").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("airport", "day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    parked = per_minute.select("airport", "day", "minute", F.sum("change").over(so_far).alias("parked"))
+    first = F.min(F.struct((-F.col("parked")).alias("fewer"), "minute"))
+    return parked.groupBy("airport", "day").agg(first.alias("top")).select(
+        "airport", "day", (-F.col("top.fewer")).alias("peak"), F.col("top.minute").alias("peak_from")
+    )
+
+
+def tail_sketches(flights: DataFrame) -> DataFrame:
+    """A summary of the aircraft each airline flew per month: (AIRLINE, month, tails).
+
+    ``tails`` is a HyperLogLog sketch of at most 2^14 registers, whatever the number of flights.
+    """
+    tail = F.trim("TAIL_NUMBER")
+    year, month = parse_int(F.col("YEAR")), parse_int(F.col("MONTH"))
+    known = flights.where((tail != "") & year.between(1, 9999) & month.between(1, 12))
+    first_day = F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+    return known.groupBy("AIRLINE", first_day.alias("month")).agg(F.hll_sketch_agg(tail, 14).alias("tails"))
+
+
+def merged_tail_sketches(summary: DataFrame, flights: DataFrame) -> DataFrame:
+    """``summary`` with later deliveries added; what it was made from isn't read again."""
+    both = summary.unionByName(tail_sketches(flights))
+    return both.groupBy("AIRLINE", "month").agg(F.hll_union_agg("tails").alias("tails"))
+
+
+def tails_by_span(summary: DataFrame) -> DataFrame:
+    """About how many aircraft each airline flew from any of its months to any later one."""
+    first = summary.select("AIRLINE", F.col("month").alias("first_month"))
+    spans = first.join(summary, "AIRLINE").where("first_month <= month")
+    so_far = Window.partitionBy("AIRLINE", "first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    tails = F.hll_sketch_estimate(F.hll_union_agg("tails").over(so_far))
+    return spans.select("AIRLINE", "first_month", F.col("month").alias("last_month"), tails.alias("tails"))
+
+
+def tails_by_month_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the monthly summary of all flights, and answer every span of months from it alone."""
+    path = new_output_dir(spark, "tail-sketches")
+    tail_sketches(_flights(spark, tables_dir)).write.parquet(path)
+    return tails_by_span(spark.read.parquet(path))
+
+
 def hourly_departures_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheduled departures per airport and hour of day, with zero rows for idle hours.
 

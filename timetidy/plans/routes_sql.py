@@ -159,3 +159,28 @@ MISSED_CONNECTIONS_SQL = (
     "AND o.scheduled_departure BETWEEN i.scheduled_arrival + INTERVAL 45 MINUTE AND i.scheduled_arrival + INTERVAL 240 MINUTE "
     "WHERE i.arrival_delay IS NOT NULL AND o.departure_delay IS NOT NULL GROUP BY ALL"
 )
+
+# The peak of a day is reached where a stay begins, so each such minute's stays are counted.
+PEAK_PARKED_AIRCRAFT_SQL = (
+    f"WITH f AS (SELECT * FROM ({_typed(_LATEST_AS_TEXT)}) WHERE tail_number IS NOT NULL AND NOT cancelled AND NOT diverted "
+    "AND departure IS NOT NULL AND arrival IS NOT NULL), s AS (SELECT destination AS airport, arrival AS a, next AS b FROM (SELECT *, "
+    "lead(departure) OVER w AS next, lead(origin) OVER w AS next_origin FROM f WINDOW w AS (PARTITION BY tail_number "
+    "ORDER BY departure, origin, airline, flight_number, flight_date)) WHERE next_origin = destination AND next > arrival), "
+    "d AS (SELECT airport, CAST(day AS DATE) AS day, greatest(a, day) AS a, b FROM (SELECT *, unnest(generate_series("
+    "date_trunc('day', a), b - INTERVAL 1 MINUTE, INTERVAL 1 DAY)) AS day FROM s)), "
+    "n AS (SELECT x.airport, x.day, x.a, count(*) AS n FROM (SELECT DISTINCT airport, day, a FROM d) x "
+    "JOIN d y ON y.airport = x.airport AND y.day = x.day AND y.a <= x.a AND x.a < y.b GROUP BY ALL) "
+    "SELECT airport, day, n AS peak, a AS peak_from FROM n QUALIFY row_number() OVER (PARTITION BY airport, day ORDER BY n DESC, a) = 1"
+)
+
+# All journeys from the hub, told apart by where, when and after how many flights they end.
+EARLIEST_ARRIVALS_SQL = (
+    f"WITH RECURSIVE f AS MATERIALIZED (SELECT DISTINCT CAST(scheduled_departure AS DATE) AS d, origin, destination, scheduled_departure AS dep, "
+    f"scheduled_arrival AS arr FROM ({_typed(_LATEST_AS_TEXT)}) WHERE scheduled_departure IS NOT NULL AND scheduled_arrival IS NOT NULL), "
+    f"h AS MATERIALIZED (SELECT origin FROM ({_typed(_LATEST_AS_TEXT)}) WHERE scheduled_departure IS NOT NULL AND scheduled_arrival IS NOT NULL "
+    "GROUP BY origin ORDER BY count(*) DESC, origin LIMIT 1), "
+    "j AS (SELECT d, destination AS airport, arr, 1 AS flights FROM f WHERE origin = (SELECT origin FROM h) UNION "
+    "SELECT f.d, f.destination, f.arr, flights + 1 FROM j JOIN f ON f.d = j.d AND f.origin = j.airport AND f.dep >= j.arr + INTERVAL 45 MINUTE) "
+    "SELECT d AS travel_date, airport, arr AS arrival, flights FROM j WHERE airport <> (SELECT origin FROM h) "
+    "QUALIFY row_number() OVER (PARTITION BY d, airport ORDER BY arr, flights) = 1"
+)

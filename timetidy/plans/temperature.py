@@ -147,6 +147,40 @@ def rebuilt_temperatures(deltas: DataFrame, sensors: DataFrame, block_size: int
     return levels.select("sensor_id", "seq", "ts", (F.col("_level").cast("decimal(12,0)") / 100).cast("decimal(10,2)").alias("temp"))
 
 
+def _site_readings(spark: SparkSession, tables_dir: str, sensors: DataFrame) -> DataFrame:
+    """Readings of the sites' absolute sensors within their range; resent ones count once."""
+    return (
+        read_table(spark, tables_dir, "site_readings")
+        .select("reading_id", "sensor_id", "ts", "temp").distinct()
+        .join(sensors.where(F.col("encoding") == "absolute").select("sensor_id", "site_id", "lo_temp", "hi_temp"), "sensor_id")
+        .where(F.col("temp").between(F.col("lo_temp"), F.col("hi_temp")))
+    )
+
+
+def reading_delta_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each absolute reading beside the temperature that its site's delta sensors held at that moment.
+
+    Readings and levels of a delta sensor are put in one order of time, in which every reading takes
+    the last level before it. This is done in blocks of an hour, so that a busy sensor spreads over
+    many tasks, and a level holds across blocks without messages.
+    """
+    sensors = read_table(spark, tables_dir, "site_sensors")
+    levels = rebuilt_temperatures(read_table(spark, tables_dir, "site_deltas"), sensors)
+    holders = sensors.where(F.col("encoding") == "delta").select("site_id", F.col("sensor_id").alias("delta_sensor_id"), "active_from", "active_until")
+    asked = _site_readings(spark, tables_dir, sensors).join(holders, "site_id").where(
+        (F.col("active_from") <= F.col("ts")) & (F.col("ts") < F.col("active_until"))
+    ).select("delta_sensor_id", "ts", F.struct("reading_id", "sensor_id", "temp").alias("reading"))
+    known = levels.select(
+        F.col("sensor_id").alias("delta_sensor_id"), "ts", F.struct(F.col("ts").alias("level_ts"), F.col("temp").alias("level")).alias("held"), "seq"
+    )
+    # A level comes before a reading of the same moment; among readings the order doesn't matter.
+    both = known.unionByName(asked, allowMissingColumns=True).withColumn("place", F.struct("ts", F.col("seq").isNull().alias("asks"), "seq"))
+    filled = forward_fill(both, ["delta_sensor_id"], "place", time_block("ts"), "held", "last_held")
+    return filled.where("reading IS NOT NULL AND last_held IS NOT NULL").select(
+        "reading.reading_id", "reading.sensor_id", "ts", "reading.temp", "delta_sensor_id", "last_held.level_ts", "last_held.level"
+    )
+
+
 def site_sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and minute, rebuilt delta temperatures against absolute readings, to find drift.
 
@@ -155,12 +189,7 @@ def site_sensor_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     sensors = read_table(spark, tables_dir, "site_sensors")
     levels = rebuilt_temperatures(read_table(spark, tables_dir, "site_deltas"), sensors)
-    readings = (
-        read_table(spark, tables_dir, "site_readings")
-        .select("reading_id", "sensor_id", "ts", "temp").distinct()
-        .join(sensors.where(F.col("encoding") == "absolute").select("sensor_id", "lo_temp", "hi_temp"), "sensor_id")
-        .where(F.col("temp").between(F.col("lo_temp"), F.col("hi_temp")))
-    )
+    readings = _site_readings(spark, tables_dir, sensors)
 
     def minute_means(rows: DataFrame, name: str) -> DataFrame:
         mean = F.sum(F.col("temp").cast("decimal(10,2)")) / F.count(F.lit(1)).cast("decimal(18,0)")

@@ -213,3 +213,12 @@ SITE_SENSOR_AGREEMENT_SQL = (
     )
     + ") a USING (site_id, minute_start)"
 )
+
+READING_DELTA_LEVELS_SQL = (
+    f"WITH l AS ({_SITE_LEVELS}), r AS (SELECT DISTINCT reading_id, r.sensor_id, site_id, ts, temp FROM site_readings r "
+    "JOIN site_sensors USING (sensor_id) WHERE encoding = 'absolute' AND temp BETWEEN lo_temp AND hi_temp), "
+    "q AS (SELECT r.*, s.sensor_id AS delta_sensor_id FROM r JOIN site_sensors s USING (site_id) "
+    "WHERE s.encoding = 'delta' AND s.active_from <= r.ts AND r.ts < s.active_until) "
+    "SELECT q.reading_id, q.sensor_id, q.ts, q.temp, delta_sensor_id, l.ts AS level_ts, l.temp AS level "
+    "FROM q ASOF JOIN l ON l.sensor_id = q.delta_sensor_id AND l.ts <= q.ts"
+)
