@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.clock import truncate_timestamp
 
 DEFAULT_BLOCK = 4096
+SCAN_BLOCK = 256  # states of a block are gathered in an array that grows step by step, so blocks are short
 _EPOCH = "1970-01-01 00:00:00"
 # Stand-ins for minus and plus infinity in integer clamp summaries.
 _NEG = -(1 << 60)
@@ -183,14 +182,44 @@ def missing_runs(present: DataFrame, expected: DataFrame, keys: Sequence[str], b
     return inner.unionByName(leading).unionByName(trailing)
 
 
-def _compose_step(acc: Column, x: Column) -> Column:
-    """Clamp-shift summary (a, L, H) followed by one clamped step x = (d, lo, hi)."""
-    d, lo, hi = x["d"], x["lo"], x["hi"]
-    return F.struct(
-        (acc["a"] + d).alias("a"),
-        F.least(hi, F.greatest(lo, acc["L"] + d)).alias("L"),
-        F.least(hi, F.greatest(lo, acc["H"] + d)).alias("H"),
-    )
+def _after(step: Column, state: Column) -> Column:
+    """The state that one clamped step leads to."""
+    return F.least(step["hi"], F.greatest(step["lo"], state + step["d"]))
+
+
+def _composed(steps: Column) -> Column:
+    """A run of clamped steps as a single one."""
+    nothing = F.struct(*[F.lit(v).cast("bigint").alias(n) for n, v in (("d", 0), ("lo", _NEG), ("hi", _POS))])
+    return F.aggregate(steps, nothing, lambda run, step: F.struct(
+        (run["d"] + step["d"]).alias("d"), _after(step, run["lo"]).alias("lo"), _after(step, run["hi"]).alias("hi")
+    ))
+
+
+def _states(steps: Column, start: Column) -> Column:
+    """The state before each of the sorted ``steps``."""
+    nothing = F.struct(F.array().cast("array<bigint>").alias("before"), start.alias("now"))
+    return F.aggregate(steps, nothing, lambda run, step: F.struct(
+        F.concat(run["before"], F.array(run["now"])).alias("before"), _after(step, run["now"]).alias("now")
+    ), lambda run: run["before"])
+
+
+def _scanned(rows: DataFrame, keys: list[str], block_size: int, depth: int) -> DataFrame:
+    """``rows`` (keys..., _step) with _state, the state before each step."""
+    blk = F.floor(F.col("_step.o") / F.lit(block_size)) if depth else F.lit(0).cast("bigint")
+    blocks = rows.groupBy(*keys, blk.alias("_blk")).agg(F.array_sort(F.collect_list("_step")).alias("_steps"))
+    start = F.get("_steps", F.lit(0))["start"]
+    if depth:
+        run = F.struct(F.col("_blk").alias("o"), start.alias("start"), "_run.d", "_run.lo", "_run.hi")
+        runs = blocks.select("*", _composed(F.col("_steps")).alias("_run")).select(*keys, run.alias("_step"))
+        starts = _scanned(runs, keys, block_size, depth - 1).select(
+            *[F.col(k).alias(f"_{k}") for k in keys], F.col("_step.o").alias("_of"), F.col("_state").alias("_start")
+        )
+        # This form of equality adds no filters to either side, so that Spark shuffles the rows once for
+        # both uses of their blocks.
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        blocks, start = blocks.join(starts, [*same, F.col("_blk").eqNullSafe(F.col("_of"))], "left"), F.col("_start")
+    states = F.arrays_zip(F.col("_steps").alias("_step"), _states(F.col("_steps"), start).alias("_state"))
+    return blocks.select(*keys, F.inline(states).alias("_step", "_state"))
 
 
 def bounded_running_sum(
@@ -203,7 +232,7 @@ def bounded_running_sum(
     hi: Column | str | int,
     out: str = "level",
     carry: Sequence[str] = (),
-    block_size: int = DEFAULT_BLOCK,
+    block_size: int = SCAN_BLOCK,
 ) -> DataFrame:
     """Running total per series, clamped to [lo, hi] after every step; integer arithmetic.
 
@@ -211,86 +240,27 @@ def bounded_running_sum(
     row i holds ``min(hi, max(lo, level[i-1] + step[i-1]))``. Clamping a windowed sum
     afterwards is wrong, because every clamp changes the state that follows.
 
-    A run of clamped additions is itself a clamp-shift ``x -> min(H, max(L, x + a))``, and
-    such maps compose associatively, which gives a parallel prefix scan:
-
-    1. cut each series into blocks of ``block_size`` consecutive ``order`` values, hash-partition
-       the rows by (series, block), and summarise each block as (a, L, H) with a higher-order
-       ``aggregate`` over its sorted steps;
-    2. fold each series' block summaries from ``initial`` to get every block's start state
-       (one small pandas frame per series: ``rows / block_size`` summaries);
-    3. scan each block from its start state (one pandas frame of at most ``block_size`` rows).
+    A run of clamped steps is itself one clamped step ``x -> min(H, max(L, x + a))``. So each series
+    is cut into blocks of ``block_size`` consecutive ``order`` values, each block becomes one step,
+    and the state before that step, found in the same way among blocks of blocks, is where the steps
+    inside the block begin. No task holds more than a block, or one number for every
+    ``block_size`` squared rows of a series.
 
     ``order`` must be integral and unique within a series, ``step``, ``lo`` and ``hi`` integral
     and non-null. Returns (keys..., order, carry..., out).
     """
     keys, carry = list(keys), list(carry)
 
-    def as_col(v):
-        return v if isinstance(v, Column) else (F.col(v) if isinstance(v, str) else F.lit(v))
+    def whole(v) -> Column:
+        return (v if isinstance(v, Column) else F.col(v) if isinstance(v, str) else F.lit(v)).cast("bigint")
 
-    rows = df.select(
-        *keys,
-        F.col(order).cast("bigint").alias("_o"),
-        *carry,
-        as_col(step).cast("bigint").alias("_d"),
-        as_col(initial).cast("bigint").alias("_x0"),
-        as_col(lo).cast("bigint").alias("_lo"),
-        as_col(hi).cast("bigint").alias("_hi"),
-    ).withColumn("_blk", F.floor(F.col("_o") / F.lit(block_size)).cast("bigint"))
-    # Both passes below group by (keys, block); partitioning explicitly means each pass needs
-    # no further exchange of the rows, and the exchanges upstream of this point are shared
-    # by the two passes (Spark reuses identical exchanges within a query).
-    rows = rows.repartition(*keys, "_blk")
-
-    steps = F.array_sort(F.collect_list(F.struct(
-        F.col("_o").alias("o"), F.col("_d").alias("d"), F.col("_lo").alias("lo"), F.col("_hi").alias("hi")
-    )))
-    zero = F.struct(
-        F.lit(0).cast("bigint").alias("a"), F.lit(_NEG).cast("bigint").alias("L"), F.lit(_POS).cast("bigint").alias("H")
+    rows = df.select(*keys, F.struct(
+        F.col(order).cast("bigint").alias("o"), whole(initial).alias("start"),
+        whole(step).alias("d"), whole(lo).alias("lo"), whole(hi).alias("hi"), *carry,
+    ).alias("_step"))
+    return _scanned(rows, keys, block_size, depth=2).select(
+        *keys, F.col("_step.o").alias(order), *[F.col(f"_step.{c}").alias(c) for c in carry], F.col("_state").alias(out)
     )
-    summaries = rows.groupBy(*keys, "_blk").agg(
-        F.aggregate(steps, zero, _compose_step).alias("_s"), F.first("_x0").alias("_x0")
-    ).select(*keys, "_blk", "_x0", "_s.a", "_s.L", "_s.H")
-
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    start_schema = T.StructType(key_fields + [
-        T.StructField("_blk", T.LongType()), T.StructField("_start", T.LongType())
-    ])
-
-    def block_starts(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_blk")
-        x = int(pdf["_x0"].iloc[0])
-        starts = []
-        for a, lo_, hi_ in zip(pdf["a"].tolist(), pdf["L"].tolist(), pdf["H"].tolist()):
-            starts.append(x)
-            x = min(hi_, max(lo_, x + a))
-        res = pdf[keys + ["_blk"]].copy()
-        res["_start"] = starts
-        return res
-
-    starts = summaries.groupBy(*keys).applyInPandas(block_starts, schema=start_schema)
-
-    # A left join adds no inferred filters to the rows side, keeping its exchange reusable;
-    # every block has a start, so no row goes without one.
-    joined = rows.join(starts, on=[*keys, "_blk"], how="left")
-    carry_fields = [f for f in rows.schema.fields if f.name in carry]
-    out_schema = T.StructType(
-        key_fields + [T.StructField(order, T.LongType())] + carry_fields + [T.StructField(out, T.LongType())]
-    )
-
-    def scan_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_o")
-        x = int(pdf["_start"].iloc[0])
-        levels = []
-        for d, lo_, hi_ in zip(pdf["_d"].tolist(), pdf["_lo"].tolist(), pdf["_hi"].tolist()):
-            levels.append(x)
-            x = min(hi_, max(lo_, x + d))
-        res = pdf[keys + ["_o"] + carry].rename(columns={"_o": order})
-        res[out] = levels
-        return res
-
-    return joined.groupBy(*keys, "_blk").applyInPandas(scan_block, schema=out_schema)
 
 
 def running_sum(

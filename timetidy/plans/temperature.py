@@ -14,6 +14,7 @@ from ..functions.clock import iso_timestamp, truncate_timestamp
 from ..functions.numeric import clamp, hash_unit, round_half_even, uniform_column
 from ..operators.series import (
     DEFAULT_BLOCK,
+    SCAN_BLOCK,
     bounded_running_sum,
     forward_fill,
     grid_position,
@@ -121,12 +122,12 @@ def bounded_delta_levels(spark: SparkSession, tables_dir: str, start: int = 2000
     return bounded_running_sum(d, ["sensor_id"], "seq", step, start, lo, hi, out="level")
 
 
-def temperature_from_deltas(spark: SparkSession, tables_dir: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def temperature_from_deltas(spark: SparkSession, tables_dir: str, block_size: int = SCAN_BLOCK) -> DataFrame:
     """Each delta sensor's temperature rebuilt from its changes, held inside its range after every step."""
     return rebuilt_temperatures(_deltas(spark, tables_dir), _sensors(spark, tables_dir), block_size)
 
 
-def rebuilt_temperatures(deltas: DataFrame, sensors: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def rebuilt_temperatures(deltas: DataFrame, sensors: DataFrame, block_size: int = SCAN_BLOCK) -> DataFrame:
     """The temperatures (sensor_id, seq, ts, temp) that the delta sensors among ``sensors`` went through.
 
     Arithmetic runs on integer hundredths, so it is exact; the start is the configured
