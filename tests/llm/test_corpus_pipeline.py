@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from corpus_pipeline import distinct_documents, unseen_documents
+from corpus_pipeline import STAGES, distinct_documents, run, unseen_documents
 
 DOCS = "doc_id bigint, text string"
 
@@ -29,3 +29,23 @@ def test_rows_with_a_benchmark_passage_go_alone(spark):
     a, leak = words("a"), words("q", 12)
     rows = [(1, a), (1, leak), (None, leak), (None, a), (2, leak), (3, a), (3, a)]
     assert kept(unseen_documents, spark, rows, tables) == sorted([(1, a), (None, a), (3, a), (3, a)], key=str)
+
+
+def test_all_stages_with_clashing_columns(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = [(k, words(f"g{k}x", 60), f"s{k % 3}", k, k, k, k) for k in range(60)]
+    # Made-up junk stands for bad text; only good documents have labels.
+    bad = [(100 + k, "#$ %% 00 " * (20 + k), None, 1, 1, 1, 1) for k in range(20)]
+    other = [(200, None, "s1", 1, 1, 1, 1), (201, good[0][1], "s1", 1, 1, 1, 1), (202, words("q", 12) + " " + words("z"), "s1", 1, 1, 1, 1)]
+    docs = "doc_id bigint, text string, source string, score int, row_key int, mix_block int, shard int"
+    spark.createDataFrame(good + bad + other, docs).write.parquet(f"{tables}/documents.parquet")
+    spark.createDataFrame([("q", words("q", 12))], "item_id string, text string").write.parquet(f"{tables}/benchmark.parquet")
+    spark.createDataFrame([(k, 1) for k in range(0, 60, 2)], "doc_id bigint, quality int").write.parquet(f"{tables}/labels.parquet")
+    found = run(spark, tables).collect()
+    assert {r.doc_id for r in found} - {200} == set(range(60))
+    assert all((r["text"], r["source"], r["score"], r["shard_"]) == (*good[r.doc_id][1:3], r.doc_id, r.doc_id) for r in found if r.doc_id < 100)
+    for shard in {r["shard"] for r in found}:
+        slots = sorted(r["slot"] for r in found if r["shard"] == shard)
+        assert slots == list(range(len(slots)))
+    for _, stage in STAGES:
+        assert stage(spark, spark.createDataFrame([], docs), tables).count() == 0

@@ -135,3 +135,16 @@ def test_mixture_meets_its_limit_and_keeps_every_row(spark):
     assert mixed(docs, 3.0).select("doc_id").distinct().count() == 901
     assert mixed(docs.limit(0)).count() == 0
     assert (0.01 / 0.5) ** (mixing_exponent(0.01, 0.5, 2.0) - 1) == pytest.approx(2)
+
+
+def test_records_before_the_damage_are_kept():
+    pages = [record_bytes(k, "http://a/", b"page %d " % k * 50, "", None, "2025-01-01T00:00:00Z") for k in range(50)]
+    whole, last = gzip.compress(b"".join(pages)), gzip.compress(pages[0])
+    read = lambda data: [f["warc-record-id"] for _, _, f, _ in salvaged(pa.BufferReader(data), len(data)) if f]
+    ids = [f"<urn:page:{k}>" for k in range(50)]
+    assert read(whole) == ids
+    assert read(whole[:-20])[:49] == ids[:49]
+    torn = bytearray(whole)
+    torn[len(whole) // 2] ^= 255
+    found = read(bytes(torn) + last)
+    assert found[-1] == ids[0] and len(found) > 5 and found[:-1] == ids[: len(found) - 1]

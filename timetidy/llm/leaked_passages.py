@@ -57,7 +57,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataF
     Returns per row of ``docs``: doc_id, n_words, n_hit (words inside any occurrence of a window),
     n_items (items with an occurring window), items_sha256 (hex SHA-256 of their ids, sorted as
     strings and joined by commas) and contaminated. Null and empty texts have no words and no
-    hits, items without words are ignored, repeated items count once per id, repeated documents
+    hits, items without words are ignored, an item without an id marks words but can't be listed, repeated items count once per id, repeated documents
     get a row each, and an empty table of items leaves every document clean.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -98,7 +98,7 @@ def leaked_passages(docs: DataFrame, items: DataFrame, width: int = 10) -> DataF
         hits.select("text_key", F.explode("items").alias("item_id")).distinct()
         .groupBy("text_key").agg(F.sort_array(F.collect_list("item_id")).alias("ids"))
     )
-    found = covered.join(held, "text_key")
+    found = covered.join(held, "text_key", "left")
     ids = F.coalesce("ids", F.array().cast("array<string>"))
     return (
         docs.select("doc_id", "text_key", F.size(plain_words(F.col("text"))).cast("long").alias("n_words"))

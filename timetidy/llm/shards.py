@@ -6,6 +6,8 @@ only the documents that belong into it move, and they move nowhere else.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from timetidy.sources.tables import read_table
 
+TAKEN = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 RUN_ROWS = 100_000  # rows that one task numbers at a time
 
 
@@ -29,13 +32,14 @@ def jump_shards(keys: np.ndarray, shards: int) -> np.ndarray:
     return shard
 
 
-def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
+def sharded(docs: DataFrame, shards: int = 40, keep: Sequence[str] = ()) -> DataFrame:
     """Deal ``docs`` (doc_id, text) to ``shards`` shards.
 
     Returns per row: doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, law (``key``),
     shard, slot (its place in the shard, from 0 without gaps) and grown_shard (its shard if there
     were one more). A null text has the size and checksum of an empty one. Rows with equal doc_id,
-    null included, share a shard and have slots of their own. No rows give no rows.
+    null included, share a shard and have slots of their own. No rows give no rows. The columns of
+    ``docs`` named in ``keep`` follow, if need be with a mark behind a name that is taken.
     """
 
     @F.pandas_udf("struct<shard int, grown_shard int>")
@@ -48,7 +52,8 @@ def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
     rows = docs.select(
         "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), place(F.xxhash64("doc_id")).alias("to"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(runs)).alias("run"),
-    ).select("doc_id", "size", "text_crc32", "law", "to.*", "run")
+        F.struct(*[F.col(f"`{c}`").alias(f"c{k}") for k, c in enumerate(keep)] or [F.lit(None).alias("none")]).alias("kept"),
+    ).select("doc_id", "size", "text_crc32", "law", "to.*", "run", "kept")
     before = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     begins = (
         rows.groupBy("shard", "run").count()
@@ -58,7 +63,8 @@ def sharded(docs: DataFrame, shards: int = 40) -> DataFrame:
     return (
         rows.withColumn("slot", F.row_number().over(within) - 1)
         .join(begins, ["shard", "run"])
-        .select("doc_id", "size", "text_crc32", "law", "shard", (F.col("begin") + F.col("slot")).alias("slot"), "grown_shard")
+        .select("doc_id", "size", "text_crc32", "law", "shard", (F.col("begin") + F.col("slot")).alias("slot"), "grown_shard",
+                *[F.col(f"kept.c{k}").alias(f"{c}_" if c.lower() in TAKEN else c) for k, c in enumerate(keep)])
     )
 
 

@@ -138,7 +138,7 @@ def _shared_of_shard(shards: int):
         home = keys % shards
         order = np.argsort(home, kind="stable")
         homes, starts = np.unique(home[order], return_index=True)
-        pieces = list(zip(starts, [*starts[1:], len(order)], strict=True))
+        pieces = list(zip(starts, [*starts[1:], len(order)]))  # none where nothing is shared
         packed = lambda x: pa.array([x[order[a:b]].tobytes() for a, b in pieces], pa.binary())
         return pa.table({"home": pa.array(homes, pa.int64()), "sets": packed(keys), "tokens": packed(tokens)})
 

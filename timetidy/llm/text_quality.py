@@ -51,6 +51,7 @@ def text_features(column: pa.Array) -> np.ndarray:
         count == 0,
     ], 1)
     return np.hstack([np.sqrt(singles / size[:, None]), np.sqrt(runs / size[:, None]), more]).astype(np.float32)
+FIRST_PRIOR = 0.5  # what the model assumes that only serves to estimate the prior
 
 
 class QualityModel:
@@ -91,6 +92,18 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(inner @ self.weights[2] + self.weights[3], -30, 30)))
 
 
+def class_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good rows among the unlabelled ones, from the scores of both.
+
+    Above any score the unlabelled rows hold at least the good ones' part of it, so that the share
+    can't exceed the ratio of both parts. It is smallest where next to no bad row scores as high. Each
+    ratio is lowered by two standard errors: too large a share lets bad rows pass, while one that is
+    a little too small does no harm.
+    """
+    above = [((unlabelled >= level).mean(), positive >= level) for level in np.quantile(positive, np.linspace(0, 0.5, 11))]
+    return float(np.clip(min(share / own.mean() * (1 - 2 * own.sum() ** -0.5) for share, own in above), 0.02, 0.98))
+
+
 def _sampled_features(docs: DataFrame) -> np.ndarray:
     def features(batches):
         for part in (part for batch in batches for part in text_parts(batch, "text")):
@@ -104,19 +117,24 @@ def _sampled_features(docs: DataFrame) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = 6_000) -> QualityModel | None:
     """Learn from about ``sample`` good rows of ``labels`` (doc_id, quality) and as many of ``docs``.
 
-    The prior is the share of good rows among the labels. Without a good row there is no model.
+    Labels of bad rows aren't needed: how common good text is among ``docs`` is estimated from how a
+    first model spreads the good and the unlabelled rows. Without a good row of ``docs`` there is no
+    model.
     """
-    labels = labels.where("quality is not null").select("doc_id", "quality")
-    n, good = labels.agg(F.count("*"), F.sum((F.col("quality") == 1).cast("int"))).first()
-    total = docs.count()
+    labels = labels.where("quality = 1").select("doc_id")
+    good, total = labels.count(), docs.count()
     if not good or not total:
         return None
     drawn = lambda size: F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(size)) < sample
-    trusted = labels.where("quality = 1").where(drawn(good)).select("doc_id").distinct()
-    return QualityModel(
-        _sampled_features(docs.join(F.broadcast(trusted), "doc_id", "left_semi")),
-        _sampled_features(docs.where(drawn(total))), good / n,
-    )
+    trusted = labels.where(drawn(good)).distinct()
+    positive = _sampled_features(docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    unlabelled = _sampled_features(docs.where(drawn(total)))
+    if not len(positive) or not len(unlabelled):
+        return None
+    # The first model judges rows that it hasn't seen, as it scores the good ones it has seen too high.
+    first = QualityModel(positive[::2], unlabelled[::2], FIRST_PRIOR)
+    rest = [rows[1::2] if len(rows) > 1 else rows for rows in (positive, unlabelled)]
+    return QualityModel(positive, unlabelled, class_prior(*map(first.score, rest)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -10,6 +10,7 @@ import hashlib
 import tempfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain, islice
 from urllib.parse import quote
 
@@ -22,10 +23,12 @@ from timetidy.sources.tables import new_output_dir, read_table
 
 ARCHIVE_BYTES = 32 << 20  # an archive is closed once it holds this much
 CHUNK = 1 << 18
+PIECE = 64  # a damaged chunk is unpacked again in steps of this size, up to the damage
 HELD_BYTES = 32 << 20  # a gzip member's content beyond this goes to an unnamed local file
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 LEAST_REVISIT = 1_000  # bytes of payload from which a repeated page is written as a revisit
 PAGE_ID = "urn:page:"
+SHA1_FIELD = len("sha1:") + 40
 
 
 def record_bytes(page_id, url, payload: bytes, digest: str, refers_to, date: str) -> bytes:
@@ -92,19 +95,31 @@ def _find(file, size: int, at: int, marks: tuple[bytes, ...]) -> int:
     return size
 
 
-def _member(file, size: int, at: int) -> tuple[pa.NativeFile, int]:
-    """The content of the gzip member at ``at`` as a file, and where the member ends."""
-    unpacker, content = zlib.decompressobj(31), tempfile.SpooledTemporaryFile(HELD_BYTES)
-    while not unpacker.eof:
+def _unpacked(unpacker, data: bytes) -> tuple[bytes, bool]:
+    """What ``data`` unpacks to, up to the first damaged piece, and whether there is one."""
+    before = unpacker.copy()
+    try:
+        return unpacker.decompress(data), False
+    except zlib.error:
+        parts = []
+        with suppress(zlib.error):
+            for k in range(0, len(data), PIECE):
+                parts.append(before.decompress(data[k : k + PIECE]))
+        return b"".join(parts), True
+
+
+def _member(file, size: int, at: int) -> tuple[pa.NativeFile, int, bool]:
+    """The content of the gzip member at ``at`` as a file, where the member ends, and whether it is
+    damaged; then the content is what comes before the damage."""
+    unpacker, content, damaged = zlib.decompressobj(31), tempfile.SpooledTemporaryFile(HELD_BYTES), False
+    while not (unpacker.eof or damaged):
         data = file.read_at(CHUNK, at)
-        if not data:
-            raise ValueError("the member is cut off")
-        part = unpacker.decompress(data)
+        part, damaged = _unpacked(unpacker, data) if data else (b"", True)
         at += len(data) - len(unpacker.unused_data)
         if not content.tell() and not VERSION.startswith(part[: len(VERSION)]):
             raise ValueError("the member does not begin with a record")
         content.write(part)
-    return pa.PythonFile(content, "r"), at
+    return pa.PythonFile(content, "r"), at, damaged
 
 
 def _plain(file, size: int, at: int) -> tuple[bytes, int]:
@@ -136,7 +151,7 @@ def _checked(data: bytes) -> tuple[dict[str, str], bytes]:
     wanted = fields.get("warc-block-digest", "")
     if not data.startswith(VERSION) or len(block) != length or rest[length:] != b"\r\n\r\n":
         raise ValueError("the record is not as long as it says")
-    if wanted.startswith("sha1:") and len(wanted) == 45 and hashlib.sha1(block).hexdigest() != wanted[5:].lower():
+    if wanted.startswith("sha1:") and len(wanted) == SHA1_FIELD and hashlib.sha1(block).hexdigest() != wanted[5:].lower():
         raise ValueError("the record's digest differs")
     return fields, block
 
@@ -146,15 +161,21 @@ def salvaged(file, size: int) -> Iterator[tuple[int, int, dict[str, str] | None,
 
     Compressed and plain records may alternate, and a gzip member may hold many records: those, and
     gaps between them, all have the member's offset and length. A damaged member is a gap as a
-    whole. Only two records are held in memory at a time.
+    whole, but the records before the damage are kept if their own digest confirms them. Only two
+    records are held in memory at a time.
     """
     at = gap = 0
     while at < size:
         start, others = file.read_at(len(VERSION), at), iter(())
         try:
             if start.startswith(MEMBER):
-                content, end = _member(file, size, at)
+                content, end, damaged = _member(file, size, at)
                 others = salvaged(content, content.size())
+                if damaged:
+                    for _, _, fields, block in others:
+                        if fields and len(fields.get("warc-block-digest", "")) == SHA1_FIELD:
+                            yield at, end - at, fields, block
+                    raise ValueError("the member is damaged")
                 found = [(fields, block) for _, _, fields, block in islice(others, 2)]  # a gap may come first
                 if all(fields is None for fields, _ in found):
                     raise ValueError("the member holds no valid record")
