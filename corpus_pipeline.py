@@ -24,21 +24,31 @@ def _columns(docs: DataFrame):
     return [F.col(f"`{c}`") for c in docs.columns]
 
 
+def _plain(docs: DataFrame) -> DataFrame:
+    """``docs`` with neutral names for all columns that no stage reads, so that none can clash."""
+    return docs.toDF(*(c if c in ("doc_id", "text", "source") else f"column{k}" for k, c in enumerate(docs.columns)))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text the quality classifier accepts."""
-    model = learn_quality(docs, read_table(spark, tables_dir, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY).select(*_columns(docs))
+    """Documents whose text the quality classifier accepts; all of them where nothing can be learned.
+
+    Null and empty texts are judged as empty. Repeated rows are judged alike. No rows give no rows.
+    """
+    plain = _plain(docs)
+    model = learn_quality(plain, read_table(spark, tables_dir, "labels"))
+    return score_quality(plain, model).where(F.col("score") >= LEAST_QUALITY).select(*_columns(plain)).toDF(*docs.columns)
 
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``docs``, and the same with a column ``row_key`` that tells its rows apart in every scan.
+    """``docs``, and the same under plain names with a column ``row_key`` that tells its rows apart in every scan.
 
     The key is made of a row's file and its place there. Documents that are not read straight from
     Parquet files are written to some first.
     """
     if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() != "LogicalRelation" or not all(f.endswith(".parquet") for f in docs.inputFiles()):
         docs = stored(docs, "documents")
-    return docs, docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    names = zip(_columns(docs), _plain(docs).columns)
+    return docs, docs.select(*(c.alias(name) for c, name in names), F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +63,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     members = stored(members.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
     first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first_key"))
     copies = members.join(first, "component_id").where("row_key <> first_key").select("row_key")
-    return keyed.join(stored(copies, "copies"), "row_key", "left_anti").select(*_columns(docs))
+    return keyed.join(stored(copies, "copies"), "row_key", "left_anti").drop("row_key").toDF(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -61,17 +71,23 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     docs, keyed = _keyed(docs)
     found = leaked_passages(keyed.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
     leaks = found.where("contaminated").select(F.col("doc_id").alias("row_key"))
-    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").select(*_columns(docs))
+    return keyed.join(stored(leaks, "leaks"), "row_key", "left_anti").drop("row_key").toDF(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document, those of small sources repeated to lift their weight."""
-    return mixed(docs)
+    """Every document, those of small sources repeated to lift their weight.
+
+    Documents without a source form a source of their own. No rows give no rows.
+    """
+    return mixed(_plain(docs)).toDF(*docs.columns)
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document."""
-    return sharded(docs)
+    """Every document with all its columns, its shard and its slot there.
+
+    Repeated rows share a shard and have slots of their own. No rows give no rows.
+    """
+    return sharded(docs, keep=[c for c in docs.columns if c != "doc_id"])
 
 
 STAGES = [
