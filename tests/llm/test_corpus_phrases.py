@@ -50,6 +50,7 @@ def test_words_of_earlier_windows_go(spark, monkeypatch, small):
     if small:
         monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 3000)
         monkeypatch.setattr(repeated_passages, "SLICE_CELLS", 512)
+        monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 2000)
         monkeypatch.setattr(repeated_passages, "BLOCK_WORDS", 64)
     rows = [(k if k % 7 else -k, t) for k, t in enumerate(_texts(60, 1))]
     rows += [rows[10], (None, rows[20][1]), (None, "new " + "text " * 3)]

@@ -3,7 +3,7 @@
 Every run of ``width`` words is a window. Texts are dealt to groups of bounded size, and each group
 counts its windows in a count-min sketch. The sketches are merged slice by slice, and a group gets
 back which of its own cells were counted twice or more. As a sketch can only count too much, every
-repeated window is among those it reports; only these are then grouped exactly, by 95 bits of hash.
+repeated window is among those it reports; only these are then grouped exactly, by 96 bits of hash.
 
 A sketch is passed on as its filled cells, in about two bytes each, so that its size follows the
 text and no task ever holds more than one slice. The texts are shuffled once, for all three steps.
@@ -26,11 +26,14 @@ from timetidy.sources.tables import read_table
 GROUP_BYTES = 8 << 20  # text that one group holds, unless a single text is longer
 SLICE_CELLS = 1 << 25  # cells of the merged sketch that one task holds
 SKETCH_ROWS = 2  # a window counts as repeated if its cell does in each of these rows
+SHARD_BYTES = 16 << 20  # text whose windows one task groups exactly, if all of them are repeated
 BLOCK_WORDS = 1 << 20
 
 _WORDS = byte_values(WHITE_SPACE, keep_case=True)
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _LONG_GAP = 0xFFFF
+# What is known of a window that may be repeated: two hashes, its document, and its place in its group.
+FOUND = {"h1": np.uint64, "h2": np.uint32, "unnamed": bool, "id": np.int64, "windows": None}
 
 
 def packed(cells: np.ndarray) -> bytes:
@@ -89,7 +92,8 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     part = lambda number: F.pmod(F.xxhash64(number), F.lit(groups))
     docs = docs.select(F.col("doc_id").isNull().alias("unnamed"), place.cast("long").alias("id"), "text").select(part("id").alias("part"), "*")
     sketch = pa.schema([("part", pa.int64()), ("line", pa.int32()), ("slice", pa.int64()), ("cells", pa.binary())])
-    found = pa.schema([("h1", pa.int64()), ("h2", pa.int32()), ("unnamed", pa.bool_()), ("id", pa.int64()), ("window", pa.int32())])
+    shards = 1 + size // SHARD_BYTES
+    found = pa.schema([("part", pa.int64()), ("shard", pa.int64()), *((name, pa.binary()) for name in FOUND)])
     sketch_ddl = "part long, line int, slice long, cells binary"
 
     def ordered(table: pa.Table) -> tuple[pa.Table, pa.Array]:
@@ -134,26 +138,43 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
         return marked
 
     def suspected(key: tuple, table: pa.Table, hits: pa.Table) -> pa.Table:
-        """The first place in this group of each window that may be repeated."""
+        """The first place in this group of each window that may be repeated, dealt out by hash."""
         table, texts = ordered(table)
         first, at, hashes = window_hashes(texts, width)
         windows = np.flatnonzero(suspects(hashes, hits))
-        windows = windows[np.unique(hashes[0][windows], return_index=True)[1]]
+        windows = np.sort(windows[np.unique(hashes[0][windows], return_index=True)[1]])
+        windows = windows[np.argsort(hashes[0][windows] % np.uint64(shards), kind="stable")]
+        home = hashes[0][windows] % np.uint64(shards)
         owner = np.searchsorted(first, at[windows], "right") - 1
-        return _table({
-            "h1": hashes[0][windows].view(np.int64), "h2": (hashes[1][windows] >> np.uint64(33)).astype(np.int32), "unnamed": table["unnamed"].to_numpy()[owner],
-            "id": table["id"].to_numpy()[owner], "window": windows.astype(np.int32),
-        }, found)
+        columns = (hashes[0][windows], (hashes[1][windows] >> np.uint64(32)).astype(np.uint32), table["unnamed"].to_numpy()[owner], table["id"].to_numpy()[owner])
+        cuts = [*np.flatnonzero(np.diff(home, prepend=home[:1] + np.uint64(1))), len(home)]
+        rows = [
+            {"part": key[0].as_py(), "shard": int(home[a]), "windows": packed(windows[a:b]), **{n: c[a:b].tobytes() for n, c in zip(FOUND, columns)}}
+            for a, b in zip(cuts, cuts[1:])
+        ]
+        return pa.Table.from_pylist(rows, found)
+
+    def later(key: tuple, table: pa.Table) -> pa.Table:
+        """Group a shard's windows exactly, and tell each group which of its own begin earlier elsewhere."""
+        h1, h2, unnamed, ids = (np.frombuffer(b"".join(table[n].to_pylist()), kind) for n, kind in FOUND.items() if kind)
+        order = np.lexsort((ids, unnamed, h2, h1))
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = (h1[order[1:]] == h1[order[:-1]]) & (h2[order[1:]] == h2[order[:-1]])
+        windows = [unpacked(data) for data in table["windows"].to_pylist()]
+        ends = np.cumsum([len(own) for own in windows])
+        return pa.table({"part": table["part"], "windows": pa.array([packed(own[a]) for own, a in zip(windows, np.split(again, ends[:-1]))], pa.binary())})
 
     def kept(key: tuple, table: pa.Table, notes: pa.Table) -> pa.Table:
-        """The texts without the windows that are repeated and not the first of their kind."""
+        """The texts without the windows that begin earlier, in this group or in another."""
         table, texts = ordered(table)
         first, at, hashes = window_hashes(texts, width)
-        later = suspects(hashes, notes.filter(notes["cells"].is_valid()))
-        later[pc.list_flatten(notes["firsts"]).to_numpy()] = False
+        again = np.ones(len(at), bool)
+        again[np.unique(hashes[0], return_index=True)[1]] = False
+        for data in notes["windows"].to_pylist():
+            again[unpacked(data)] = True
         edges = np.zeros(first[-1] + 1, np.int32)
-        np.add.at(edges, at[later], 1)
-        np.add.at(edges, at[later] + width, -1)
+        np.add.at(edges, at[again], 1)
+        np.add.at(edges, at[again] + width, -1)
         stays = np.cumsum(edges)[:-1] == 0
         n_kept = np.concatenate([[0], np.cumsum(stays)])[first]
         bare = texts.fill_null("").cast(pa.large_binary())
@@ -166,12 +187,9 @@ def without_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     sketches = docs.groupBy("part").applyInArrow(counted, sketch_ddl)
     hits = sketches.groupBy("line", "slice").applyInArrow(merged, sketch_ddl)
     places = docs.groupBy("part").cogroup(hits.groupBy("part")).applyInArrow(
-        suspected, "h1 long, h2 int, unnamed boolean, id long, window int"
+        suspected, ", ".join(["part long", "shard long", *(f"{name} binary" for name in FOUND)])
     )
-    firsts = places.groupBy("h1", "h2").agg(F.min(F.struct("unnamed", "id", "window")).alias("first"))
-    # A group has no more windows than its bounded text has words, so that their list is bounded too.
-    firsts = firsts.groupBy(part("first.id").alias("part")).agg(F.collect_list("first.window").alias("firsts"))
-    notes = hits.unionByName(firsts, allowMissingColumns=True)
+    notes = places.groupBy("shard").applyInArrow(later, "part long, windows binary")
     return docs.groupBy("part").cogroup(notes.groupBy("part")).applyInArrow(kept, "doc_id long, n_words long, n_removed long, text string")
 
 
