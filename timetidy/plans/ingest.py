@@ -9,12 +9,17 @@ from ..schema import CLOCK_COLUMNS, FILE_COLUMNS
 from ..sources.csv_folder import read_csv_folder
 from ..sources.files import csv_sink
 from ..sources.raw_lines import ingest_lines, rejected_lines
-from ..sources.tables import read_table
+from ..sources.tables import new_output_dir, read_table
 
 
 def flight_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw delivery lines parsed as CSV under the 27-column header; malformed records left out."""
-    return ingest_lines(read_table(spark, tables_dir, "flight_csv_lines"))
+    """Raw delivery lines parsed as CSV under the 27-column header.
+
+    Malformed records are written to a quarantine folder with file, line and reason.
+    """
+    lines = read_table(spark, tables_dir, "flight_csv_lines")
+    rejected_lines(lines).write.parquet(new_output_dir(spark, "rejected-lines"))
+    return ingest_lines(lines)
 
 
 def flight_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
