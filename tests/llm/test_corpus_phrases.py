@@ -99,7 +99,7 @@ def test_collocations_of_each_language(spark, monkeypatch, small):
 
 def test_spelling_forms_against_all_pairs(spark):
     draw = random.Random(3)
-    counts = Counter({"ballooned": 900, "éclairs": 40, "tooshort"[:6]: 50})
+    counts = Counter({"ballooned": 900, "éclairs": 40, "short": 50})
     for _ in range(300):
         word = draw.choice(sorted(counts))
         at = draw.randrange(len(word) + 1)
