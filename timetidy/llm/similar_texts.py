@@ -6,11 +6,12 @@ threshold. The join is exact and never lists the pairs of a group:
 1. Documents with equal sets count as one from the start.
 2. Shingles are dealt to shards by hash to learn which ones several sets hold. A set can only
    have a partner if enough of its shingles are shared, which leaves a small part of the corpus.
-3. The remaining sets are ordered by several global orders, all rare shingles first. Two similar
-   sets share a shingle of their prefixes under every order, so they lie in the same family
-   (sets connected by prefix shingles) under every order. Families of all orders are intersected.
-4. Sets of one family are compared block by block, and each block returns one link per set to the
-   smallest document it is connected with, which keeps the groups whole.
+3. Under any order of all shingles, two similar sets share a shingle among the first few of each.
+   Sets connected by such prefix shingles, rarest first, form a family; no pair crosses families.
+   A family too large for one task is counted and split again by itself, under another order.
+4. Families are compared in blocks. Only pairs that share a prefix shingle under every one of
+   several orders are verified, and each block returns one link per set to the smallest document
+   it is connected with, which keeps the groups whole.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ SHARD_SHINGLES = 600_000
 ROUTE_SHINGLES = 500_000
 BLOCK_SETS = 1_000
 BLOCK_TOKENS = 600_000
-COUNTED_HOLDERS = 500_000
-ORDERS = 2
+ORDERS = 3
+SPLITS = 2
+HOT_SETS = 1_000
 TOKEN_BITS = np.uint64(48)
 
 
@@ -157,20 +159,65 @@ def _tokens_of_sets(table: pa.Table) -> pa.Table:
     return pa.table({"set_key": pa.array(owners, pa.int64()), "tokens": lists})
 
 
+def _spans(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions of several ranges, one range after another."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
+def candidate_partners(token: np.ndarray, owner: np.ndarray, n: np.ndarray, side: np.ndarray, percent: int):
+    """For each set, the later sets that may be similar: they share a prefix shingle under every order.
+
+    ``token`` holds the shingles of all sets numbered from 0, ``owner`` the set of each in rising
+    order, ``n`` the full size of each set. If ``side`` holds ones, only sets of side 0 are paired
+    with those of side 1. Sets without candidates are left out.
+    """
+    cross = bool(side.any())
+    if cross:
+        both = [np.bincount(token[side[owner] == s], minlength=token.max() + 1) > 0 for s in (0, 1)]
+        common = (both[0] & both[1])[token]
+    else:
+        common = (np.bincount(token) > 1)[token]
+    token, owner = token[common], owner[common]
+    if not len(token):
+        return
+    holders = np.bincount(token)
+    mine = np.bincount(owner, minlength=len(n))
+    spare = np.clip(mine + 1 + (-n * percent // 100), 0, mine)
+    place = np.arange(len(token)) - np.repeat(np.cumsum(mine) - mine, mine)
+    leading = place < spare[owner]
+    cut = np.concatenate([[0], np.cumsum(spare)])
+    orders = []
+    for k in range(ORDERS):
+        hashed = mix(np.arange(len(holders), dtype=np.uint64) + np.uint64((k + 1) << 40))
+        ranked = np.argsort(hashed) if k else np.lexsort((hashed, holders))
+        rank = np.empty_like(ranked)
+        rank[ranked] = np.arange(len(ranked))
+        place = np.sort(owner * len(ranked) + rank[token])[leading] % len(ranked)
+        size = np.bincount(place, minlength=len(ranked))
+        orders.append((place, owner[leading][np.argsort(place, kind="stable")], np.cumsum(size) - size, size))
+    for i in np.flatnonzero((spare > 0) & (side == 0)):
+        able = (side == 1) if cross else (np.arange(len(n)) > i)
+        able &= 100 * np.minimum(n, n[i]) >= percent * np.maximum(n, n[i])
+        for place, owners, start, size in orders:
+            prefix = place[cut[i] : cut[i + 1]]
+            met = np.zeros(len(n), bool)
+            met[owners[_spans(start[prefix], size[prefix])]] = True
+            able &= met
+        if len(found := np.flatnonzero(able)):
+            yield i, found
+
+
 def _compare(percent: int):
     """Compare the sets of one pair of blocks; one row per set with its links and its root."""
 
     def compare(table: pa.Table) -> pa.Table:
         node, n, copies = (table[c].to_numpy() for c in ("node", "n_shingles", "copies"))
         side = (table["block"].to_numpy() != table["low"].to_numpy()).astype(np.int8)
-        cross = bool(side.any())
         lists = table["tokens"].combine_chunks()
-        first = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        _, token = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        owner = np.repeat(np.arange(len(node)), np.diff(first))
-        by_token = np.argsort(token, kind="stable")
-        holders, size = owner[by_token], np.bincount(token)
-        start = np.cumsum(size) - size
+        size = lists.value_lengths().to_numpy().astype(np.int64)
+        first = np.cumsum(size) - size
+        values, token = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        held = np.zeros(len(values), np.int8)
         root = np.arange(len(node))
         links = np.zeros(len(node), np.int64)
 
@@ -180,18 +227,13 @@ def _compare(percent: int):
                 i = root[i]
             return i
 
-        for i in range(len(node)):
-            mine = token[first[i] : first[i + 1]]
-            if cross and side[i] or not len(mine):
-                continue
-            common = np.zeros(len(node), np.int64)
-            for part in np.array_split(mine, 1 + size[mine].sum() // COUNTED_HOLDERS):
-                width = size[part]
-                at = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width) + np.repeat(start[part], width)
-                common += np.bincount(holders[at], minlength=len(node))
-            near = 100 * common >= percent * (n + n[i] - common)
-            near &= (side == 1) if cross else (np.arange(len(node)) > i)
-            for j in (found := np.flatnonzero(near)):
+        for i, found in candidate_partners(token, np.repeat(np.arange(len(node)), size), n, side, percent):
+            mine = token[first[i] : first[i] + size[i]]
+            held[mine] = 1
+            common = np.add.reduceat(held[token[_spans(first[found], size[found])]], np.cumsum(size[found]) - size[found], dtype=np.int64)
+            held[mine] = 0
+            found = found[100 * common >= percent * (n[found] + n[i] - common)]
+            for j in found:
                 a, b = top(i), top(j)
                 root[max(a, b)] = min(a, b)
             links[i] += copies[found].sum()
@@ -202,6 +244,30 @@ def _compare(percent: int):
     return compare
 
 
+def _families(sets: DataFrame, percent: int, by_count: bool) -> DataFrame:
+    """Split each family of ``sets`` into those sets that prefix shingles connect.
+
+    Shingles are counted within the family. Sets that share too few of theirs with it are left out.
+    """
+    held = sets.select("family", "set_key", F.explode("tokens").alias("token"))
+    often = held.groupBy("family", "token").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.struct(*(["holders"] if by_count else []), F.xxhash64("token").alias("tie"), "token")
+    spare = F.size("ranked") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    prefixes = stored(
+        held.join(often, ["family", "token"])
+        .groupBy("set_key").agg(F.sort_array(F.collect_list(place)).alias("ranked"))
+        .join(sets.select("family", "set_key", "node", "n_shingles"), "set_key")
+        .where(spare > 0)
+        .select("family", "node", F.slice("ranked", F.lit(1), spare.cast("int"))["token"].alias("prefix")),
+        "prefixes",
+    )
+    prefix = prefixes.select("family", "node", F.explode("prefix").alias("token"))
+    hub = prefix.groupBy("family", "token").agg(F.min("node").alias("hub"))
+    joined = components(prefix.join(hub, ["family", "token"]).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    members = joined.union(joined.select("component", "component").distinct()).toDF("node", "family")
+    return sets.drop("family").join(members, "node")
+
+
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id bigint, text string) by shingle similarity.
 
@@ -214,7 +280,7 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     rows = stored(shingle_profile(docs, width), "profiles")
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     sets = rows.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.count("*").alias("copies")
     )
@@ -227,53 +293,43 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     )
     able = stored(shared.join(sets, "set_key").where(F.size("tokens") >= least), "candidates")
 
-    held = able.select("set_key", F.explode("tokens").alias("token"))
-    often = held.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    spare = F.col("n") - F.ceil(F.col("n_shingles") * percent / 100) + 1
-    ranked = (
-        held.join(often, "token")
-        .groupBy("set_key").agg(*(
-            F.sort_array(F.collect_list(F.struct("holders", F.xxhash64("token", F.lit(k)).alias("tie"), "token"))).alias(f"order_{k}")
-            for k in range(ORDERS)
-        ))
-        .join(able.select("set_key", "node", "n_shingles"), "set_key")
-        .withColumn("n", F.size("order_0"))
-        .where(spare > 0)
-        .select("node", *(F.slice(f"order_{k}", F.lit(1), spare.cast("int"))["token"].alias(f"order_{k}") for k in range(ORDERS)))
-    )
-    ranked = stored(ranked, "prefixes")
-    families = able
-    for k in range(ORDERS):
-        prefix = ranked.select("node", F.explode(f"order_{k}").alias("token"))
-        hub = prefix.groupBy("token").agg(F.min("node").alias("hub"))
-        family = components(prefix.join(hub, "token").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-        members = family.union(family.select("component", "component").distinct())
-        families = families.join(members.toDF("node", f"family_{k}"), "node")
-    names = [f"family_{k}" for k in range(ORDERS)]
-    families = stored(families, "families")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("tokens")) / BLOCK_TOKENS)).cast("int")
-    sizes = families.groupBy(*names).agg(blocks.alias("blocks"), F.count("*").alias("members"))
+    large, ready = able.withColumn("family", F.lit(0).cast("bigint")), None
+    for k in range(SPLITS):
+        families = stored(_families(large, percent, by_count=k == 0), "families")
+        sizes = families.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("members")).where("members > 1")
+        families = families.join(sizes.drop("members"), "family")
+        done = families if k == SPLITS - 1 else families.where("blocks = 1")
+        ready = done if ready is None else ready.unionByName(done)
+        large = families.where("blocks > 1").drop("blocks")
     dealt = (
-        families.join(sizes.where("members > 1"), names)
-        .withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
+        ready.withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .select(*names, "low", "high", "block", "set_key", "node", "n_shingles", "copies", "tokens")
+        .select("family", "low", "high", "block", "set_key", "node", "n_shingles", "copies", "tokens")
     )
     compared = stored(
-        dealt.groupBy(*names, "low", "high").applyInArrow(_compare(percent), "set_key bigint, node bigint, root bigint, links bigint"),
+        dealt.groupBy("family", "low", "high").applyInArrow(_compare(percent), "set_key bigint, node bigint, root bigint, links bigint"),
         "compared",
     )
     groups = components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = compared.groupBy("set_key").agg(F.sum("links").alias("links"))
-    found = (
+    found = stored(
         sets.join(linked, "set_key", "left")
         .join(groups.withColumnRenamed("component", "joined"), "node", "left")
-        .select("set_key", F.coalesce("joined", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+        .select("set_key", F.coalesce("joined", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "copies"),
+        "found",
     )
-    return rows.join(found, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links")
+    # At most HOT_SETS sets can each hold that part of all rows. They and the empty set are
+    # broadcast, so that no task has to join all copies of one text.
+    often = F.col("copies") * HOT_SETS >= n_rows
+    empty = docs.sparkSession.range(1).select(F.col("id").alias("set_key"), F.lit(None).cast("bigint"), F.lit(0).cast("bigint"))
+    hot = F.broadcast(found.where(often).drop("copies").union(empty))
+    return (
+        rows.join(hot, "set_key")
+        .unionByName(rows.join(hot.select("set_key"), "set_key", "left_anti").join(found.where(~often).drop("copies"), "set_key"))
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
     )
 
 
