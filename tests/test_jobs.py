@@ -15,6 +15,7 @@ from timetidy.operators.flights import latest_records
 from timetidy.plans import delay_model, flights
 from timetidy.schema import CLOCK_COLUMNS, FILE_COLUMNS, NATURAL_KEY
 from timetidy.sources.files import csv_scan
+from timetidy.sources.monthly_table import read_monthly
 
 
 def test_rewrite_columns_is_case_exact(spark):
@@ -87,16 +88,37 @@ def test_merge_latest_is_order_free_and_idempotent(spark, small, tmp_path):
     t1, t2 = str(tmp_path / "t1"), str(tmp_path / "t2")
     merge_latest(spark, t1, first)
     merge_latest(spark, t1, second)
-    last = merge_latest(spark, t1, second)
+    merge_latest(spark, t1, second)
     merge_latest(spark, t2, second)
-    both = merge_latest(spark, t2, first)
+    merge_latest(spark, t2, first)
     whole = flights.flight_latest_records(spark, small)
     def rows(df):
         return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
-    a = rows(spark.read.parquet(last))
-    assert a == rows(spark.read.parquet(both)) == rows(whole)
-    assert spark.read.parquet(last).select(*NATURAL_KEY).distinct().count() == len(a)
+    a = rows(read_monthly(spark, t1))
+    assert a == rows(read_monthly(spark, t2)) == rows(whole)
+    assert read_monthly(spark, t1).select(*NATURAL_KEY).distinct().count() == len(a)
+
+
+def test_a_small_delivery_rewrites_only_its_month(spark, small, tmp_path):
+    rows = spark.read.parquet(os.path.join(small, "flight_records.parquet"))
+    table = str(tmp_path / "flights")
+    merge_latest(spark, table, rows)
+    before = read_monthly(spark, table)
+    # Made-up deliveries: one restated flight, one with a date that names no month, and none.
+    late = F.lit("2099-01-01").cast("timestamp_ntz")
+    one = before.where("YEAR = 2015 and MONTH = 7").orderBy(*NATURAL_KEY).limit(1)
+    restated = one.select(*[F.col(c).cast(rows.schema[c].dataType) for c in rows.columns]).withColumns(
+        {"delivered_at": late, "REMARKS": F.lit("restated")}
+    )
+    undated = restated.withColumn("MONTH", F.lit("?"))
+    for delivery, months in ((restated, ["201507"]), (undated, ["0"]), (restated.limit(0), [])):
+        written = merge_latest(spark, table, delivery)
+        assert [os.path.basename(p) for p in glob.glob(f"{written}/flight_month=*")] == [f"flight_month={m}" for m in months]
+    after = read_monthly(spark, table)
+    assert after.count() == before.count() + 1
+    assert after.where("REMARKS = 'restated'").count() == 2
+    assert before.exceptAll(after).count() == 1
 
 
 def test_delay_model_beats_airline_median_bound(spark, medium):
@@ -159,8 +181,8 @@ def test_history_is_the_same_for_any_order_of_merges(spark, data_root, tmp_path)
     whole = flights.flight_history(spark, tables)
     for name, parts in {"in order": [~late, late], "late file first": [late, ~late, late]}.items():
         for part in parts:
-            path = merge_history(spark, str(tmp_path / name), rows.where(part))
-        merged = spark.read.parquet(path)
+            merge_history(spark, str(tmp_path / name), rows.where(part))
+        merged = read_monthly(spark, str(tmp_path / name))
         assert merged.columns == whole.columns
         assert merged.exceptAll(whole).isEmpty() and whole.exceptAll(merged).isEmpty()
 

@@ -14,6 +14,7 @@ from timetidy.operators.columns import drop_leading_columns
 from timetidy.plans import routes
 from timetidy.schema import FILE_COLUMNS
 from timetidy.sources.files import csv_scan, json_array_sink, read_json_arrays
+from timetidy.sources.monthly_table import read_monthly
 from timetidy.sources.raw_lines import clean_lines, ingest_lines, rejected_lines
 
 
@@ -95,10 +96,12 @@ def test_a_file_without_its_first_line_is_rejected(spark):
 def test_a_stopped_merge_does_not_block_the_next(spark, small):
     path = folder()
     rows = spark.read.parquet(os.path.join(small, "flight_records.parquet")).limit(50)
-    first = merge_latest(spark, path, rows)
+    merge_latest(spark, path, rows)
+    first = read_monthly(spark, path)
     os.makedirs(f"{path}/version=2/_temporary")
-    third = merge_latest(spark, path, rows)
-    assert third.endswith("version=3") and spark.read.parquet(third).count() == spark.read.parquet(first).count()
+    os.makedirs(f"{path}/version=2/flight_month=201507")
+    assert merge_latest(spark, path, rows).endswith("version=3")
+    assert read_monthly(spark, path).count() == first.count() > 0
 
 
 def test_reports_read_only_the_columns_they_use(spark, small):

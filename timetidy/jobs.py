@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +26,7 @@ from .operators.flights import flight_versions, latest_records, merged_versions
 from .plans import temperature
 from .schema import CLOCK_COLUMNS
 from .sources.files import INPUT_FILE, INPUT_ROW, check_format, csv_scan, csv_sink, dual_sink, format_sink
+from .sources.monthly_table import merge_monthly
 
 
 def flight_timestamps_job(
@@ -85,50 +85,27 @@ def temperature_export_job(spark: SparkSession, tables_dir: str, output_path: st
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> str:
     """Upsert delivered rows into a table keyed by the flight's natural key; the latest wins.
 
-    The table is a series of immutable versions ``<table_path>/version=N``; each merge reads
-    the newest version, combines it with ``updates``, keeps the latest row per key and writes
-    a new version; one that a stopped merge left unfinished is passed over. Merging files already
-    merged changes nothing, and the result does not depend on the order of merges.
-    Returns the path of the new version.
+    Only the months that ``updates`` holds flights of are read and written again; read the whole
+    table with :func:`timetidy.sources.monthly_table.read_monthly`. Merging files already merged
+    changes nothing, the result does not depend on the order of merges, and a merge that was
+    stopped is passed over. Returns the folder of the months written.
     """
     rows = latest_records(updates)
-    return _write_version(
-        spark, table_path, rows, lambda existing: latest_records(existing.unionByName(rows.select(*existing.columns)))
+    return merge_monthly(
+        spark, table_path, updates, rows, lambda stored: latest_records(stored.unionByName(rows.select(*stored.columns)))
     )
 
 
 def merge_history(spark: SparkSession, table_path: str, updates: DataFrame) -> str:
     """Merge delivered rows into a table of every flight's versions (see :func:`merged_versions`).
 
-    The table is kept like that of :func:`merge_latest`. Returns the path of the new version.
+    The table is kept like that of :func:`merge_latest`. Returns the folder of the months written.
     """
-    return _write_version(
-        spark, table_path, flight_versions(updates), lambda existing: merged_versions(existing, updates)
+    return merge_monthly(
+        spark, table_path, updates, flight_versions(updates), lambda stored: merged_versions(stored, updates)
     )
 
 
-def _write_version(
-    spark: SparkSession, table_path: str, first: DataFrame, merged: Callable[[DataFrame], DataFrame]
-) -> str:
-    """Write ``merged`` of the newest finished version, or ``first`` where there is none."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions, started = [], [0]
-    if fs.exists(root):
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("version="):
-                started.append(int(name.split("=", 1)[1]))
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                    versions.append(started[-1])
-    current = max(versions) if versions else None
-    rows = first if current is None else merged(spark.read.parquet(f"{table_path}/version={current}"))
-    target = f"{table_path}/version={max(started) + 1}"
-    rows.write.mode("error").parquet(target)
-    return target
-
-
 def _session() -> SparkSession:
     return SparkSession.builder.appName("timetidy").getOrCreate()
 
