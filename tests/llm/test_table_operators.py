@@ -31,6 +31,17 @@ def test_packed_lists_find_what_they_hold(universe, n):
     assert packed_levels.find(level, asked).tolist() == [place.get(int(v), -1) for v in asked]
 
 
+@pytest.mark.parametrize(("parents", "children", "n"), [(50, 40, 300), (1000, 1 << 20, 5000), (3, 5, 1), (10, 10, 0), (1, 3000, 2000)])
+def test_a_trie_level_finds_the_children_of_each_parent(parents, children, n):
+    draw = np.random.default_rng(n)
+    held = np.unique(np.minimum(draw.zipf(1.3, n) - 1, parents - 1) * children + draw.integers(0, children, n))
+    asked = np.concatenate([held, held, draw.integers(0, parents * children, 2000)])
+    parts = packed_levels.to_parts(packed_levels.encode_children(held // children, held % children, parents))
+    level = packed_levels.from_mapped(np.frombuffer(b"".join(parts), np.uint8))
+    place = {int(v): i for i, v in enumerate(held)}
+    assert packed_levels.find_children(level, asked // children, asked % children).tolist() == [place.get(int(v), -1) for v in asked]
+
+
 def test_similar_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=16).tolist(), i % 2) for i in range(60)]

@@ -1,7 +1,8 @@
-"""Sorted integers in little space: Elias-Fano lists that are searched inside a mapped file.
+"""Levels of a trie in little space: Elias-Fano lists that are searched inside a mapped file.
 
-Each number is split. Its low bits are stored side by side; its high part is a pointer that never
-decreases, so all of them together take about two bits a number as one run of bits.
+Each number of an ascending list is split. Its low bits are stored side by side; the high parts never
+decrease, so all of them together take about two bits a number as one run of bits. A level below
+another one is two such lists: pointers to where each parent's children begin, and the children.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def bits_at(words: np.ndarray, index: np.ndarray, width: int) -> np.ndarray:
 
 
 def encode(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
-    """Arrays that hold ``values``: distinct, ascending, unsigned and below ``universe``."""
+    """Arrays that hold ``values``: unsigned, below ``universe`` and never decreasing."""
     width = min(56, max(0, (universe // max(len(values), 1)).bit_length() - 1))
     high = (values >> np.uint64(width)).astype(np.int64)
     size = len(values) + ((universe - 1) >> width) + 1
@@ -40,11 +41,12 @@ def encode(values: np.ndarray, universe: int) -> dict[str, np.ndarray]:
     return {"width": np.array([width]), "low": packed_bits(values, width), "high": words, "zeros": np.cumsum(zeros) - zeros}
 
 
-def _zero(level: dict, rank: np.ndarray) -> np.ndarray:
-    """The place of the zero with each rank among the high bits (-1 for rank -1)."""
-    word = np.searchsorted(level["zeros"], rank, "right") - 1
-    word = np.maximum(word, 0)
-    left, rest, at = ~level["high"][word], np.maximum(rank - level["zeros"][word], 0), np.zeros(len(rank), np.int64)
+def _place(level: dict, rank: np.ndarray, bit: int) -> np.ndarray:
+    """The place of the zero, or of the one, with each rank among the high bits (-1 for rank -1)."""
+    before = level["zeros"] if bit == 0 else 64 * np.arange(len(level["zeros"])) - level["zeros"]
+    word = np.maximum(np.searchsorted(before, rank, "right") - 1, 0)
+    left, rest, at = level["high"][word], np.maximum(rank - before[word], 0), np.zeros(len(rank), np.int64)
+    left = left if bit else ~left
     for width in (32, 16, 8, 4, 2, 1):
         ones = np.bitwise_count(left & np.uint64((1 << width) - 1)).astype(np.int64)
         over = rest >= ones
@@ -54,6 +56,13 @@ def _zero(level: dict, rank: np.ndarray) -> np.ndarray:
     return np.where(rank < 0, -1, word * 64 + at)
 
 
+def value_at(level: dict, index: np.ndarray) -> np.ndarray:
+    """The numbers at these places of the list."""
+    width = int(level["width"][0])
+    high = (_place(level, index, 1) - index).astype(np.uint64)
+    return (high << np.uint64(width)) | bits_at(level["low"], index, width)
+
+
 def find(level: dict, values: np.ndarray) -> np.ndarray:
     """The index of each value in the list, or -1.
 
@@ -62,8 +71,8 @@ def find(level: dict, values: np.ndarray) -> np.ndarray:
     """
     width = int(level["width"][0])
     high = (values >> np.uint64(width)).astype(np.int64)
-    end = _zero(level, high)
-    start = _zero(level, high - 1) + 1 - high
+    end = _place(level, high, 0)
+    start = _place(level, high - 1, 0) + 1 - high
     end = end - high
     stop, wanted = end.copy(), values & np.uint64((1 << width) - 1)
     open_ = np.flatnonzero(start < end)
@@ -78,6 +87,43 @@ def find(level: dict, values: np.ndarray) -> np.ndarray:
     return np.where(there, start, -1)
 
 
+def encode_children(parent: np.ndarray, child: np.ndarray, parents: int) -> dict[str, np.ndarray]:
+    """A level of (parent, child) entries, distinct and ascending, for parents below ``parents``.
+
+    Each parent's children follow on from the last child of the parent before, so the list ascends
+    throughout, and its numbers stay small where few children are high.
+    """
+    begins = np.searchsorted(parent, np.arange(parents + 1))
+    ends = np.flatnonzero(np.diff(parent, append=-1))  # the last child of every parent that has any
+    room = np.cumsum(np.concatenate([[0], child[ends] + 1]))
+    values = room[np.cumsum(np.diff(parent, prepend=parent[:1]) != 0)] + child
+    lists = {"from": encode(begins.astype(np.uint64), len(parent) + 1), "child": encode(values.astype(np.uint64), int(room[-1]) + 1)}
+    return {f"{name}.{key}": array for name, level in lists.items() for key, array in level.items()}
+
+
+def find_children(level: dict, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
+    """The index of each (parent, child) entry in its level, or -1.
+
+    The pointers give the range of the parent's children, and the child is looked up relative to it.
+    Entries asked for more than once are looked up once.
+    """
+    begins, children = ({k: level[f"{name}.{k}"] for k in ("width", "low", "high", "zeros")} for name in ("from", "child"))
+    side = int(child.max(initial=0)) + 1
+    asked, back = np.unique(parent * side + child, return_inverse=True)
+    parent, child = asked // side, (asked % side).astype(np.uint64)
+    first = np.diff(parent, prepend=-1) != 0
+    start, end = (value_at(begins, parent[first] + k).astype(np.int64) for k in (0, 1))
+    some = start < end
+    room, last = np.zeros((2, len(start)), np.uint64)
+    room[some & (start > 0)] = value_at(children, start[some & (start > 0)] - 1) + ONE
+    last[some] = value_at(children, end[some] - 1)
+    family = np.cumsum(first) - 1
+    value = room[family] + child
+    found, inside = np.full(len(asked), -1), np.flatnonzero(some[family] & (value <= last[family]))
+    found[inside] = find(children, value[inside])
+    return found[back]
+
+
 def to_parts(arrays: dict[str, np.ndarray]) -> list[bytes]:
     """The arrays as the content of a file, behind a line that says where each one lies."""
     named, at = [], 0

@@ -1,8 +1,8 @@
 """A word-pair language model in compact files that every task maps into memory.
 
 The first level of the trie holds all words, the second the words seen after each word. Both are
-Elias-Fano lists cut into shards of bounded size. A word's number is its place in the first level,
-and a pair is looked up relative to its first word. Probabilities are interpolated (Witten-Bell):
+Elias-Fano lists cut into shards of bounded size. A word's number is its place in the first level;
+pointers lead from it to the range of its successors, in which the next word is searched. Probabilities are interpolated (Witten-Bell):
 the more different words have followed a word, the more weight goes to the words' own frequencies.
 """
 
@@ -97,11 +97,9 @@ class WordModel:
         """Pairs are cut both ways, so the words after a very common word spread over shards."""
         return first * self.grid // self.vocabulary * self.grid + second * self.grid // self.vocabulary
 
-    def pair_key(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """A pair's place in its shard's grid of first and second words."""
-        side = -(-self.vocabulary // self.grid)
-        low = lambda x: -(-(x * self.grid // self.vocabulary) * self.vocabulary // self.grid)
-        return ((first - low(first)) * side + second - low(second)).astype(np.uint64)
+    def within(self, number: np.ndarray) -> np.ndarray:
+        """A word's place among those that the same row or column of shards holds."""
+        return number - -(-(number * self.grid // self.vocabulary) * self.vocabulary // self.grid)
 
     def scores(self, hashes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per token: its count, and the log10 probability by itself and after the word before it."""
@@ -128,7 +126,7 @@ class WordModel:
             mine = order[low:high]
             if len(mine) and (path := self.pair_files.get(int(shard[mine[0]]))):
                 level = _mapped(path)
-                at = levels.find(level, self.pair_key(a[mine], b[mine]))
+                at = levels.find_children(level, self.within(a[mine]), self.within(b[mine]))
                 there = at >= 0
                 seen[able[mine[there]]] = 10 ** (-STEP * level["share"][at[there]].astype(float))
         after[second] = np.log10((1 - share) * seen + share * 10 ** alone[second])
@@ -186,14 +184,13 @@ def learn_words(docs: DataFrame) -> WordModel:
         first, second = pairs // model.vocabulary, pairs % model.vocabulary
         heads = np.flatnonzero(np.diff(first, prepend=-1))
         types = np.diff(np.append(heads, len(first)))
-        key = model.pair_key(first, second)
         part = np.searchsorted(model.begins, first[heads], "right") - 1
         held = np.zeros(len(heads), np.int64)
         for k in np.unique(part):
             held[part == k] = _mapped(model.word_files[k])["count"][first[heads[part == k]] - model.begins[k]]
         share = np.clip(np.rint(-np.log10(n / np.repeat(held, types)) / STEP), 0, 65535).astype(np.uint16)
-        side = -(-model.vocabulary // model.grid) + 1
-        path = written_file(folder, ".pairs", *levels.to_parts(levels.encode(key, side * side) | {"share": share}))
+        level = levels.encode_children(model.within(first), model.within(second), -(-model.vocabulary // model.grid) + 1)
+        path = written_file(folder, ".pairs", *levels.to_parts(level | {"share": share}))
         out = _packed(part, {"words": first[heads], "types": types})
         return pa.table({
             "shard": pa.array([int(table["shard"][0].as_py()), *([None] * len(out))], pa.int64()), "path": pa.array([path, *([None] * len(out))]),
