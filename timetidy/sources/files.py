@@ -133,22 +133,24 @@ def json_array_sink(
 ) -> None:
     """Write one JSON array of objects per shard (one file per ``shard_by`` value).
 
-    Rows are hash-partitioned by shard and sorted by ``order_by`` inside it; a window marks
-    each shard's first and last object, which carry the array's brackets, so every line is
+    The tasks that read the rows also format them; the objects are then hash-partitioned by shard and
+    sorted by ``order_by``, so a large shard's task only copies text. A window marks each shard's first and last object, which carry the array's brackets, so every line is
     an object and the file as a whole is one valid array. The shuffle is the only one, and no
     shard is ever collected into memory: the window and the writer both stream sorted rows.
     Without ``shard_by`` all rows form one array (and an empty table gives ``[]``).
     """
     columns = list(columns) if columns is not None else list(df.columns)
     shard = _shard_name(F.col(shard_by).cast("string")) if shard_by else F.lit("all")
-    order = [F.col(c) for c in order_by] or [F.lit(0)]
-    w = Window.partitionBy(SHARD_COLUMN).orderBy(*order)
-    rows = df.select(shard.alias(SHARD_COLUMN), *[F.col(c) for c in set(columns) | set(order_by)])
+    places = [f"_place{i}" for i in range(len(order_by))]
+    w = Window.partitionBy(SHARD_COLUMN).orderBy(*(places or [F.lit(0)]))
+    rows = df.select(
+        shard.alias(SHARD_COLUMN), json_record(columns).alias("_object"), *[F.col(c).alias(p) for c, p in zip(order_by, places)]
+    )
     rows = rows.select(
         SHARD_COLUMN,
         F.concat(
             F.when(F.row_number().over(w) == 1, F.lit("[")).otherwise(F.lit(",")),
-            json_record(columns),
+            F.col("_object"),
             F.when(F.lead(F.lit(1)).over(w).isNull(), F.lit("]")).otherwise(F.lit("")),
         ).alias("value"),
     )
