@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from timetidy.operators.clock_repair import repaired_clocks
 from timetidy.plans import flights
 from timetidy.plans import flights_sql as S
 
@@ -30,6 +31,7 @@ CASES = [
     (flights.overnight_arrivals, S.OVERNIGHT_ARRIVALS_SQL),
     (flights.overnight_corrected_arrivals, S.OVERNIGHT_CORRECTED_ARRIVALS_SQL),
     (flights.flight_time_consistency, S.FLIGHT_TIME_CONSISTENCY_SQL),
+    (flights.flight_clock_repair, S.FLIGHT_CLOCK_REPAIR_SQL),
     (flights.cancellation_consistency, S.CANCELLATION_CONSISTENCY_SQL),
     (flights.flight_latest_records, S.FLIGHT_LATEST_RECORDS_SQL),
     (flights.flight_revision_diffs, S.FLIGHT_REVISION_DIFFS_SQL),
@@ -45,3 +47,20 @@ CASES = [
 def test_flight_job_matches_sql(spark, data_root, scale, job, sql):
     tables = os.path.join(data_root, scale)
     assert_same(job(spark, tables), tables, sql)
+
+
+def test_repaired_rows_differ_only_in_agreed_clocks(spark):
+    names = ["SCHEDULED_DEPARTURE", "DEPARTURE_DELAY", "DEPARTURE_TIME", "TAXI_OUT", "WHEELS_OFF", "WHEELS_ON", "TAXI_IN",
+             "ARRIVAL_TIME", "ARRIVAL_DELAY", "SCHEDULED_ARRIVAL", "REMARKS"]
+    # Made-up rows: midnight on both sides, a repair by way of an unusable clock, a contradiction, and nothing to go by.
+    rows = [
+        ("2350", "10", None, "5", "0005", "2350", "10", "2400", "0", "x", "a"),
+        ("0930", "-5", "?", "12", "", "1100", "", "", "99999999999999999999", None, None),
+        ("0930", "0", "", "10", "1000", None, None, None, None, None, "c"),
+    ]
+    found = repaired_clocks(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))).collect()
+    assert [tuple(r) for r in found] == [
+        ("2350", "10", "2400", "5", "0005", "2350", "10", "2400", "0", "0000", "a"),
+        ("0930", "-5", "0925", "12", "0937", "1100", "", "", "99999999999999999999", None, None),
+        ("0930", "0", "", "10", "1000", None, None, None, None, None, "c"),
+    ]

@@ -26,6 +26,7 @@ from ..functions.clock import (
     strict_clock_minutes,
 )
 from ..functions.numeric import hash_bucket32
+from ..operators.clock_repair import REPAIRS, repaired_clocks, with_clock_repairs
 from ..operators.columns import drop_leading_columns, rewrite_columns, row_to_record
 from ..operators.flight_clocks import (
     convert_timestamps,
@@ -43,7 +44,7 @@ from ..operators.flights import (
     unpivot_clocks,
 )
 from ..schema import CLOCK_COLUMNS, FILE_COLUMNS, NATURAL_KEY
-from ..sources.tables import read_table, spread_rows
+from ..sources.tables import new_output_dir, read_table, spread_rows
 
 
 def _flights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,6 +277,16 @@ def flight_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def flight_clock_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable clocks that the flight's other clocks and stated minutes imply.
+
+    All delivered rows are written with the agreed repairs in place, ready for the timestamp conversion.
+    """
+    fr = _flights(spark, tables_dir)
+    repaired_clocks(fr).write.parquet(new_output_dir(spark, "repaired-clocks"))
+    return with_clock_repairs(fr).select("source_file", "source_line", F.inline(REPAIRS))
+
+
 def cancellation_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airline: cancelled flights with an arrival or without a reason, flown ones with a reason."""
     fr = _flights(spark, tables_dir)

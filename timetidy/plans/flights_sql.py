@@ -192,6 +192,32 @@ FLIGHT_TIME_CONSISTENCY_SQL = (
     + ") WHERE diff IS NOT NULL AND fig IS NOT NULL GROUP BY ALL"
 )
 
+# Per clock: what each other clock of the airport implies for it, and its text at midnight.
+_DD, _TO, _TI, _AD = (f"({figure(f)} % 1440)" for f in ("DEPARTURE_DELAY", "TAXI_OUT", "TAXI_IN", "ARRIVAL_DELAY"))
+_SD, _DT, _WO, _WN, _SA, _AT = (
+    strict_minutes(c)
+    for c in ("SCHEDULED_DEPARTURE", "DEPARTURE_TIME", "WHEELS_OFF", "WHEELS_ON", "SCHEDULED_ARRIVAL", "ARRIVAL_TIME")
+)
+_IMPLIED = (
+    ("SCHEDULED_DEPARTURE", _SD, f"{_DT} - {_DD}", f"{_WO} - {_TO} - {_DD}", "0000"),
+    ("DEPARTURE_TIME", _DT, f"{_SD} + {_DD}", f"{_WO} - {_TO}", "2400"),
+    ("WHEELS_OFF", _WO, f"{_DT} + {_TO}", f"{_SD} + {_DD} + {_TO}", "2400"),
+    ("WHEELS_ON", _WN, f"{_AT} - {_TI}", f"{_SA} + {_AD} - {_TI}", "2400"),
+    ("SCHEDULED_ARRIVAL", _SA, f"{_AT} - {_AD}", f"{_WN} + {_TI} - {_AD}", "0000"),
+    ("ARRIVAL_TIME", _AT, f"{_WN} + {_TI}", f"{_SA} + {_AD}", "2400"),
+)
+
+FLIGHT_CLOCK_REPAIR_SQL = (
+    "SELECT source_file, source_line, clock_column, value, CASE WHEN a <> b THEN NULL WHEN coalesce(a, b) = 0 THEN midnight "
+    "ELSE printf('%02d%02d', coalesce(a, b) // 60, coalesce(a, b) % 60) END AS repaired FROM ("
+    + " UNION ALL ".join(
+        f"SELECT source_file, source_line, '{c}' AS clock_column, {c} AS value, (({a}) % 1440 + 1440) % 1440 AS a, "
+        f"(({b}) % 1440 + 1440) % 1440 AS b, '{midnight}' AS midnight FROM flight_records WHERE {own} IS NULL"
+        for c, own, a, b, midnight in _IMPLIED
+    )
+    + ") WHERE a IS NOT NULL OR b IS NOT NULL"
+)
+
 CANCELLATION_CONSISTENCY_SQL = (
     "SELECT AIRLINE, count(*) AS n_rows, count(*) FILTER (WHERE CANCELLED = '1') AS n_cancelled, "
     f"count(*) FILTER (WHERE CANCELLED = '1' AND NOT {blank('ARRIVAL_TIME')}) AS n_cancelled_with_arrival, "
