@@ -62,11 +62,12 @@ def test_similar_vectors_against_all_pairs(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("size", [64, 200])
-def test_pairs_at_the_threshold_meet_outside_the_fitted_sample(spark, size):
+@pytest.mark.parametrize(("size", "common"), [(64, 0), (200, 0), (64, 1)])
+def test_pairs_at_the_threshold_meet_outside_the_fitted_sample(spark, size, common):
+    """Also where all vectors lean one way: with ``common`` 1 two of them have a cosine of about 0.5."""
     draw = np.random.default_rng(4)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
-    one = unit(draw.normal(size=(1500, size)))
+    one = unit(unit(draw.normal(size=(1500, size))) + common * unit(draw.normal(size=(1, size))))
     aside = draw.normal(size=one.shape)
     two = 0.981 * one + np.sqrt(1 - 0.981**2) * unit(aside - (aside * one).sum(1, keepdims=True) * one)
     rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([one, two]))]

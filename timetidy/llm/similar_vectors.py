@@ -1,7 +1,8 @@
 """Linking near-copies among labelled vectors.
 
 Vectors become balanced binary codes by iterative quantisation: a rotation, learned on a bounded
-sample, that moves every component away from zero. Codes are cut into parts, one table per part,
+sample, that moves every component away from zero. What the vectors have in common is taken off first,
+or most signs would be equal. Codes are cut into parts, one table per part,
 and vectors with equal label meet if a part is equal or differs in one bit: each vector lives in the
 bucket of its own part and visits those that lack one of its set bits. There the original vectors
 decide. Large buckets are compared block by block, and a task returns one row per vector, never pairs.
@@ -19,24 +20,51 @@ from timetidy.llm.storage import stored
 from timetidy.sources.tables import read_table
 
 PART_BITS = 13
-LEAST_TABLES, MOST_TABLES = 4, 8  # at cosine 0.98 a table misses about one pair in five, so eight miss almost none
+LEAST_TABLES, MOST_TABLES = 4, 16
+MISSED = 1e-3  # share of pairs at the threshold that all tables together may miss
 BLOCK_ROWS = 1_500
 
 
-def learn_rotation(vectors: np.ndarray, rounds: int = 50) -> np.ndarray:
+def learn_rotation(vectors: np.ndarray, seed: int = 3, rounds: int = 50) -> np.ndarray:
     """The rotation whose signs stay closest to the vectors."""
     size = vectors.shape[1]
-    rotation = np.linalg.qr(np.random.default_rng(3).normal(size=(size, size)))[0]
+    rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
     for _ in range(rounds):
         left, _, right = np.linalg.svd(vectors.T @ np.where(vectors @ rotation >= 0, 1.0, -1.0))
         rotation = left @ right
     return rotation
 
 
-def code_tables(size: int) -> list[np.ndarray]:
-    """The components of vectors of a length whose signs make up each table's part."""
-    tables = min(max(-(-size // PART_BITS), LEAST_TABLES), MOST_TABLES)
-    return np.array_split(np.arange(min(size, tables * PART_BITS)), tables)
+def tables_needed(spread: float, least: float, width: int) -> float:
+    """How many tables of ``width`` bits find pairs at cosine ``least``.
+
+    ``spread`` is the usual length of what is left of a unit vector without the common part: the
+    shorter it is, the more signs differ between two vectors of a pair.
+    """
+    half = np.sqrt((1 - least) / 2) / max(spread, 1e-9)
+    differ = 2 * np.arcsin(min(half, 1)) / np.pi
+    met = (1 - differ) ** width + width * differ * (1 - differ) ** (width - 1)
+    return np.log(MISSED) / np.log(max(1 - met, 1e-9)) if met > 0 else np.inf
+
+
+def learn_codes(vectors: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The common part of unit vectors, the directions whose signs make a code, and each table's signs.
+
+    Where most vectors are near-copies of one another, the common part is what lets them meet, and it
+    stays.
+    """
+    size = vectors.shape[1]
+    usual = min(max(-(-size // PART_BITS), LEAST_TABLES), 8)
+    width = min(PART_BITS, max(size // usual, 1))
+    centre = vectors.mean(0) if len(vectors) else np.zeros(size)
+    needed = tables_needed(np.sqrt(max(1 - centre @ centre, 0)), least, width)
+    if needed > MOST_TABLES:
+        centre, needed = np.zeros(size), usual
+    tables = max(usual, int(np.ceil(needed)))
+    turns = max(1, -(-tables * width // size))
+    rotations = [learn_rotation(vectors - centre, 3 + k) if len(vectors) else np.eye(size) for k in range(turns)]
+    bits = min(size * turns, tables * PART_BITS)
+    return centre, np.concatenate(rotations, 1), np.array_split(np.arange(bits), tables)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -113,11 +141,11 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, sample: int = 5_000
     lengths = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
     total = distinct.count()
     drawn = distinct.where(F.pmod(F.xxhash64("key"), F.lit(max(total, 1))) < sample).select("embedding")
-    rotations = {}
+    codes = {}
     for size in lengths:
         found = drawn.where(F.size("embedding") == size).toArrow()["embedding"]
-        rotations[size] = learn_rotation(_matrix(found)) if len(found) else np.eye(size)
-    broadcast = vectors.sparkSession.sparkContext.broadcast(rotations)
+        codes[size] = learn_codes(_matrix(found) if len(found) else np.zeros((0, size)), least)
+    broadcast = vectors.sparkSession.sparkContext.broadcast(codes)
 
     @F.pandas_udf("array<bigint>")
     def code_parts(column):
@@ -126,8 +154,10 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, sample: int = 5_000
         for n in np.unique(size):
             mine = np.flatnonzero(size == n)
             unit = np.stack(column.iloc[mine].to_list())
-            bits = unit / np.abs(unit).max(1, keepdims=True) @ broadcast.value[n] >= 0
-            for k, places in enumerate(code_tables(n)):
+            unit = unit / np.abs(unit).max(1, keepdims=True)
+            centre, directions, tables = broadcast.value[n]
+            bits = (unit / np.linalg.norm(unit, axis=1, keepdims=True) - centre) @ directions >= 0
+            for k, places in enumerate(tables):
                 part = np.zeros(len(mine), np.int64)
                 for place in places:
                     part = part * 2 + bits[:, place]
