@@ -71,15 +71,13 @@ def flight_versions(df: DataFrame) -> DataFrame:
     ``valid_to`` the flight's next one, NULL for the version that still holds.
     """
     keyed = with_natural_key(df)
-    version = [*NATURAL_KEY, "delivered_at"]
-    rest = [c for c in keyed.columns if c not in version]
-    winner = F.max_by(F.struct(*rest), F.struct("source_file", "source_line")).alias("_w")
-    rows = keyed.groupBy(*version).agg(winner)
-    later = F.lead("delivered_at").over(Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at"))
-    return rows.select(
-        *[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in keyed.columns],
-        F.col("delivered_at").alias("valid_from"),
-        later.alias("valid_to"),
+    # In this order a delivery's last row is the one that wins, and the row after it the next delivery.
+    order = Window.partitionBy(*NATURAL_KEY).orderBy("delivered_at", "source_file", "source_line")
+    rows = keyed.select(
+        "*", F.lead("delivered_at").over(order).alias("_next"), F.lead(F.lit(1)).over(order).isNull().alias("_last")
+    )
+    return rows.where(F.col("_last") | ~F.col("_next").eqNullSafe(F.col("delivered_at"))).select(
+        *keyed.columns, F.col("delivered_at").alias("valid_from"), F.col("_next").alias("valid_to")
     )
 
 
