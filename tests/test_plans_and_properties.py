@@ -35,6 +35,11 @@ def test_conversions_are_short_enough_to_compile(spark, small):
         assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
 
 
+def test_versions_and_their_differences_shuffle_the_rows_once(spark, small):
+    for job in (flights.flight_history, flights.flight_revision_diffs):
+        assert _plan(job(spark, small)).count("Exchange hashpartitioning") == 1, job.__name__
+
+
 def test_connections_are_paired_without_sending_a_side_through_the_driver(spark, small):
     plan = _plan(routes.missed_connections(spark, small))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
