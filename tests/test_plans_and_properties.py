@@ -40,6 +40,11 @@ def test_versions_and_their_differences_shuffle_the_rows_once(spark, small):
         assert _plan(job(spark, small)).count("Exchange hashpartitioning") == 1, job.__name__
 
 
+def test_previews_compare_whole_rows_only_where_files_begin(spark, small):
+    plan = _plan(flights.file_previews(spark, small))
+    assert "BroadcastHashJoin" in plan and "min_by" not in plan
+
+
 def test_connections_are_paired_without_sending_a_side_through_the_driver(spark, small):
     plan = _plan(routes.missed_connections(spark, small))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
