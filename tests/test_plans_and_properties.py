@@ -35,6 +35,17 @@ def test_conversions_are_short_enough_to_compile(spark, small):
         assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size()))
 
 
+def test_typed_flights_and_clock_reports_are_short_enough_to_compile(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        for job in (routes.flight_typed_table, flights.flight_time_consistency, flights.flight_clock_validation):
+            stages = job(spark, small)._jdf.queryExecution().debug().codegenToSeq()
+            assert stages.size()
+            assert all(stages.apply(i)._3().maxMethodCodeSize() < 8000 for i in range(stages.size())), job.__name__
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_versions_and_their_differences_shuffle_the_rows_once(spark, small):
     for job in (flights.flight_history, flights.flight_revision_diffs):
         assert _plan(job(spark, small)).count("Exchange hashpartitioning") == 1, job.__name__

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.clock import figure_int, hhmm_to_timestamp, parse_int
+from ..functions.clock import figure_int, parse_int
 from ..schema import CLOCK_COLUMNS, NATURAL_KEY
-from .flight_clocks import flight_midnight, timestamps_convert
+from .flight_clocks import with_clock_minutes
 
 
 def row_digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -162,6 +162,11 @@ def roll_forward_days(ts: Column, floor_ts: Column) -> Column:
     return F.timestamp_add("DAY", days, ts)
 
 
+def _on_or_after(minutes: Column, floor: Column) -> Column:
+    """:func:`roll_forward_days` for minute offsets from one midnight."""
+    return minutes + 1440 * F.greatest(F.lit(0), F.ceil((floor - minutes) / F.lit(1440)))
+
+
 def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
     """Text flight rows as a typed table: dates, timestamps, integers, booleans, airport codes.
 
@@ -171,8 +176,6 @@ def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
     scheduled_arrival likewise against scheduled_departure. Airports given as a sequence id
     become their code; TAIL_NUMBER is trimmed, '' becoming NULL.
     """
-    rows = df.where(timestamps_convert(df))
-    rows = rows.select("*", flight_midnight(rows).alias("_midnight"))
     names = {
         "SCHEDULED_DEPARTURE": "scheduled_departure",
         "DEPARTURE_TIME": "departure",
@@ -181,13 +184,14 @@ def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
         "SCHEDULED_ARRIVAL": "scheduled_arrival",
         "ARRIVAL_TIME": "arrival",
     }
-    rows = rows.select("*", *[hhmm_to_timestamp(F.col("_midnight"), rows[c]).alias(f"_{n}") for c, n in names.items()])
+    rows = with_clock_minutes(df, tuple(names))
+    minutes = {n: F.get("_minutes", F.lit(k)) for k, n in enumerate(names.values())}
     # Each later clock is compared with the nearest earlier non-null one, after its own move.
-    ref = F.col("_departure")
+    ref = minutes["departure"]
     for n in ("wheels_off", "wheels_on", "arrival"):
-        rows = rows.withColumn(f"_{n}", roll_forward_days(F.col(f"_{n}"), ref))
-        ref = F.coalesce(F.col(f"_{n}"), ref)
-    rows = rows.withColumn("_scheduled_arrival", roll_forward_days(F.col("_scheduled_arrival"), F.col("_scheduled_departure")))
+        minutes[n] = _on_or_after(minutes[n], ref)
+        ref = F.coalesce(minutes[n], ref)
+    minutes["scheduled_arrival"] = _on_or_after(minutes["scheduled_arrival"], minutes["scheduled_departure"])
     rows = with_airport_codes(rows, airports)
     tail = F.trim(F.col("TAIL_NUMBER"))
     return rows.select(
@@ -199,7 +203,7 @@ def typed_flights(df: DataFrame, airports: DataFrame) -> DataFrame:
         F.when(tail != "", tail).alias("tail_number"),
         "origin",
         "destination",
-        *[F.col(f"_{n}").alias(n) for n in names.values()],
+        *[F.timestamp_add("MINUTE", minutes[n], F.col("_midnight")).alias(n) for n in names.values()],
         parse_int(F.col("DEPARTURE_DELAY")).try_cast("int").alias("departure_delay"),
         parse_int(F.col("ARRIVAL_DELAY")).try_cast("int").alias("arrival_delay"),
         parse_int(F.col("DISTANCE")).try_cast("int").alias("distance"),
