@@ -128,6 +128,12 @@ def test_spelling_forms_against_all_pairs(spark):
     assert spelling_forms(words.limit(0)).count() == 0
 
 
+def test_spelling_forms_send_no_words_through_the_driver(spark):
+    words = spark.createDataFrame([("letters",)] * 20 + [("leters",)] * 2 + [("lettters",)] * 2, "word string")
+    plan = spelling_forms(words, shortest=5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_letter_runs_are_whole(spark):
     docs = spark.createDataFrame([(1, "Straßen-NAMEN, 7x élan"), (2, None)], "doc_id int, text string")
     assert [r.word for r in letter_runs(docs).collect()] == ["straßen", "namen", "x", "élan"]

@@ -21,6 +21,15 @@ from timetidy.llm.storage import stored
 LETTER_NODES = 3  # nodes up to this depth are numbered by their letters, as so few are shared by very many words
 
 
+def _matching(table: DataFrame) -> DataFrame:
+    """``table`` as one side of a join whose sides both grow with the words.
+
+    Files and shuffled rows are small once compressed, and Spark goes by that size when it sends one
+    side whole through the driver; their rows in memory take a hundred times as much.
+    """
+    return table.hint("merge")
+
+
 def letter_runs(docs: DataFrame, shortest: int = 1) -> DataFrame:
     """Every run of Latin letters in ``docs`` (doc_id, text), with A-Z in lower case: (doc_id, word).
 
@@ -50,7 +59,7 @@ def _nodes(words: DataFrame) -> DataFrame:
         F.struct(F.lit(False).alias("forward"), F.expr("right(word, depth)").alias("part")),
     )))
     numbers = deep.groupBy("forward", "part").agg(F.min("id").alias("node"))
-    deep = deep.join(numbers, ["forward", "part"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("depth", "forward", "node"))).alias("deep"))
+    deep = deep.join(_matching(numbers), ["forward", "part"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("depth", "forward", "node"))).alias("deep"))
 
     def path(forward: bool) -> Column:
         ends = (lambda d: F.expr(f"left(word, {d})")) if forward else (lambda d: F.expr(f"right(word, {d})"))
@@ -58,7 +67,7 @@ def _nodes(words: DataFrame) -> DataFrame:
         far = F.transform(F.filter("deep", lambda x: x["forward"] == forward), lambda x: x["node"])
         return F.concat(near, F.coalesce(far, F.array().cast("array<long>")))
 
-    return words.join(deep, "id", "left").select("id", "n", "word", path(True).alias("ahead"), path(False).alias("behind"))
+    return words.join(_matching(deep), "id", "left").select("id", "n", "word", path(True).alias("ahead"), path(False).alias("behind"))
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     while True:
         onward = forms.select(F.col("id").alias("root"), F.col("root").alias("further"))
         forms = stored(
-            forms.join(onward, "root", "left")
+            forms.join(_matching(onward), "root", "left")
             .select("id", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved")), "spelling-roots",
         )
         if forms.where("moved").isEmpty():
@@ -122,11 +131,12 @@ def spelling_forms(words: DataFrame, shortest: int = 7, least: int = 2, ratio: i
     # Numbered in order, so that the smaller of two ids is the first word by code point.
     words = stored(counts.orderBy("word").select(F.monotonically_increasing_id().alias("id"), "word", "n"), "spellings")
     found = stored(_neighbours(words), "near-spellings")
-    forms = found.join(words, "id").where(F.col("best.n") >= ratio * F.col("n")).select("id", (-F.col("best.last")).alias("form_id"), F.col("best.n").alias("form_n"))
+    forms = found.join(_matching(words), "id").where(F.col("best.n") >= ratio * F.col("n")).select("id", (-F.col("best.last")).alias("form_id"), F.col("best.n").alias("form_n"))
     forms = stored(forms, "spelling-forms")
-    named = lambda column: words.select(F.col("id").alias(f"{column}_id"), F.col("word").alias(column))
-    linked = forms.join(_roots(forms.select("id", F.col("form_id").alias("root"))).withColumnRenamed("root", "root_id"), "id")
+    named = lambda column: _matching(words.select(F.col("id").alias(f"{column}_id"), F.col("word").alias(column)))
+    roots = _roots(forms.select("id", F.col("form_id").alias("root"))).withColumnRenamed("root", "root_id")
+    linked = forms.join(_matching(roots), "id")
     linked = linked.join(named("form"), "form_id").join(named("root"), "root_id").select("id", "form", "form_n", "root")
-    return words.join(found, "id", "left").join(linked, "id", "left").select(
+    return words.join(_matching(found), "id", "left").join(_matching(linked), "id", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form", "form_n", F.coalesce("root", "word").alias("root")
     )
