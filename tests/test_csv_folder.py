@@ -50,3 +50,9 @@ def test_a_wrong_file_fails_by_name(spark, tmp_path, content, reason):
     (tmp_path / "wrong.csv").write_text(content)
     with pytest.raises(Exception, match=rf"{reason}.*wrong\.csv"):
         read_csv_folder(spark, str(tmp_path), ["A"], required=["A"]).collect()
+
+
+def test_an_empty_first_cell_is_a_cell(spark, tmp_path):
+    # Made-up records for the test, with and without quotes.
+    (tmp_path / "in.csv").write_text('Y,M,D,A\n,2,3,x\n,,,"a,b"\n')
+    assert sorted(map(tuple, read_csv_folder(spark, str(tmp_path), ["A"]).collect())) == [("", "", "", "a,b"), ("", "2", "3", "x")]

@@ -31,9 +31,13 @@ def flight_folder_timestamps(spark: SparkSession, folder: str, rejects_dir: str)
     """A folder of CSV deliveries with clocks as ISO timestamps, one large file among them.
 
     Columns come from each file's own header. Records with a clock that cannot be converted are
-    written to ``rejects_dir`` as CSV, once per such clock and with the reason.
+    written to ``rejects_dir`` as CSV, once per such clock and with the reason. The parsed records are
+    kept in the shared folder, so that both outputs come from one pass over the files.
     """
     columns = [*FILE_COLUMNS[3:], "source_file", "source_line"]
-    rows = read_csv_folder(spark, folder, columns, required=CLOCK_COLUMNS)
+    parsed = read_csv_folder(spark, folder, columns, required=CLOCK_COLUMNS)
+    kept = new_output_dir(spark, "parsed-records")
+    parsed.write.parquet(kept)
+    rows = spark.read.schema(parsed.schema).parquet(kept)
     csv_sink(timestamp_rejects(rows), rejects_dir)
     return convert_timestamps(rows)

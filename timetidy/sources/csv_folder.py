@@ -35,7 +35,8 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count("*").alias("n")).select(
         "file_name", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift")
     )
-    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+    # One row per split: small enough to send to every task, so that the text itself stays where it is read.
+    return lines.join(F.broadcast(splits), ["file_name", "split"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def _fail_if(bad: Column, message: str, value: Column) -> Column:
@@ -66,12 +67,10 @@ def read_csv_folder(spark: SparkSession, path: str, columns: Sequence[str], requ
         "file_name", split_cells(F.regexp_replace(unmarked, r"\r\z", "")).alias("names")
     ).select("file_name", F.size("names").alias("width"), places.alias("places"))
 
-    rows = found.where("line_no > 1 AND record <> ''").select("file_name", split_cells(F.col("record")).alias("cells")).join(headers, "file_name")
+    rows = found.where("line_no > 1 AND record <> ''").select("file_name", split_cells(F.col("record")).alias("cells")).join(F.broadcast(headers), "file_name")
     rows = rows.select("places", _fail_if(F.size("cells") != F.col("width"), "a record has more or fewer cells than the header", F.col("cells")).alias("cells"))
-    return rows.select(
+    placed = F.transform("places", lambda place: F.when(place >= DATE_CELLS, F.get("cells", place)).otherwise(F.lit("")))
+    return rows.select("cells", placed.alias("placed")).select(
         *[F.get("cells", F.lit(k)).alias(name) for k, name in enumerate(("YEAR", "MONTH", "DAY"))],
-        *[
-            F.when(F.get("places", F.lit(k)) >= DATE_CELLS, F.get("cells", F.get("places", F.lit(k)))).otherwise(F.lit("")).alias(c)
-            for k, c in enumerate(columns)
-        ],
+        *[F.get("placed", F.lit(k)).alias(c) for k, c in enumerate(columns)],
     )

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from ..operators.series import DEFAULT_BLOCK, forward_fill, previous_row, running_sum
 from ..schema import FILE_COLUMNS
 
-# One CSV cell at the start of the record or after a comma: a quoted cell (quotes doubled
+# One CSV cell after a comma: a quoted cell (quotes doubled
 # inside, perhaps followed by plain text) or an unquoted run without commas. A quote that is never
 # closed takes the rest of the record. Possessive quantifiers keep long cells cheap.
 _QUOTED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:\A|,)({_QUOTED}(?:"[^,]*+)?|[^,]*+)'
+_CELL = rf',({_QUOTED}(?:"[^,]*+)?|[^,]*+)'
 _ENDS_OPEN = rf'\A(?:(?:{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+{_QUOTED}\z'
 
 
@@ -46,8 +46,11 @@ def split_cells(record: F.Column) -> F.Column:
         inside = F.regexp_replace(F.substring(quoted, F.lit(2), F.length(quoted)), '""', '"')
         return F.concat(inside, F.substring(cell, F.length(quoted) + 2, F.length(cell)))
 
-    raw = F.regexp_extract_all(record, F.lit(_CELL), 1)
-    return F.transform(raw, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
+    # The comma put before the record lets a first cell be found like any other, also an empty one.
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL), 1)
+    cells = F.transform(raw, lambda c: F.when(c.startswith('"'), unquoted(c)).otherwise(c))
+    # Most records hold no quote, and are split many times faster at their commas.
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ",", -1))
 
 
 def _open_spans(lines: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +94,7 @@ def records(lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
         spans.select("file_name", "start", "end", F.explode(F.sequence(F.floor(F.col("start") / block_size), F.floor(F.col("end") / block_size))).alias("_blk"))
         .groupBy("file_name", "_blk").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
     )
-    placed = lines.withColumn("_blk", blk).join(per_block, ["file_name", "_blk"], "left").join(tails, "file_name", "left")
+    placed = lines.withColumn("_blk", blk).join(per_block, ["file_name", "_blk"], "left").join(F.broadcast(tails), "file_name", "left")
     own = F.filter("_spans", lambda s: F.col("line_no").between(s["start"], s["end"]))
     start = F.coalesce(F.get(own, F.lit(0))["start"], F.when(F.col("line_no") >= F.col("tail"), F.col("tail")))
     placed = placed.select("file_name", "line_no", "line", start.alias("_record"))
