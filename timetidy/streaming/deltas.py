@@ -14,7 +14,8 @@ State lives in three tables under ``state_dir``, all keyed by sensor and *segmen
 A micro-batch rebuilds, for each sensor it touches, only the segments from the earliest one it
 touches onwards: their start is the recorded end state of the sensor's previous segment (or
 the sensor's start), the rebuild is the blocked bounded running sum, and the rebuilt
-partitions replace the old ones (dynamic partition overwrite). A message arriving after later
+partitions replace the old ones (dynamic partition overwrite). Rows come together by segment before
+they are written, so a batch adds one file to each segment, however many tasks it has. A message arriving after later
 sequence numbers therefore revises every level after it, a resent message changes nothing,
 and the work per batch is bounded by how far back messages arrive, not by a sensor's history.
 Joins on the partition columns let Spark prune the partitions a batch does not need.
@@ -107,7 +108,7 @@ def rebuild_from(spark: SparkSession, state_dir: str, touched: DataFrame, batch_
         "_level", F.col("step").alias("_d"), "sensor_id",
         F.floor(F.col("seq") / SEGMENT).cast("bigint").alias("segment"),
         F.least("_hi", F.greatest("_lo", F.col("_level") + F.col("step"))).alias("_after"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).repartition("sensor_id", "segment").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
             levels.drop("_after").write.mode("overwrite")
@@ -149,7 +150,7 @@ def start_delta_level_stream(
         kept = batch.select(
             "sensor_id", "seq", "ts", "delta", "received_at",
             F.floor(F.col("seq") / SEGMENT).cast("bigint").alias("segment"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        ).repartition("sensor_id", "segment").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             kept.write.mode("append").partitionBy("sensor_id", "segment").parquet(messages_dir)
             span = kept.groupBy("sensor_id").agg(F.min("segment").alias("first_segment"), F.max("segment").alias("_top"))
