@@ -48,7 +48,8 @@ def latest_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     Key columns come back normalised (integers, trimmed text); the rest unchanged. Built as a
     ``max_by`` aggregation, so partial aggregation runs map-side and a hot key costs no more
     than a cold one. Only the key and ``columns`` are returned where these are named; a report
-    should name them, as the aggregation carries every column that it returns.
+    should name them, as the aggregation carries every column that it returns. Rows are grouped by a
+    hash of the key first, so that sorting them seldom has to compare whole keys.
     """
     if columns is not None:
         needed = {*NATURAL_KEY, *columns, "delivered_at", "source_file", "source_line"}
@@ -59,7 +60,7 @@ def latest_records(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
         F.struct(*[keyed[c] for c in rest]),
         F.struct(keyed["delivered_at"], keyed["source_file"], keyed["source_line"]),
     )
-    out = keyed.groupBy(*NATURAL_KEY).agg(winner.alias("_w"))
+    out = keyed.groupBy(F.xxhash64(*NATURAL_KEY).alias("_hash"), *NATURAL_KEY).agg(winner.alias("_w"))
     return out.select(*[F.col(f"_w.{c}").alias(c) if c in rest else F.col(c) for c in keyed.columns])
 
 

@@ -84,7 +84,7 @@ def previous_row(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     values: Sequence[str],
     prefix: str = "prev_",
 ) -> DataFrame:
@@ -94,9 +94,13 @@ def previous_row(
     a timestamp). Within a block a lag window finds the preceding row; the first row of a block
     takes the last row of the nearest earlier non-empty block. Each block's last row comes from
     the same window (its ``lead`` is empty), and only those rows, one per block, are ordered
-    per series.
+    per series. Without a ``block`` each series is ordered whole, in a single shuffle: for series that
+    stay short however much data there is, such as those of one day.
     """
     keys, order, values = list(keys), list(order), list(values)
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(*order)
+        return df.select("*", *[F.lag(v).over(whole).alias(f"{prefix}{v}") for v in values])
     rows = df.withColumn("_blk", block)
     w_in = Window.partitionBy(*keys, "_blk").orderBy(*order)
     lagged = rows.select(
@@ -267,7 +271,7 @@ def running_sum(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    block: Column,
+    block: Column | None,
     value: str,
     out: str,
     inclusive: bool = True,
@@ -275,11 +279,14 @@ def running_sum(
     """Add ``out``: the sum of ``value`` over the rows of the series up to this row (or before it).
 
     Blocked like :func:`previous_row`: a windowed sum inside each block plus the total of all
-    earlier blocks, taken from a per-block summary.
+    earlier blocks, taken from a per-block summary. Without a ``block`` each series is summed whole.
     """
     keys = list(keys)
-    rows = df.withColumn("_blk", block)
     hi = 0 if inclusive else -1
+    if block is None:
+        whole = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
+        return df.select("*", F.coalesce(F.sum(value).over(whole), F.lit(0)).alias(out))
+    rows = df.withColumn("_blk", block)
     w_in = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, hi)
     inside = rows.withColumn("_in", F.coalesce(F.sum(value).over(w_in), F.lit(0)))
     totals = rows.groupBy(*keys, "_blk").agg(F.sum(value).alias("_t"))
