@@ -10,7 +10,7 @@ so the chosen model is never worse there than the airline median alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.clock import is_valid_hhmm, parse_int
@@ -50,26 +50,41 @@ def model_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _medians(train: DataFrame, keys: tuple[str, ...], level: int) -> DataFrame:
+def _median_name(keys: tuple[str, ...]) -> str:
+    return "_median_" + "_".join(keys)
+
+
+def _medians(train: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return (
         train.groupBy(*keys)
-        .agg(F.percentile_approx("label", 0.5, 10_000).alias(f"_p{level}"), F.count(F.lit(1)).alias(f"_n{level}"))
-        .where(F.col(f"_n{level}") >= (MIN_GROUP if len(keys) > 1 else 1))
-        .drop(f"_n{level}")
+        .agg(F.percentile_approx("label", 0.5, 10_000).alias(_median_name(keys)), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= (MIN_GROUP if len(keys) > 1 else 1))
+        .drop("_n")
     )
 
 
+def _with_medians(train: DataFrame, rows: DataFrame, chains) -> DataFrame:
+    """``rows`` with the median of ``train`` for each grouping of ``chains``, worked out once each."""
+    for keys in dict.fromkeys(keys for chain in chains for keys in chain):
+        rows = rows.join(_medians(train, keys), list(keys), "left")
+    return rows
+
+
+def _prediction(chain) -> Column:
+    """The median of the finest group along ``chain`` that has one."""
+    return F.coalesce(*[F.col(_median_name(keys)) for keys in chain], F.lit(0.0)).cast("double")
+
+
 def predict(train: DataFrame, rows: DataFrame, chain) -> DataFrame:
     """``rows`` with ``predicted_delay`` from the backed-off medians of ``train`` along ``chain``."""
-    out = rows
-    for level, keys in enumerate(chain):
-        out = out.join(_medians(train, keys, level), list(keys), "left")
-    pred = F.coalesce(*[F.col(f"_p{i}") for i in range(len(chain))], F.lit(0.0))
-    return out.withColumn("predicted_delay", pred.cast("double")).drop(*[f"_p{i}" for i in range(len(chain))])
+    return _with_medians(train, rows, [chain]).select(*rows.columns, _prediction(chain).alias("predicted_delay"))
 
 
-def _mae(df: DataFrame) -> float:
-    return df.agg(F.avg(F.abs(F.col("predicted_delay") - F.col("label")))).first()[0] or 0.0
+def best_chain(fit: DataFrame, hold: DataFrame, chains=CANDIDATES):
+    """The chain of groupings with the least mean error on ``hold``, all of them tried in one pass."""
+    errors = [F.avg(F.abs(_prediction(chain) - F.col("label"))) for chain in chains]
+    found = _with_medians(fit, hold, chains).agg(*[e.alias(f"_e{i}") for i, e in enumerate(errors)]).first()
+    return chains[min(range(len(chains)), key=lambda i: found[i] or 0.0)]
 
 
 def arrival_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,10 +98,5 @@ def arrival_delay_predictions(spark: SparkSession, tables_dir: str) -> DataFrame
     train = flights.where(F.col("flight_month").between(1, 9))
     test = flights.where(F.col("flight_month").between(10, 12))
     fit, hold = train.where(F.col("flight_month") <= 7), train.where(F.col("flight_month") >= 8)
-    best_chain, best_mae = CANDIDATES[0], None
-    for chain in CANDIDATES:
-        mae = _mae(predict(fit, hold, chain))
-        if best_mae is None or mae < best_mae:
-            best_chain, best_mae = chain, mae
-    scored = predict(train, test, best_chain)
+    scored = predict(train, test, best_chain(fit, hold))
     return scored.select("YEAR", "MONTH", "DAY", "AIRLINE", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "predicted_delay")
