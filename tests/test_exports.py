@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import csv
 import glob
+import gzip
 import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from timetidy.plans import exports
 from timetidy.plans import exports_sql as S
 from timetidy.schema import FILE_COLUMNS
-from timetidy.sources.files import check_format, csv_scan, csv_sink, format_sink, json_array_sink
+from timetidy.sources.files import (
+    check_format,
+    csv_scan,
+    csv_sink,
+    format_sink,
+    json_array_sink,
+    read_json_arrays,
+)
+from timetidy.sources.tables import shared_dir
 
 from .oracle import assert_same
 
@@ -32,6 +42,10 @@ def test_export_round_trip_matches_sql(spark, data_root, job, sql):
     assert_same(job(spark, tables), tables, sql)
 
 
+def local_dir(spark) -> str:
+    return shared_dir(spark).removeprefix("file:")
+
+
 # Made-up cells for the test: commas, doubled quotes, line breaks, outer spaces, non-Latin
 # text, leading zeros, empty and NULL cells.
 ODD_CELLS = [
@@ -108,3 +122,29 @@ def test_scan_keeps_zeros_blanks_and_quoted_breaks(spark, tmp_path):
     f.write_text('A,B,C\n0005,,"x\ny"\n" 1 ","",z\n', encoding="utf-8")
     rows = sorted(tuple(r) for r in csv_scan(spark, str(f)).collect())
     assert rows == [(" 1 ", "", "z"), ("0005", "", "x\ny")]
+
+
+def test_cells_that_look_like_json_keep_their_bounds(spark, tmp_path):
+    # Made-up cells for the test: quotes, commas, backslashes and control characters at the ends of cells.
+    ends = ['",', ',"', "\\", '\\"', '","\\u0001', '"]', '["', "\x01", "\x01\x01", "", None, "[", "]", "$1", "é\x7f "]
+    cells = [(a, b) for a in ends for b in ends]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(cells)], 'n int, x string, `y "z"` string')
+    columns = ["x", 'y "z"']
+    out = str(tmp_path / "json")
+    json_array_sink(df, out, order_by=["n"], columns=columns, compression="gzip")
+    with gzip.open(glob.glob(f"{out}/*/*.txt.gz")[0], "rt", encoding="utf-8", newline="\n") as fh:
+        arr = json.load(fh)
+    assert [tuple(o.items()) for o in arr] == [tuple(zip(columns, (a or "", b or ""))) for a, b in cells]
+    back = read_json_arrays(spark, out, columns).orderBy("position").collect()
+    assert [tuple(r)[2:] for r in back] == [(a or "", b or "") for a, b in cells]
+
+
+@pytest.mark.parametrize("job", [exports.flight_clocks_dual_export])
+def test_exports_write_less_than_the_plain_json_text(spark, medium, job):
+    rows = spark.read.parquet(f"{medium}/flight_records.parquet").select(*FILE_COLUMNS).na.fill("")
+    text = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
+    folders = set(glob.glob(f"{local_dir(spark)}/timetidy-*"))
+    job(spark, medium)
+    made = set(glob.glob(f"{local_dir(spark)}/timetidy-*")) - folders
+    written = sum(os.path.getsize(f) for d in made for f in glob.glob(f"{d}/**/*", recursive=True) if os.path.isfile(f))
+    assert 0 < written < text / 2

@@ -7,6 +7,7 @@ array of objects per shard, keys in column order, every value a JSON string.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -43,6 +44,9 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Where gzip is asked for: the fastest level, as one task packs a whole shard.
+GZIP_OPTIONS = {"zlib.compress.level": "BEST_SPEED"}
+
 
 def _path_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -102,13 +106,31 @@ def as_text(df: DataFrame) -> DataFrame:
 
 def csv_sink(df: DataFrame, path: str, **options) -> None:
     """Write ``df`` as headed CSV files under ``path``, replacing what the target held."""
-    opts = {**CSV_WRITE_OPTIONS, **options}
+    opts = {**CSV_WRITE_OPTIONS, **GZIP_OPTIONS, **options}
     as_text(df).write.mode("overwrite").options(**opts).csv(path)
 
 
-def json_record(columns: Sequence[str]) -> Column:
-    """A JSON object of the named columns, keys in order, every value a string ('' for NULL)."""
-    return F.to_json(F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in columns]))
+CELL_END = "\x01"  # JSON text escapes control characters, so no escaped cell holds this one
+
+
+def packed_cells(columns: Sequence[str]) -> Column:
+    """The named columns' values ('' for NULL) as escaped JSON text without keys, with ``CELL_END`` between them.
+
+    Each value is marked before it is escaped: only where one string ends and the next begins can
+    a quote, a comma and a quote stand before that mark.
+    """
+    marked = [F.concat(F.lit(CELL_END), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in columns]
+    between = F.replace(F.to_json(F.array(*marked)), F.lit('","\\u0001'), F.lit(CELL_END))
+    return F.regexp_replace(between, r'^\["\\u0001|"\]$', "")
+
+
+def unpacked_record(columns: Sequence[str], packed: str) -> Column:
+    """A JSON object of the named columns, keys in order, built from their :func:`packed_cells`."""
+    cells = F.split(F.col(packed), CELL_END, -1)
+    pieces = []
+    for i, name in enumerate(columns):
+        pieces += [F.lit(('",' if i else "{") + json.dumps(name, ensure_ascii=False) + ':"'), cells[i]]
+    return F.concat(*pieces, F.lit('"}'))
 
 
 SHARD_COLUMN = "shard"
@@ -130,59 +152,58 @@ def json_array_sink(
     shard_by: str | None = None,
     order_by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    compression: str = "none",
 ) -> None:
     """Write one JSON array of objects per shard (one file per ``shard_by`` value).
 
-    The tasks that read the rows also format them; the objects are then hash-partitioned by shard and
-    sorted by ``order_by``, so a large shard's task only copies text. A window marks each shard's first and last object, which carry the array's brackets, so every line is
-    an object and the file as a whole is one valid array. The shuffle is the only one, and no
-    shard is ever collected into memory: the window and the writer both stream sorted rows.
+    The tasks that read the rows also escape their values; these are then hash-partitioned by shard
+    and sorted by ``order_by``. The keys are several times longer than the values, so they are added
+    only as a shard is written, and neither the shuffle nor the sort carries them. A window marks each
+    shard's first and last object, which carry the array's brackets, so every line is an object and the
+    file as a whole is one valid array. The sort and the window move what exceeds memory to disk.
     Without ``shard_by`` all rows form one array (and an empty table gives ``[]``).
+    With ``compression`` (such as ``gzip``) each file holds one array once it is unpacked.
     """
     columns = list(columns) if columns is not None else list(df.columns)
     shard = _shard_name(F.col(shard_by).cast("string")) if shard_by else F.lit("all")
     places = [f"_place{i}" for i in range(len(order_by))]
     w = Window.partitionBy(SHARD_COLUMN).orderBy(*(places or [F.lit(0)]))
     rows = df.select(
-        shard.alias(SHARD_COLUMN), json_record(columns).alias("_object"), *[F.col(c).alias(p) for c, p in zip(order_by, places)]
+        shard.alias(SHARD_COLUMN), packed_cells(columns).alias("_cells"), *[F.col(c).alias(p) for c, p in zip(order_by, places)]
     )
     rows = rows.select(
         SHARD_COLUMN,
         F.concat(
             F.when(F.row_number().over(w) == 1, F.lit("[")).otherwise(F.lit(",")),
-            F.col("_object"),
+            unpacked_record(columns, "_cells"),
             F.when(F.lead(F.lit(1)).over(w).isNull(), F.lit("]")).otherwise(F.lit("")),
         ).alias("value"),
     )
     if shard_by is None and df.isEmpty():
         df.sparkSession.createDataFrame([("all", "[]")], f"{SHARD_COLUMN} string, value string").write.mode(
             "overwrite"
-        ).partitionBy(SHARD_COLUMN).text(path)
+        ).partitionBy(SHARD_COLUMN).text(path, compression=compression)
         return
-    rows.write.mode("overwrite").partitionBy(SHARD_COLUMN).text(path)
+    rows.write.mode("overwrite").options(**GZIP_OPTIONS).partitionBy(SHARD_COLUMN).text(path, compression=compression)
 
 
 def read_json_arrays(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back arrays written by :func:`json_array_sink`: (shard, position, columns...).
 
-    Every line holds one object, so a large file is read in splits by many tasks. The objects are
-    kept in the shared folder with their place in their split, because another scan may split the
-    files elsewhere; counts per split then number them. A file that holds anything but one whole
-    array fails the read, named in the error.
+    Every line holds one object, so a large file is read in splits by many tasks (a gzip file by one).
+    The lines are kept in the shared folder with their place in their split, because another scan may
+    split the files elsewhere; counts per split then number them. They are parsed from there, so that
+    many tasks share a large gzip file too. A file that holds anything but one whole array fails the
+    read, named in the error.
     """
     split = ["file", "split"]
     fail = lambda: F.raise_error(F.concat(F.lit("not one whole JSON array: "), F.col("file")))
+    kept = new_output_dir(spark, "json-lines")
     lines = spark.read.schema(f"value string, {SHARD_COLUMN} string").text(path).select(
         SHARD_COLUMN, "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
     )
-    opens, closes = F.col("value").startswith("["), F.col("value").endswith("]")
-    shaped = (opens | F.col("value").startswith(",")) & (closes | F.col("value").endswith("}"))
-    array = F.concat(F.lit("["), F.expr("substring(value, 2)"), F.when(closes, F.lit("")).otherwise(F.lit("]")))
-    objects = F.from_json(F.when(shaped, array).otherwise(fail().cast("string")), T.ArrayType(text_schema(columns)), {"mode": "FAILFAST"})
-    kept = new_output_dir(spark, "json-objects")
-    lines = lines.select(SHARD_COLUMN, *split, "line", opens.alias("opens"), closes.alias("closes"), objects.alias("objects"))
-    lines.write.parquet(kept)
+    lines.write.parquet(kept, compression="zstd")
     lines = spark.read.schema(lines.schema).parquet(kept)
 
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -190,14 +211,21 @@ def read_json_arrays(spark: SparkSession, path: str, columns: Sequence[str]) ->
         *split, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"),
         F.sum("n").over(Window.partitionBy("file")).alias("total"),
     )
+    opens, closes = F.col("value").startswith("["), F.col("value").endswith("]")
     position = F.col("line") + F.col("shift")
-    whole = (F.col("opens") == (position == 0)) & (F.col("closes") == (position == F.col("total") - 1)) & (
-        (F.size("objects") == 1) | ((F.size("objects") == 0) & (F.col("total") == 1))
+    shaped = (opens | F.col("value").startswith(",")) & (closes | F.col("value").endswith("}"))
+    placed = (opens == (position == 0)) & (closes == (position == F.col("total") - 1))
+    array = F.concat(F.lit("["), F.expr("substring(value, 2)"), F.when(closes, F.lit("")).otherwise(F.lit("]")))
+    objects = F.from_json(
+        F.when(shaped & placed, array).otherwise(fail().cast("string")), T.ArrayType(text_schema(columns)), {"mode": "FAILFAST"}
     )
+    # One object a line; only an empty array's single line has none.
+    single = F.when(F.col("_i").isNull(), F.col("total") == 1).otherwise(F.col("_i") == 0)
     return (
-        lines.join(splits, split).where(F.when(whole, F.lit(True)).otherwise(fail().cast("boolean")))
-        .select(_shard_value(F.col(SHARD_COLUMN)).alias(SHARD_COLUMN), position.alias("position"), F.explode("objects").alias("_o"))
-        .select(SHARD_COLUMN, "position", *[F.col("_o").getField(c).alias(c) for c in columns])
+        lines.join(F.broadcast(splits), split)  # a row per split of a file
+        .select(SHARD_COLUMN, "file", "total", position.alias("position"), F.posexplode_outer(objects).alias("_i", "_o"))
+        .where(F.when(single, F.col("_i").isNotNull()).otherwise(fail().cast("boolean")))
+        .select(_shard_value(F.col(SHARD_COLUMN)).alias(SHARD_COLUMN), "position", *[F.col("_o").getField(c).alias(c) for c in columns])
     )
 
 
@@ -215,14 +243,15 @@ def format_sink(
     shard_by: str | None = None,
     order_by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    compression: str = "none",
 ) -> None:
     """Write ``columns`` of ``df`` as CSV or as JSON arrays; any other format is refused first."""
     check_format(fmt)
     columns = list(columns) if columns is not None else list(df.columns)
     if fmt == "csv":
-        csv_sink(df.select(*columns), path)
+        csv_sink(df.select(*columns), path, compression=compression)
     else:
-        json_array_sink(df, path, shard_by=shard_by, order_by=order_by, columns=columns)
+        json_array_sink(df, path, shard_by=shard_by, order_by=order_by, columns=columns, compression=compression)
 
 
 def dual_sink(
@@ -232,6 +261,7 @@ def dual_sink(
     shard_by: str | None = None,
     order_by: Sequence[str] = (),
     columns: Sequence[str] | None = None,
+    compression: str = "none",
 ) -> None:
     """Write the same rows (``columns`` of ``df``) as CSV and as JSON arrays from one pass.
 
@@ -241,7 +271,7 @@ def dual_sink(
     columns = list(columns) if columns is not None else list(df.columns)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        csv_sink(kept.select(*columns), csv_path)
-        json_array_sink(kept, json_path, shard_by=shard_by, order_by=order_by, columns=columns)
+        csv_sink(kept.select(*columns), csv_path, compression=compression)
+        json_array_sink(kept, json_path, shard_by=shard_by, order_by=order_by, columns=columns, compression=compression)
     finally:
         kept.unpersist()
