@@ -139,7 +139,9 @@ def test_cells_that_look_like_json_keep_their_bounds(spark, tmp_path):
     assert [tuple(r)[2:] for r in back] == [(a or "", b or "") for a, b in cells]
 
 
-@pytest.mark.parametrize("job", [exports.flight_clocks_dual_export, exports.flight_json_by_origin, exports.flight_format_round_trip])
+@pytest.mark.parametrize("job",
+    [exports.flight_clocks_dual_export, exports.flight_json_by_origin, exports.flight_format_round_trip, exports.flight_json_round_trip],
+)
 def test_exports_write_less_than_the_plain_json_text(spark, medium, job):
     rows = spark.read.parquet(f"{medium}/flight_records.parquet").select(*FILE_COLUMNS).na.fill("")
     text = rows.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0]
